@@ -31,3 +31,7 @@ def busiest(df: DataFrame, key: str = "workspace_id") -> str | None:
         .first()
     )
     return None if row is None else row[0]
+
+# Replay time of the dead-letter jobs: mid-year, so some pending rows are due
+# and some are not yet.
+REPLAY_AS_OF = datetime(2025, 7, 1, 0, 0, 0, tzinfo=UTC)
