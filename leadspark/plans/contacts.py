@@ -138,3 +138,8 @@ def column_encryption(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("contacts"),
         F.count_if(same("email") & same("phone")).cast("long").alias("round_trips"),
     )
+
+
+def dedup_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate contacts on (name, email) at similarity >= 0.8, all workspaces."""
+    return C.dedup_fuzzy(_contacts(spark, folder), DEDUP_FIELDS, 0.8)
