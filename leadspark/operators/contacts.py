@@ -204,12 +204,13 @@ TARGET_FIELDS = CONTACT_FIELDS
 
 
 def header_auto_map(headers: DataFrame, targets=TARGET_FIELDS) -> DataFrame:
-    """Map (position, header) to a target field by case-insensitive equality."""
-    spark = headers.sparkSession
-    t = spark.createDataFrame([(x,) for x in targets], "field string")
-    t = F.broadcast(t.withColumn("_l", F.lower("field")))
-    j = headers.withColumn("_l", F.lower("header")).join(t, "_l", "left")
-    return j.select(F.col("position").cast("int"), "header", "field")
+    """Map each header (rows with position and header, plus any upload key
+    columns) to the target field equal to it after lower-casing both sides
+    (no trimming); null when none.  The targets are a literal lookup, so no
+    join is needed."""
+    lookup = F.create_map(*[x for t in targets for x in (F.lit(t.lower()), F.lit(t))])
+    keys = [c for c in headers.columns if c not in ("position", "header")]
+    return headers.select(*keys, F.col("position").cast("int"), "header", lookup.getItem(F.lower("header")).alias("field"))
 
 
 # ---- CSV --------------------------------------------------------------------

@@ -70,9 +70,8 @@ def scrape_webhook_payload(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     )
     small = roll.where(F.col("total_tasks") <= WEBHOOK_RESULTS_LIMIT).select("job_id")
     done = tasks.where((F.col("status") == "completed") & F.col("result").isNotNull()).join(small, "job_id", "left_semi")
-    res = done.groupBy("job_id").agg(
-        F.array_sort(F.collect_list(F.struct("task_id", F.try_parse_json("result").alias("result")))).alias("results")
-    )
+    res = done.groupBy("job_id").agg(F.array_sort(F.collect_list(F.struct("task_id", "result"))).alias("_r"))
+    res = res.select("job_id", F.transform("_r", lambda x: F.struct(x["task_id"].alias("task_id"), F.try_parse_json(x["result"]).alias("result"))).alias("results"))
     j = roll.join(res, "job_id", "left")
     results = F.when(F.col("total_tasks") <= WEBHOOK_RESULTS_LIMIT, F.coalesce(F.col("results"), F.array().cast(res.schema["results"].dataType)))
     payload = F.struct(
