@@ -100,3 +100,8 @@ def credit_over_time(spark: SparkSession, folder: str) -> DataFrame:
 def api_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return D.api_request_metrics(read_table(spark, folder, "api_requests"))
+
+
+def events_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    ev, ws = _enrichment(spark, folder)
+    return D.events_csv_export(ev, ws, RANGE_START, RANGE_END)
