@@ -143,3 +143,8 @@ def column_encryption(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate contacts on (name, email) at similarity >= 0.8, all workspaces."""
     return C.dedup_fuzzy(_contacts(spark, folder), DEDUP_FIELDS, 0.8)
+
+
+def dedup_merge_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """One activity row per survivor of the most-complete merge."""
+    return C.merge_activity(C.dedup_merge(_contacts(spark, folder), DEDUP_FIELDS, "keep_most_complete"))
