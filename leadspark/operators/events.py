@@ -60,6 +60,26 @@ def enrichment_events(records: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def workspace_enrichment_events(records: DataFrame, jobs: DataFrame, ws: str) -> DataFrame:
+    """The enrichment events of workspace ``ws`` without deduplicating the
+    whole attempt table.
+
+    Rows competing for an idempotency key share its job (the key starts with
+    the job id), so only the attempts of candidate jobs - the workspace's
+    jobs and the jobs its attempt rows name - need the first-per-key
+    window.  Both candidate sources are filtered scans; the shuffle for the
+    window covers that subset only.  The result equals
+    ``enrichment_events(records, jobs)`` restricted to ``workspace_id = ws``.
+    """
+    candidate_jobs = (
+        jobs.where(F.col("workspace_id") == ws).select("job_id")
+        .unionByName(records.where(F.col("workspace_id") == ws).select("job_id"))
+        .distinct()
+    )
+    subset = records.join(candidate_jobs, "job_id", "left_semi")
+    return enrichment_events(subset, jobs).where(F.col("workspace_id") == ws)
+
+
 def scrape_events(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     """Denormalised scrape events (task joined to its job)."""
     j = jobs.select("job_id", F.col("created_at").alias("job_created_at"))
@@ -105,9 +125,14 @@ def credit_events_of(transactions: DataFrame) -> DataFrame:
     )
 
 
-def credit_events(transactions: DataFrame) -> DataFrame:
-    """Credit events, one per distinct ledger transaction."""
-    return credit_events_of(transactions.dropDuplicates(["transaction_id"]))
+def credit_events(transactions: DataFrame, ws: str | None = None) -> DataFrame:
+    """Credit events, one per distinct ledger transaction.
+
+    Copies are identical rows, so a workspace filter is applied before the
+    deduplication (it keeps or drops all copies alike) and reaches the scan.
+    """
+    t = transactions if ws is None else transactions.where(F.col("workspace_id") == ws)
+    return credit_events_of(t.dropDuplicates(["transaction_id"]))
 
 
 def with_event_month(df: DataFrame, ts: str = "created_at") -> DataFrame:

@@ -15,8 +15,8 @@ from leadspark.sources.tables import read_table
 def _enrichment(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     configure(spark)
     records = read_table(spark, folder, "enrichment_records")
-    events = E.enrichment_events(records, read_table(spark, folder, "enrichment_jobs"))
-    return events, busiest(records)
+    ws = busiest(records)
+    return E.workspace_enrichment_events(records, read_table(spark, folder, "enrichment_jobs"), ws), ws
 
 
 def _scraping(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
@@ -29,7 +29,8 @@ def _scraping(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
 def _credits(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     configure(spark)
     ledger = read_table(spark, folder, "credit_transactions")
-    return E.credit_events(ledger), busiest(ledger)
+    ws = busiest(ledger)
+    return E.credit_events(ledger, ws), ws
 
 
 def enrichment_summary(spark: SparkSession, folder: str) -> DataFrame:
