@@ -341,17 +341,34 @@ def _gram_set(values, tags) -> set[int]:
 
 
 def _band_buckets(cols: list[pd.Series], bands: int, rows: int) -> pd.Series:
+    """Band bucket ids for a batch of rows, vectorised over the batch: the
+    gram hashes of all rows are laid end to end, every hash function is
+    applied at once, and ``minimum.reduceat`` takes each row's minimum."""
     a, b = _hash_params(bands * rows)
-    out = []
+    hashes, starts, empty = [], [], []
     for values in zip(*cols):
         g = _gram_set(values, range(len(values)))
-        if not g:
-            out.append(None)
-            continue
-        h = np.fromiter(g, dtype=np.int64)
-        sig = ((np.outer(a, h) + b[:, None]) % _PRIME).min(axis=1).reshape(bands, rows)
-        out.append([zlib.crc32(r.tobytes()) for r in sig])
-    return pd.Series(out)
+        empty.append(not g)
+        if g:
+            starts.append(len(hashes))
+            hashes.extend(g)
+    out = pd.Series([None] * len(empty), dtype=object)
+    if not hashes:
+        return out
+    h = np.asarray(hashes, dtype=np.int64)
+    idx = np.asarray(starts)
+    # Hash functions in blocks of 8 keep the working matrix small (about
+    # 8 x grams-in-batch values) however many functions there are.
+    mins = np.vstack([
+        np.minimum.reduceat((np.outer(a[k:k + 8], h) + b[k:k + 8, None]) % _PRIME, idx, axis=1)
+        for k in range(0, len(a), 8)
+    ])
+    sig = mins.T.reshape(len(starts), bands, rows).astype(np.uint64)
+    weights = np.array([pow(1_000_003, k, 1 << 64) for k in range(rows)], dtype=np.uint64)
+    buckets = (sig * weights).sum(axis=2, dtype=np.uint64).view(np.int64)
+    filled = [i for i, e in enumerate(empty) if not e]
+    out.iloc[filled] = list(buckets.tolist())
+    return out
 
 
 def minhash_bands(df: DataFrame, fields, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
