@@ -44,10 +44,20 @@ def counted(batch: DataFrame, channel: str) -> DataFrame:
     return b.withColumn("entity_id", F.when(F.col("entity_id") != "", F.col("entity_id")))
 
 
-def channel_rows(spark: SparkSession, folder: str, channel: str) -> DataFrame:
-    """Current denormalised rows of a channel, keyed by ``entity_id``."""
+def channel_rows(spark: SparkSession, folder: str, channel: str, ids: DataFrame | None = None) -> DataFrame:
+    """Current denormalised rows of a channel, keyed by ``entity_id``.
+
+    With ``ids`` (one column, ``entity_id``: the ids a micro-batch names)
+    the source is first semi-joined with them - the ids are the small,
+    broadcastable side - so a batch reads the table but shuffles and
+    denormalises only the rows it needs.
+    """
+
+    def only(df: DataFrame, key: str) -> DataFrame:
+        return df if ids is None else df.join(ids.select(F.col("entity_id").alias(key)).distinct(), key, "left_semi")
+
     if channel == "enrichment_records":
-        rec = E.distinct_records(read_table(spark, folder, "enrichment_records"))
+        rec = E.distinct_records(only(read_table(spark, folder, "enrichment_records"), "record_id"))
         jobs = read_table(spark, folder, "enrichment_jobs").select("job_id", F.col("created_at").alias("job_created_at"))
         r = rec.join(jobs, "job_id", "inner")
         return r.select(
@@ -58,13 +68,13 @@ def channel_rows(spark: SparkSession, folder: str, channel: str) -> DataFrame:
             F.col("error_reason").alias("error_category"), "created_at", "job_created_at",
         )
     if channel == "credit_transactions":
-        ev = E.credit_events(read_table(spark, folder, "credit_transactions"))
+        ev = E.credit_events(only(read_table(spark, folder, "credit_transactions"), "transaction_id"))
         return ev.select(
             F.col("transaction_id").alias("entity_id"), "transaction_id", "workspace_id", "transaction_type", "amount", "source",
             "reference_id", "provider_slug", "created_at",
         )
     if channel == "scrape_tasks":
-        ev = E.scrape_events(read_table(spark, folder, "scrape_tasks"), read_table(spark, folder, "scrape_jobs"))
+        ev = E.scrape_events(only(read_table(spark, folder, "scrape_tasks"), "task_id"), read_table(spark, folder, "scrape_jobs"))
         return ev.select(
             F.col("task_id").alias("entity_id"), "task_id", "workspace_id", "job_id", "target_domain", "target_type", "status",
             "duration_ms", "proxy_used", "error_category", "created_at", "job_created_at",
@@ -77,8 +87,8 @@ def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 
 def replicate_batch(spark: SparkSession, folder: str, channel: str, out: str, batch: DataFrame, batch_id: int) -> None:
-    notes = counted(batch, channel)
-    rows = channel_rows(spark, folder, channel)
+    notes = counted(batch, channel).persist()
+    rows = channel_rows(spark, folder, channel, notes.where(F.col("entity_id").isNotNull()).select("entity_id"))
     j = notes.join(rows, "entity_id", "left")
     key = EVENT_KEYS[channel]
     resolved = j.where(F.col(key).isNotNull()).drop("payload", "received_at", "entity_id")
@@ -90,6 +100,7 @@ def replicate_batch(spark: SparkSession, folder: str, channel: str, out: str, ba
         "received_at", F.lit(batch_id).alias("batch_id"),
     )
     _write(dead, f"{out}/dead_letter", ["batch_id"])
+    notes.unpersist()
 
 
 def start_replication(spark: SparkSession, folder: str, channel: str, out: str, max_files_per_trigger: int | None = None):
