@@ -31,8 +31,8 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Attempt rows with exact copies removed (rows equal in record_id are copies)."""
-    return records.dropDuplicates(["record_id"])
+    """Attempt rows with exact copies removed (copies are identical rows)."""
+    return records.distinct()
 
 
 def first_attempts(records: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def credit_events(transactions: DataFrame, ws: str | None = None) -> DataFrame:
     deduplication (it keeps or drops all copies alike) and reaches the scan.
     """
     t = transactions if ws is None else transactions.where(F.col("workspace_id") == ws)
-    return credit_events_of(t.dropDuplicates(["transaction_id"]))
+    return credit_events_of(t.distinct())
 
 
 def with_event_month(df: DataFrame, ts: str = "created_at") -> DataFrame:

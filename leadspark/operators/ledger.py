@@ -9,8 +9,8 @@ from leadspark.operators.ordering import chunked_positions, page_of
 
 
 def distinct_ledger(transactions: DataFrame) -> DataFrame:
-    """Ledger rows with exact copies removed (equal transaction_id = copy)."""
-    return transactions.dropDuplicates(["transaction_id"])
+    """Ledger rows with exact copies removed (copies are identical rows)."""
+    return transactions.distinct()
 
 
 def ledger_balance(transactions: DataFrame) -> DataFrame:

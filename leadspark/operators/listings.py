@@ -15,7 +15,7 @@ def enrichment_jobs_page(jobs: DataFrame, ws: str, page: int, page_size: int) ->
 
 
 def job_records_page(records: DataFrame, job_id: str, ws: str, page: int, page_size: int) -> DataFrame:
-    r = records.where((F.col("job_id") == job_id) & (F.col("workspace_id") == ws)).dropDuplicates(["record_id"])
+    r = records.where((F.col("job_id") == job_id) & (F.col("workspace_id") == ws)).distinct()
     p = page_of(r, [F.col("created_at").asc(), F.col("record_id").asc()], page, page_size)
     return p.select(
         "record_id", "record_index", "field_name", "provider_slug", "status", "credits_consumed", "created_at", "position", "total"

@@ -175,6 +175,6 @@ def apply_queries(queries: DataFrame, filters: DataFrame, contacts: DataFrame, r
     for k, v in ATTEMPT_STATUS.items():
         smap = F.when(F.col("value") == k, F.lit(v)).otherwise(smap)
     sf = sf.select("query_id", smap.alias("status")).join(q, "query_id")
-    r = records.dropDuplicates(["record_id"]).select("record_id", "workspace_id", "status")
+    r = records.select("record_id", "workspace_id", "status").distinct()
     attempts_hit = sf.join(r, ["workspace_id", "status"]).select("query_id", F.lit("enrichment_record").alias("record_type"), "record_id")
     return contacts_hit.unionByName(attempts_hit)

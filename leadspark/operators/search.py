@@ -65,7 +65,7 @@ def _out_fields(text: Column) -> dict[str, Column]:
 
 
 def enrichment_documents(records: DataFrame) -> DataFrame:
-    r = records.dropDuplicates(["record_id"])
+    r = records.distinct()
     f = _out_fields(F.col("output_data"))
     keys = F.when(is_json_object(F.col("output_data")), F.array_sort(F.json_object_keys("output_data"))).otherwise(F.array().cast("array<string>"))
     return r.select(
