@@ -210,7 +210,7 @@ def header_auto_map(headers: DataFrame, targets=TARGET_FIELDS) -> DataFrame:
     join is needed."""
     lookup = F.create_map(*[x for t in targets for x in (F.lit(t.lower()), F.lit(t))])
     keys = [c for c in headers.columns if c not in ("position", "header")]
-    return headers.select(*keys, F.col("position").cast("int"), "header", lookup.getItem(F.lower("header")).alias("field"))
+    return headers.select(*keys, F.col("position").cast("int"), "header", F.try_element_at(lookup, F.lower("header")).alias("field"))
 
 
 # ---- CSV --------------------------------------------------------------------

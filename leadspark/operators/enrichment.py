@@ -54,7 +54,7 @@ def field_provider_map(jobs: DataFrame, providers: DataFrame) -> DataFrame:
     jf = job_fields(jobs)
     d = F.broadcast(default_orders(providers))
     j = jf.join(d, "field", "left")
-    entry = F.when(F.col("_cfg").isNotNull(), F.col("_cfg").getItem(F.col("field")))
+    entry = F.when(F.col("_cfg").isNotNull(), F.try_element_at(F.col("_cfg"), F.col("field")))
     configured = entry.isNotNull()
     order = F.when(configured, F.coalesce(entry.getField("providers"), F.array().cast("array<string>"))).otherwise(
         F.coalesce(F.col("default_providers"), F.array().cast("array<string>"))
@@ -117,7 +117,7 @@ def job_credit_estimate(jobs: DataFrame, providers: DataFrame, workspaces: DataF
         .groupBy("field")
         .agg(F.min("credit_cost").alias("cheapest"))
     )
-    entry = F.when(F.col("_cfg").isNotNull(), F.col("_cfg").getItem(F.col("field")))
+    entry = F.when(F.col("_cfg").isNotNull(), F.try_element_at(F.col("_cfg"), F.col("field")))
     x = jf.select(
         "job_id", "workspace_id", "total_records", "field",
         entry.isNotNull().alias("configured"),
@@ -157,7 +157,8 @@ def is_complete(status: Column, output: Column, field: Column) -> Column:
     """Success with an output object whose value under ``field`` is present
     and not null, '' or {}.  The key differs per row, so the object is read
     as map<string,variant> and the value's JSON type is inspected."""
-    value = F.when(is_json_object(output), F.from_json(output, "map<string,variant>")).getItem(field)
+    value = F.when(is_json_object(output), F.from_json(output, "map<string,variant>"))
+    value = F.try_element_at(value, field)
     kind = F.schema_of_variant(value)
     empty = (kind == "VOID") | (kind == "OBJECT<>") | ((kind == "STRING") & (F.to_json(value) == '""'))
     return F.coalesce((status == "success") & kind.isNotNull() & ~empty, F.lit(False))

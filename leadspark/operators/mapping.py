@@ -96,7 +96,7 @@ def crm_pull(records: DataFrame, mappings=DEFAULT_CRM_MAPPINGS) -> DataFrame:
     m = [(c, r) for c, r, d in mappings if d in ("pull", "both")]
     pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.lit(r).alias("src")) for c, r in m])
     present = F.filter(pairs, lambda p: F.map_contains_key(F.col("crm_record"), p["src"]))
-    fields = F.map_from_entries(F.transform(present, lambda p: F.struct(p["k"], F.col("crm_record").getItem(p["src"]))))
+    fields = F.map_from_entries(F.transform(present, lambda p: F.struct(p["k"], F.try_element_at(F.col("crm_record"), p["src"]))))
     return records.select("contact_id", fields.alias("fields"))
 
 
