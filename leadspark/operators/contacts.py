@@ -244,7 +244,7 @@ def contacts_csv_lines(contacts: DataFrame, columns=DEFAULT_EXPORT_COLUMNS, ws:
 def write_lines(lines: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write ordered lines as text part files; part files are in line order
     (range partitioned on line_no), header first."""
-    n = partitions or max(1, lines.rdd.getNumPartitions())
+    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.repartitionByRange(n, "line_no")
         .sortWithinPartitions("line_no")
