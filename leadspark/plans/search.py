@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadspark.operators import search as SE
 from leadspark.plans.params import UTC, busiest
@@ -24,12 +25,29 @@ FILTERS = {"created_at": {"gte": datetime(2025, 2, 1, tzinfo=UTC)}}
 
 
 def _index(spark: SparkSession, folder: str):
+    """The whole index: documents and postings of every workspace."""
     configure(spark)
     contacts = read_table(spark, folder, "contacts")
     docs = SE.search_documents(contacts, read_table(spark, folder, "enrichment_records"), read_table(spark, folder, "scrape_tasks"))
     return docs, SE.postings(docs), busiest(contacts)
 
 
+def _workspace_index(spark: SparkSession, folder: str):
+    """The index of the queried workspace only.  Every search statistic
+    (document count, document frequencies, mean field lengths) is per
+    workspace, so the sources are filtered at the scan and no other
+    workspace's postings are built."""
+    configure(spark)
+    contacts = read_table(spark, folder, "contacts")
+    ws = busiest(contacts)
+
+    def mine(name: str) -> DataFrame:
+        return read_table(spark, folder, name).where(F.col("workspace_id") == ws)
+
+    docs = SE.search_documents(mine("contacts"), mine("enrichment_records"), mine("scrape_tasks"))
+    return docs, SE.postings(docs), ws
+
+
 def search_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     docs, _, _ = _index(spark, folder)
     return docs.select(*SE.DOC_COLUMNS)
@@ -46,35 +64,35 @@ def index_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_text_search(spark: SparkSession, folder: str) -> DataFrame:
-    docs, posts, ws = _index(spark, folder)
+    docs, posts, ws = _workspace_index(spark, folder)
     return SE.full_text_search(docs, posts, ws, QUERY)
 
 
 def fuzzy_search(spark: SparkSession, folder: str) -> DataFrame:
-    docs, posts, ws = _index(spark, folder)
+    docs, posts, ws = _workspace_index(spark, folder)
     return SE.fuzzy_search(docs, posts, ws, FUZZY_QUERY, "AUTO")
 
 
 def field_query_search(spark: SparkSession, folder: str) -> DataFrame:
-    docs, posts, ws = _index(spark, folder)
+    docs, posts, ws = _workspace_index(spark, folder)
     return SE.field_query_search(docs, posts, ws, FIELD_QUERY)
 
 
 def search_facets(spark: SparkSession, folder: str) -> DataFrame:
-    docs, posts, ws = _index(spark, folder)
+    docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_facets(docs, posts, ws, "", FILTERS, FACETS)
 
 
 def search_result_page(spark: SparkSession, folder: str) -> DataFrame:
-    docs, posts, ws = _index(spark, folder)
+    docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_result_page(docs, posts, ws, QUERY, FILTERS, page=1, page_size=20, sort_field="name", direction="asc")
 
 
 def search_highlight(spark: SparkSession, folder: str) -> DataFrame:
-    docs, posts, ws = _index(spark, folder)
+    docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_highlight(docs, posts, ws, QUERY)
 
 
 def search_suggest(spark: SparkSession, folder: str) -> DataFrame:
-    docs, posts, ws = _index(spark, folder)
+    docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_suggest(docs, posts, ws, SUGGEST_PREFIX)
