@@ -10,7 +10,7 @@ aggregate -> small shuffle -> final aggregate.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +20,19 @@ from leadspark.functions.timebuckets import bucket
 
 
 def in_range(df: DataFrame, ws: str, start: datetime, end: datetime, ts: str = "created_at") -> DataFrame:
-    """Rows of workspace ``ws`` with start <= ts <= end (both ends inclusive)."""
-    return df.where(
-        (F.col("workspace_id") == F.lit(ws))
-        & (F.col(ts) >= F.lit(start))
-        & (F.col(ts) <= F.lit(end))
-    )
+    """Rows of workspace ``ws`` with start <= ts <= end (both ends inclusive).
+
+    On a materialised event table (partitioned by ``event_month``) the
+    matching month range is added as well: Spark does not derive a
+    partition predicate from the timestamp range by itself.
+    """
+    cond = (F.col("workspace_id") == F.lit(ws)) & (F.col(ts) >= F.lit(start)) & (F.col(ts) <= F.lit(end))
+    if "event_month" in df.columns:
+        utc = timezone.utc
+        lo = start.astimezone(utc).strftime("%Y-%m") if start.tzinfo else start.strftime("%Y-%m")
+        hi = end.astimezone(utc).strftime("%Y-%m") if end.tzinfo else end.strftime("%Y-%m")
+        cond = cond & F.col("event_month").between(lo, hi)
+    return df.where(cond)
 
 
 def _count_if(cond: Column) -> Column:
