@@ -299,3 +299,63 @@ def enrichment_job_settlement(records: DataFrame, jobs: DataFrame, providers: Da
         F.coalesce(F.col("invalid_inputs"), F.lit(0)).cast("long").alias("invalid_inputs"),
         "completed_records", "failed_records", "status", "credits_won", "credits_charged",
     )
+
+
+def settle(spark, records: DataFrame, jobs: DataFrame, providers: DataFrame, workspaces: DataFrame, out: str) -> DataFrame:
+    """The whole settlement as a pipeline of written tables under ``out``:
+
+    * ``validation`` - input violations per (job, record, field);
+    * ``attempts``   - one attempt per idempotency key, with its field,
+      completeness and accounting (debited, refunded, net);
+    * ``winners``    - waterfall winner per processed record and field;
+    * ``jobs``       - job status, counters, credits and estimate;
+    * ``events``     - enrichment events, partitioned by month.
+
+    The deduplicated attempts are written once and read back, which cuts
+    the lineage (a lost executor re-reads the table instead of recomputing
+    the deduplication) and lets the later steps share them.
+    """
+    from leadspark.operators.events import enrichment_events, write_event_table
+    from leadspark.sources.sinks import write_table
+
+    write_table(job_input_validation(records, jobs, providers), f"{out}/validation")
+    cost = _catalogue(providers.select("provider_slug", F.col("credit_cost").alias("_cost")))
+    scored = scored_attempts(records).join(cost, "provider_slug", "left")
+    c = F.coalesce(F.col("_cost"), F.lit(0))
+    scored = scored.withColumn("debited", F.when(F.col("status").isin("success", "failed"), c).otherwise(0)).withColumn(
+        "refunded", F.when(F.col("status") == "failed", c).otherwise(0)
+    ).withColumn("net", F.col("debited") - F.col("refunded")).drop("_cost")
+    write_table(scored, f"{out}/attempts")
+    attempts = spark.read.parquet(f"{out}/attempts")
+    picks = waterfall_pick(records, jobs, providers, attempts=attempts)
+    write_table(picks, f"{out}/winners")
+    winners = spark.read.parquet(f"{out}/winners")
+    per_record = winners.groupBy("job_id", "record_index").agg(F.bool_and("enriched").alias("done"), F.sum("credits_won").alias("won"))
+    per_job = per_record.groupBy("job_id").agg(
+        F.count_if(F.col("done")).cast("long").alias("completed_records"),
+        F.count_if(~F.col("done")).cast("long").alias("failed_records"),
+        F.sum("won").cast("long").alias("credits_won"),
+    )
+    charged = attempts.groupBy("job_id").agg(F.sum("credits_consumed").cast("long").alias("credits_charged"), F.count(F.lit(1)).alias("_n"))
+    est = job_credit_estimate(jobs, providers, workspaces).select("job_id", "estimated_credits")
+    bad = spark.read.parquet(f"{out}/validation").groupBy("job_id").agg(F.count(F.lit(1)).alias("invalid_inputs"))
+    j = jobs.select("job_id", "workspace_id", "status", "total_records").join(per_job, "job_id", "left").join(charged, "job_id", "left")
+    comp = F.coalesce(F.col("completed_records"), F.lit(0)).cast("long")
+    fail = F.coalesce(F.col("failed_records"), F.lit(0)).cast("long")
+    status = (
+        F.when(F.col("status") == "cancelled", F.lit("cancelled"))
+        .when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit("pending"))
+        .when((fail == 0) & (comp == F.col("total_records")), F.lit("completed"))
+        .when(comp == 0, F.lit("failed"))
+        .otherwise(F.lit("partially_completed"))
+    )
+    table = j.join(est, "job_id", "left").join(bad, "job_id", "left").select(
+        "job_id", "workspace_id", "estimated_credits",
+        F.coalesce(F.col("invalid_inputs"), F.lit(0)).cast("long").alias("invalid_inputs"),
+        comp.alias("completed_records"), fail.alias("failed_records"), status.alias("status"),
+        F.coalesce(F.col("credits_won"), F.lit(0)).cast("long").alias("credits_won"),
+        F.coalesce(F.col("credits_charged"), F.lit(0)).cast("long").alias("credits_charged"),
+    )
+    write_table(table, f"{out}/jobs")
+    write_event_table(enrichment_events(records, jobs), f"{out}/events", mode="overwrite")
+    return spark.read.parquet(f"{out}/jobs")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadspark.operators import enrichment as EN
-from leadspark.session import configure
+from leadspark.session import configure, work_dir
 from leadspark.sources.tables import read_table
 
 
@@ -60,5 +60,7 @@ def enrichment_job_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_job_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the settlement pipeline, writing its tables under a fresh folder
+    of the session's checkpoint folder, and return the job table."""
     records, jobs, providers, workspaces = _t(spark, folder, "enrichment_records", "enrichment_jobs", "providers", "workspaces")
-    return EN.enrichment_job_settlement(records, jobs, providers, workspaces)
+    return EN.settle(spark, records, jobs, providers, workspaces, work_dir(spark, "settlement"))
