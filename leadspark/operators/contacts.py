@@ -411,3 +411,12 @@ def dedup_fuzzy(contacts: DataFrame, fields=("name", "email"), threshold: float
         F.when(x_newer, F.col("y")).otherwise(F.col("x")).alias("record_b"),
         (F.floor(F.col("score") * 100 + 0.5) / 100).alias("similarity"),
     )
+
+
+def write_import(result: DataFrame, imported_path: str, rejects_path: str) -> None:
+    """Imported rows to the import table, skipped rows (line and reason) to
+    the rejects table."""
+    from leadspark.sources.sinks import write_table
+
+    write_table(result.where(F.col("status") == "imported").drop("status", "reason"), imported_path)
+    write_table(result.where(F.col("status") == "skipped").select("line_no", "reason"), rejects_path)

@@ -119,3 +119,26 @@ def records_export(
         return page_of(r, order, 1, limit).select("position", "record_id", "json")
     p = chunked_positions(r, [], order, F.date_trunc("day", F.col("created_at")), chunk_descending=True)
     return p.select(F.col("position").cast("long"), "record_id", "json")
+
+
+def upsert_quality_scores(spark, scores: DataFrame, table: str, run_at: datetime) -> str:
+    """Upsert a scoring run into the score table (one row per workspace and
+    record, the latest run wins).  Each run writes a new version folder
+    ``<table>/v=<run time>``; readers take the newest version."""
+    from leadspark.sources.sinks import read_or_none, upsert_latest, write_table
+
+    current = latest_quality_scores(spark, table)
+    merged = upsert_latest(current, scores.withColumn("scored_at", F.lit(run_at)), ["workspace_id", "record_id"], "scored_at")
+    path = f"{table}/v={run_at.strftime('%Y%m%dT%H%M%S%f')}"
+    write_table(merged, path)
+    return path
+
+
+def latest_quality_scores(spark, table: str) -> DataFrame | None:
+    from leadspark.sources.sinks import read_or_none
+
+    allv = read_or_none(spark, table)
+    if allv is None:
+        return None
+    newest = allv.agg(F.max("v")).first()[0]
+    return allv.where(F.col("v") == newest).drop("v")
