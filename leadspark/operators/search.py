@@ -341,3 +341,18 @@ def index_inventory(docs: DataFrame) -> DataFrame:
         F.count_if(t == "enrichment_record").cast("long").alias("enrichment_records"),
         F.count_if(t == "scrape_result").cast("long").alias("scrape_results"),
     )
+
+
+def rebuild_counts(contacts: DataFrame, records: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per source: rows indexed, and rows indexed without usable fields
+    (attempt output or scrape result that is not a JSON object)."""
+    r = records.distinct()
+    t = tasks.where(F.col("result").isNotNull())
+    parts = [
+        contacts.agg(F.lit("contacts").alias("source"), F.count(F.lit(1)).alias("indexed"), F.lit(0).cast("long").alias("failed")),
+        r.agg(F.lit("enrichment_records").alias("source"), F.count(F.lit(1)).alias("indexed"),
+              F.count_if(F.col("output_data").isNotNull() & ~is_json_object(F.col("output_data"))).cast("long").alias("failed")),
+        t.agg(F.lit("scrape_tasks").alias("source"), F.count(F.lit(1)).alias("indexed"),
+              F.count_if(~is_json_object(F.col("result"))).cast("long").alias("failed")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -96,3 +96,9 @@ def search_highlight(spark: SparkSession, folder: str) -> DataFrame:
 def search_suggest(spark: SparkSession, folder: str) -> DataFrame:
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_suggest(docs, posts, ws, SUGGEST_PREFIX)
+
+
+def search_rebuild_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows indexed and rows without usable fields, per source."""
+    configure(spark)
+    return SE.rebuild_counts(read_table(spark, folder, "contacts"), read_table(spark, folder, "enrichment_records"), read_table(spark, folder, "scrape_tasks"))
