@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from leadspark.functions.jsonfields import is_json_object
-from leadspark.functions.terms import index_terms, query_tokens, tokens
+from leadspark.functions.terms import MAX_GRAM, MIN_GRAM, fold, query_tokens, tokens
 from leadspark.operators.ordering import page_of
 
 TEXT_FIELDS = ("name", "email", "company", "job_title", "location")
@@ -101,10 +101,14 @@ def postings(docs: DataFrame) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in TEXT_FIELDS])
     long = docs.select("workspace_id", "record_id", F.inline(pairs)).where(F.length("text") > 0)
     toks = long.select("workspace_id", "record_id", "field", tokens(F.col("text")).alias("toks"))
-    toks = toks.select("*", F.size("toks").alias("field_length"))
-    grams = toks.select("workspace_id", "record_id", "field", "field_length", F.explode("toks").alias("tok")).select(
-        "workspace_id", "record_id", "field", "field_length", F.explode(index_terms(F.col("tok"))).alias("term")
-    )
+    toks = toks.select("workspace_id", "record_id", "field", F.size("toks").alias("field_length"), F.explode("toks").alias("tok"))
+    folded = toks.select("workspace_id", "record_id", "field", "field_length", fold(F.lower("tok")).alias("t"))
+    folded = folded.withColumn("n", F.length("t")).where(F.col("n") >= MIN_GRAM)
+    # Edge n-grams: one row per prefix length, then a plain substring.
+    grams = folded.select(
+        "workspace_id", "record_id", "field", "field_length", "t",
+        F.explode(F.sequence(F.lit(MIN_GRAM), F.least(F.lit(MAX_GRAM), F.col("n")))).alias("k"),
+    ).select("workspace_id", "record_id", "field", "field_length", F.expr("substring(t, 1, k)").alias("term"))
     return grams.groupBy("workspace_id", "record_id", "field", "term").agg(
         F.count(F.lit(1)).cast("int").alias("tf"), F.first("field_length").cast("int").alias("field_length")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import search as SE
 from leadspark.plans.params import UTC, busiest
-from leadspark.session import configure
+from leadspark.session import configure, work_dir
+from leadspark.sources.sinks import write_table
 from leadspark.sources.tables import read_table
 
 QUERY = "data manager"
@@ -45,7 +46,14 @@ def _workspace_index(spark: SparkSession, folder: str):
         return read_table(spark, folder, name).where(F.col("workspace_id") == ws)
 
     docs = SE.search_documents(mine("contacts"), mine("enrichment_records"), mine("scrape_tasks"))
-    return docs, SE.postings(docs), ws
+    # Written once under the shared checkpoint folder and read back: the
+    # search steps use documents and postings several times, and the
+    # written tables cut the lineage.
+    out = work_dir(spark, "search-workspace")
+    write_table(docs, f"{out}/documents")
+    docs = spark.read.parquet(f"{out}/documents")
+    write_table(SE.postings(docs), f"{out}/postings")
+    return docs, spark.read.parquet(f"{out}/postings"), ws
 
 
 def search_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
