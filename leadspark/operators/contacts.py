@@ -232,6 +232,8 @@ def contacts_csv_lines(contacts: DataFrame, columns=DEFAULT_EXPORT_COLUMNS, ws:
     c = _scope(contacts, ws)
     if ids is not None:
         c = c.join(ids.select("contact_id").distinct(), "contact_id", "left_semi")
+    # Internal columns (leading underscore) never leave the platform.
+    columns = [n for n in columns if not n.startswith("_")]
     line = F.concat_ws(",", *[csv_field(_export_value(c, n)) for n in columns])
     body = c.select("contact_id", "created_at", line.alias("line"))
     body = chunked_positions(

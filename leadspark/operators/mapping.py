@@ -178,3 +178,11 @@ def apply_queries(queries: DataFrame, filters: DataFrame, contacts: DataFrame, r
     r = records.select("record_id", "workspace_id", "status").distinct()
     attempts_hit = sf.join(r, ["workspace_id", "status"]).select("query_id", F.lit("enrichment_record").alias("record_type"), "record_id")
     return contacts_hit.unionByName(attempts_hit)
+
+
+def replace_mappings(existing: DataFrame, new_rows: DataFrame, ws: str, integration: str) -> DataFrame:
+    """The mapping table after replacing every row of (workspace,
+    integration) with ``new_rows``; other rows are untouched."""
+    keep = existing.where(~((F.col("workspace_id") == ws) & (F.col("integration") == integration)))
+    add = new_rows.select(F.lit(ws).alias("workspace_id"), F.lit(integration).alias("integration"), *[c for c in new_rows.columns if c not in ("workspace_id", "integration")])
+    return keep.unionByName(add, allowMissingColumns=True)

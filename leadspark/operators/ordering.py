@@ -73,3 +73,13 @@ def page_of(df: DataFrame, order: list[Column], page: int, page_size: int) -> Da
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
     total = df.count()
     return numbered.where(F.col("position") > (page - 1) * page_size).withColumn("total", F.lit(total).cast("long"))
+
+
+def keyset_page(df: DataFrame, key: str, cursor: str | None, page_size: int) -> tuple[DataFrame, str | None]:
+    """The next ``page_size`` rows after ``cursor`` in ``key`` order, and the
+    next cursor (only when the page is full).  A range predicate plus a
+    distributed top-k: no offset scan over earlier pages."""
+    d = df if cursor is None else df.where(F.col(key) > F.lit(cursor))
+    page = d.orderBy(F.col(key).asc()).limit(page_size)
+    keys = [r[0] for r in page.select(key).collect()]
+    return page, (keys[-1] if len(keys) == page_size else None)

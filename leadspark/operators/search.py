@@ -360,3 +360,11 @@ def rebuild_counts(contacts: DataFrame, records: DataFrame, tasks: DataFrame) ->
               F.count_if(~is_json_object(F.col("result"))).cast("long").alias("failed")),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def upsert_index_status(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per workspace index status: an update replaces a column only where it
+    is not null (the old value is kept otherwise)."""
+    cols = [c for c in current.columns if c != "workspace_id"]
+    j = current.alias("o").join(updates.alias("n"), "workspace_id", "full_outer")
+    return j.select("workspace_id", *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in cols])
