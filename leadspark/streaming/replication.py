@@ -21,8 +21,9 @@ replaces its earlier row.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadspark.functions.jsonfields import is_json_object, json_path, value_kind
@@ -93,13 +94,20 @@ def replicate_batch(spark: SparkSession, folder: str, channel: str, out: str, ba
     key = EVENT_KEYS[channel]
     resolved = j.where(F.col(key).isNotNull()).drop("payload", "received_at", "entity_id")
     resolved = E.with_event_month(resolved).withColumnRenamed("seq", "_seq").withColumn("batch_id", F.lit(batch_id))
-    _write(resolved, f"{out}/events", ["event_month", "batch_id"])
+    flushed = Observation(f"flushed-{channel}-{batch_id}")
+    _write(resolved.observe(flushed, F.count(F.lit(1)).alias("n")), f"{out}/events", ["event_month", "batch_id"])
     dead = j.where(F.col(key).isNull()).select(
         "seq", F.lit(channel).alias("channel"), F.col("payload").alias("event_payload"),
         F.when(F.col("entity_id").isNull(), F.lit("unparsable")).otherwise(F.lit("not_found")).alias("error_reason"),
         "received_at", F.lit(batch_id).alias("batch_id"),
     )
-    _write(dead, f"{out}/dead_letter", ["batch_id"])
+    failed = Observation(f"failed-{channel}-{batch_id}")
+    _write(dead.observe(failed, F.count(F.lit(1)).alias("n")), f"{out}/dead_letter", ["batch_id"])
+    stats = spark.createDataFrame(
+        [(channel, int(flushed.get["n"]), int(failed.get["n"]), datetime.now(timezone.utc))],
+        "channel string, flushed long, failed long, flushed_at timestamp",
+    ).withColumn("batch_id", F.lit(batch_id))
+    _write(stats, f"{out}/stats", ["batch_id"])
     notes.unpersist()
 
 
@@ -122,5 +130,11 @@ def current_events(spark: SparkSession, out: str, channel: str) -> DataFrame:
     return ev.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_seq", "batch_id", "event_month")
 
 
+def stream_stats(spark: SparkSession, out: str) -> DataFrame:
+    """Per micro-batch: events flushed, notifications dead-lettered, and the
+    flush time (observed on the writes, no extra passes)."""
+    return spark.read.parquet(f"{out}/stats")
+
+
 def dead_letters(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/dead_letter")
