@@ -139,14 +139,20 @@ def with_event_month(df: DataFrame, ts: str = "created_at") -> DataFrame:
     return df.withColumn("event_month", F.date_format(F.col(ts), "yyyy-MM"))
 
 
-def write_event_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write events partitioned by month and sorted by (workspace, time) in
-    each file, so both partition pruning and row-group min/max skipping apply
-    to the dashboards' workspace + range predicate."""
+def write_event_table(df: DataFrame, path: str, mode: str = "append", partitions: int | None = None) -> None:
+    """Write events partitioned by month, each file holding a contiguous
+    range of (workspace, time), so both partition pruning and row-group
+    min/max skipping apply to the dashboards' workspace + range predicate.
+
+    Range partitioning on (month, workspace, time) spreads a month - and a
+    workspace holding a large share of it - over many writer tasks instead
+    of one task per month.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         with_event_month(df)
-        .repartition("event_month")
-        .sortWithinPartitions("workspace_id", "created_at")
+        .repartitionByRange(n, "event_month", "workspace_id", "created_at")
+        .sortWithinPartitions("event_month", "workspace_id", "created_at")
         .write.mode(mode)
         .partitionBy("event_month")
         .parquet(path)
