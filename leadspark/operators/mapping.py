@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadspark.operators.contacts import CONTACT_FIELDS
 
 # Known target fields of an upload and their header aliases, in catalogue order.
 FIELD_ALIASES = {

@@ -10,9 +10,7 @@ aggregations over the same postings.
 
 from __future__ import annotations
 
-import math
 import re
-from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window

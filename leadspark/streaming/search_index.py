@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from leadspark.functions.jsonfields import is_json_object, json_path, value_kind
 from leadspark.operators import search as SE
-from leadspark.operators.replication import CHANNEL_ID_KEYS
 from leadspark.sources.tables import read_table
 from leadspark.streaming.sources import run_available, stream_table
 
