@@ -6,6 +6,7 @@ Contact fields that these operations read are the seven text columns below.
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -396,6 +397,13 @@ def dedup_fuzzy(contacts: DataFrame, fields=("name", "email"), threshold: float
     least ``threshold``; record_a is the later-created one."""
     _check_fields(fields)
     c = _scope(contacts, ws).select("workspace_id", "contact_id", "created_at", *fields)
+    # A field empty in either record adds 0, so a record needs at least
+    # ceil(threshold * fields) non-empty fields to reach the threshold with
+    # anyone; the others are dropped before blocking (exact, and it keeps
+    # records sharing one common value and nothing else out of the buckets).
+    need = math.ceil(threshold * len(fields) - 1e-9)
+    filled = sum((F.when(F.length(F.col(f)) > 0, 1).otherwise(0) for f in fields), F.lit(0))
+    c = c.where(filled >= need)
     bands = minhash_bands(c, fields)
     a, b = bands.alias("a"), bands.alias("b")
     cand = a.join(b, ["workspace_id", "band", "bucket"]).where(F.col("a.contact_id") < F.col("b.contact_id"))
