@@ -121,11 +121,22 @@ def start_replication(spark: SparkSession, folder: str, channel: str, out: str,
     return run_available(feed.writeStream.foreachBatch(each), os.path.join(out, "_checkpoint"))
 
 
-def current_events(spark: SparkSession, out: str, channel: str) -> DataFrame:
-    """The event table as of now: the latest version of every event."""
+def current_events(spark: SparkSession, out: str, channel: str, folder: str | None = None) -> DataFrame:
+    """The event table as of now: the latest version of every event.
+
+    When no micro-batch resolved anything there are no files yet; with the
+    source ``folder`` given, an empty table of the right shape is returned.
+    """
+    from pyspark.errors import AnalysisException
+
     key = EVENT_KEYS[channel]
     path = f"{out}/events"
-    ev = spark.read.parquet(path)
+    try:
+        ev = spark.read.parquet(path)
+    except AnalysisException:
+        if folder is None:
+            raise
+        return channel_rows(spark, folder, channel).drop("entity_id").limit(0)
     w = Window.partitionBy(key).orderBy(F.desc("_seq"))
     return ev.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_seq", "batch_id", "event_month")
 
@@ -136,5 +147,13 @@ def stream_stats(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/stats")
 
 
+DEAD_LETTER_SCHEMA = "seq long, channel string, event_payload string, error_reason string, received_at timestamp, batch_id int"
+
+
 def dead_letters(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/dead_letter")
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(f"{out}/dead_letter")
+    except AnalysisException:
+        return spark.createDataFrame([], DEAD_LETTER_SCHEMA)

@@ -76,8 +76,18 @@ def start_search_index(spark: SparkSession, folder: str, out: str, max_files_per
     return run_available(feed.writeStream.foreachBatch(each), os.path.join(out, "_checkpoint"))
 
 
-def current_documents(spark: SparkSession, out: str) -> DataFrame:
-    v = spark.read.parquet(f"{out}/documents")
+def current_documents(spark: SparkSession, out: str, folder: str | None = None) -> DataFrame:
+    """The current index: the latest version of each document that is not a
+    tombstone (an empty index of the right shape when nothing was written
+    yet and the source ``folder`` is given)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        v = spark.read.parquet(f"{out}/documents")
+    except AnalysisException:
+        if folder is None:
+            raise
+        return SE.contact_documents(read_table(spark, folder, "contacts")).select(*SE.DOC_COLUMNS).limit(0)
     w = Window.partitionBy("channel", "record_id").orderBy(F.desc("_seq"))
     latest = v.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") == 1) & ~F.col("_deleted"))
     return latest.select(*SE.DOC_COLUMNS)
