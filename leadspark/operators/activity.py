@@ -78,3 +78,25 @@ def session_token_cap(tokens: DataFrame, uses: DataFrame) -> DataFrame:
         F.col("revoked_at").isNotNull(), F.lit("revoked")
     )
     return j.select("token_id", "user_id", "created_at", reason.isNotNull().alias("revoked"), reason.alias("reason"))
+
+
+SYNC_HISTORY_LIMIT = 20
+
+
+def sync_history(history: DataFrame, ws: str, integration: str, limit: int = SYNC_HISTORY_LIMIT) -> DataFrame:
+    """The newest ``limit`` sync runs of one integration of a workspace."""
+    h = history.where((F.col("workspace_id") == ws) & (F.col("integration") == integration))
+    return h.orderBy(F.col("started_at").desc(), F.col("sync_id").asc()).limit(limit)
+
+
+def workflow_runs(runs: DataFrame, workflow_id: str, page: int, page_size: int) -> DataFrame:
+    """A page of a workflow's runs, newest first, with the total."""
+    r = runs.where(F.col("workflow_id") == workflow_id)
+    return page_of(r, [F.col("started_at").desc(), F.col("run_id").asc()], page, page_size)
+
+
+def node_results_rollup(runs: DataFrame) -> DataFrame:
+    """Per node type and status, how many node results the runs recorded
+    (``node_results`` maps node id to a struct of status and type)."""
+    e = runs.select(F.explode("node_results").alias("node_id", "r"))
+    return e.groupBy(F.col("r.type").alias("type"), F.col("r.status").alias("status")).count()

@@ -91,3 +91,26 @@ def test_workflow_steps_run(spark):
     out = WF.run_steps(nodes, {"enrichment_records": records})
     assert out.columns == ["record_id", "provider_slug"]
     assert out.count() == records.where(F.col("status") == "success").count()
+
+
+def test_sync_history_runs_and_node_results(spark):
+    from leadspark.operators import activity as AC
+
+    t0 = datetime(2025, 5, 1, tzinfo=UTC)
+    # Made-up sync runs and workflow runs.
+    hist = spark.createDataFrame(
+        [(f"s{i:02d}", "w1", "crm" if i % 3 else "other", t0 + timedelta(hours=i)) for i in range(40)],
+        "sync_id string, workspace_id string, integration string, started_at timestamp",
+    )
+    got = [r.sync_id for r in AC.sync_history(hist, "w1", "crm").collect()]
+    want = [f"s{i:02d}" for i in sorted((i for i in range(40) if i % 3), reverse=True)][:20]
+    assert got == want
+    runs = spark.createDataFrame(
+        [(f"r{i}", "wf", t0 + timedelta(days=i), {"n1": ("completed", "data_source"), "n2": ("completed" if i % 2 else "failed", "filter")})
+         for i in range(5)],
+        "run_id string, workflow_id string, started_at timestamp, node_results map<string,struct<status:string,type:string>>",
+    )
+    page = AC.workflow_runs(runs, "wf", 1, 2).collect()
+    assert [r.run_id for r in page] == ["r4", "r3"] and page[0].total == 5
+    roll = {(r.type, r.status): r["count"] for r in AC.node_results_rollup(runs).collect()}
+    assert roll == {("data_source", "completed"): 5, ("filter", "completed"): 2, ("filter", "failed"): 3}
