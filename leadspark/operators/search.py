@@ -139,7 +139,9 @@ def bm25_scores(posts: DataFrame, docs_in_ws: int, qterms: DataFrame, ws: str, f
     p = _scope(posts, ws, fields)
     # Query terms are a handful of rows: bounded, safe to broadcast.
     hits = p.join(F.broadcast(qterms), "term", "inner")
-    df = hits.groupBy("field", "term").agg(F.count_distinct("record_id").alias("df"))
+    # (record, field, term) is unique in the postings, so a plain count is
+    # the document frequency.
+    df = hits.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     avgdl = p.select("record_id", "field", "field_length").distinct().groupBy("field").agg(F.avg("field_length").alias("avgdl"))
     n = F.lit(float(docs_in_ws))
     idf = F.log(F.lit(1.0) + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
