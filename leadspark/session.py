@@ -23,9 +23,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
-    Arrow-batched helpers (pandas UDFs, grouped folds) are pickled by
-    reference, so executors need the package.  When it is not installed
-    there, a zip of it is added once per application with ``addPyFile``.
+    Arrow-batched helpers (pandas UDFs, keyed folds) are pickled by
+    reference, so executors need the package: a zip of it is added once per
+    application with ``addPyFile`` (harmless when it is also installed on
+    the executors).
     """
     sc = spark.sparkContext
     app = sc.applicationId
