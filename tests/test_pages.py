@@ -124,3 +124,23 @@ def test_extraction_on_made_up_pages(spark):
     typed = {r.task_id: r for r in P.scrape_result_extraction(df).collect()}
     assert typed["c"].company.headquarters.city == "Oslo" and typed["c"].company.headquarters.country == "NO"
     assert typed["j"].job_posting.location.city == "Bergen" and typed["p"].profile.name == "Kari Nord"
+
+
+def test_normalize_url_generated(spark):
+    import random
+
+    rnd = random.Random(7)
+    keys = ["utm_source", "UTM_Medium", "fbclid", "gclid", "q", "a", "b", "x y", "é", "k%20", ""]
+    vals = ["1", "a b", "a+b", "%41", "é", "", "=", "x%zz", "~*-._", "/?"]
+    urls = []
+    for _ in range(1500):
+        qs = "&".join(
+            f"{rnd.choice(keys)}={rnd.choice(vals)}" if rnd.random() < 0.8 else rnd.choice(keys) for _ in range(rnd.randint(0, 4))
+        )
+        urls.append(
+            rnd.choice(["http://", "https://", "HTTPS://", "//", ""]) + rnd.choice(["ex.com", "ex.com:8080", "sub.ex.org"])
+            + rnd.choice(["", "/", "/a/b", "/p;x=1"]) + ("?" + qs if qs or rnd.random() < 0.2 else "") + rnd.choice(["", "#f", "#"])
+        )
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = [r.n for r in df.select(normalize_url(F.col("u")).alias("n")).collect()]
+    assert [g for g, u in zip(got, urls) if g != py_normalize(u)] == []
