@@ -10,15 +10,18 @@ from leadspark.sources.tables import read_table
 
 
 def user_workspaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every membership with its workspace's name and whether it was accepted."""
     configure(spark)
     return A.user_workspaces(read_table(spark, folder, "memberships"), read_table(spark, folder, "workspaces"))
 
 
 def workspace_owner_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, accepted members and owners per workspace, flagging single-owner and ownerless ones."""
     configure(spark)
     return A.workspace_owner_check(read_table(spark, folder, "memberships"), read_table(spark, folder, "workspaces"))
 
 
 def effective_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each workspace request's caller role allows it, with the denial reason."""
     configure(spark)
     return A.effective_access(read_table(spark, folder, "api_requests"), read_table(spark, folder, "memberships"))

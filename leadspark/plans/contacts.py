@@ -59,6 +59,7 @@ def record_filter_operators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contacts_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """All contacts as quoted CSV lines, header first, oldest first."""
     return C.contacts_csv_lines(_contacts(spark, folder))
 
 
@@ -74,35 +75,43 @@ def contacts_csv_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_import_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive width check of every line of an exported contacts CSV."""
     return C.csv_import_preview(spark, _export_for_import(spark, folder))
 
 
 def formula_injection_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact cells that a spreadsheet would run as a formula."""
     return S.formula_injection_scan(_contacts(spark, folder))
 
 
 def contact_html_escape(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact text escaped for HTML display."""
     return S.contact_html_escape(_contacts(spark, folder))
 
 
 def payload_redaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts' custom fields with credential-like keys redacted at any depth."""
     return S.payload_redaction(_contacts(spark, folder))
 
 
 def config_value_masking(spark: SparkSession, folder: str) -> DataFrame:
+    """Secret-looking top-level custom-field values masked to their last four characters."""
     return S.config_value_masking(_contacts(spark, folder))
 
 
 def location_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact locations split into city, region and country."""
     return P.location_normalization(_contacts(spark, folder))
 
 
 def workspace_slugs(spark: SparkSession, folder: str) -> DataFrame:
+    """A deterministic URL slug for every workspace."""
     configure(spark)
     return S.workspace_slugs(read_table(spark, folder, "workspaces"))
 
 
 def id_format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Version-4 UUID validity counts for the platform's identifier columns."""
     configure(spark)
     c = read_table(spark, folder, "contacts")
     r = read_table(spark, folder, "enrichment_records")

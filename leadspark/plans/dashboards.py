@@ -34,75 +34,90 @@ def _credits(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
 
 
 def enrichment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempt outcome counts, success rate, credits and mean duration of the busiest workspace in 2025."""
     ev, ws = _enrichment(spark, folder)
     return D.enrichment_summary(ev, ws, RANGE_START, RANGE_END)
 
 
 def enrichment_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest workspace's 2025 attempts per provider, most attempts first."""
     ev, ws = _enrichment(spark, folder)
     return D.enrichment_by_provider(ev, ws, RANGE_START, RANGE_END)
 
 
 def enrichment_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest workspace's 2025 attempts per enriched field."""
     ev, ws = _enrichment(spark, folder)
     return D.enrichment_by_field(ev, ws, RANGE_START, RANGE_END)
 
 
 def enrichment_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest workspace's 2025 attempts per Sunday-started week."""
     ev, ws = _enrichment(spark, folder)
     return D.enrichment_over_time(ev, ws, RANGE_START, RANGE_END, "week")
 
 
 def scraping_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Scrape task totals, outcomes, success rate and mean duration of the busiest workspace in 2025."""
     ev, ws = _scraping(spark, folder)
     return D.scraping_summary(ev, ws, RANGE_START, RANGE_END)
 
 
 def scraping_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest workspace's 2025 scrape tasks per domain."""
     ev, ws = _scraping(spark, folder)
     return D.scraping_by_domain(ev, ws, RANGE_START, RANGE_END)
 
 
 def scraping_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest workspace's 2025 scrape tasks per target type."""
     ev, ws = _scraping(spark, folder)
     return D.scraping_by_type(ev, ws, RANGE_START, RANGE_END)
 
 
 def scraping_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest workspace's 2025 scrape tasks per day."""
     ev, ws = _scraping(spark, folder)
     return D.scraping_over_time(ev, ws, RANGE_START, RANGE_END, "day")
 
 
 def top_scrape_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten domains with the most scrape tasks of the busiest workspace in 2025."""
     ev, ws = _scraping(spark, folder)
     return D.top_scrape_domains(ev, ws, RANGE_START, RANGE_END)
 
 
 def credit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Debited, refunded and topped-up credits of the busiest ledger workspace in 2025."""
     ev, ws = _credits(spark, folder)
     return D.credit_summary(ev, ws, RANGE_START, RANGE_END)
 
 
 def credit_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Debited credits per provider of the busiest ledger workspace in 2025, with shares."""
     ev, ws = _credits(spark, folder)
     return D.credit_by_provider(ev, ws, RANGE_START, RANGE_END)
 
 
 def credit_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits per source over all types of the busiest ledger workspace in 2025, with shares."""
     ev, ws = _credits(spark, folder)
     return D.credit_by_source(ev, ws, RANGE_START, RANGE_END)
 
 
 def credit_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit movements per hour of the busiest ledger workspace in 2025."""
     ev, ws = _credits(spark, folder)
     return D.credit_over_time(ev, ws, RANGE_START, RANGE_END, "hour")
 
 
 def api_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, server errors, success percentage and mean latency per day."""
     configure(spark)
     return D.api_request_metrics(read_table(spark, folder, "api_requests"))
 
 
 def events_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest workspace's 2025 enrichment events as CSV lines, header first."""
     ev, ws = _enrichment(spark, folder)
     return D.events_csv_export(ev, ws, RANGE_START, RANGE_END)

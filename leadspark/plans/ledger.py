@@ -11,11 +11,13 @@ from leadspark.sources.tables import read_table
 
 
 def ledger_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each workspace's running balance after every distinct transaction."""
     configure(spark)
     return L.ledger_balance(read_table(spark, folder, "credit_transactions"))
 
 
 def ledger_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored balance against ledger sum per workspace."""
     configure(spark)
     return L.ledger_reconcile(read_table(spark, folder, "credit_transactions"), read_table(spark, folder, "workspaces"))
 

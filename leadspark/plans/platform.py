@@ -20,6 +20,7 @@ def crm_field_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crm_sync_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals and status of pushing every contact through the default CRM mappings."""
     configure(spark)
     return M.crm_sync_summary(M.crm_push(read_table(spark, folder, "contacts")))
 

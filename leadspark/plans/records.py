@@ -19,18 +19,22 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hygiene_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempt rows per workspace by recency of update, as of 2026-01-01."""
     return RC.hygiene_counts(_records(spark, folder), AS_OF)
 
 
 def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each workspace's attempt rows whose output has each key."""
     return RC.field_completeness(_records(spark, folder))
 
 
 def quality_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Confidence, freshness and per-key verdicts of every attempt's output, as of 2026-01-01."""
     return RC.quality_scores(_records(spark, folder), AS_OF)
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality bands per workspace, as of 2026-01-01."""
     return RC.quality_summary(RC.quality_scores(_records(spark, folder), AS_OF))
 
 

@@ -15,11 +15,13 @@ def _t(spark: SparkSession, folder: str):
 
 
 def scrape_job_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Scrape jobs with completed and failed task counts and their status."""
     jobs, tasks = _t(spark, folder)
     return SC.scrape_job_rollup(jobs, tasks).drop("webhook_url")
 
 
 def scrape_job_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Progress percentage of every scrape job."""
     jobs, tasks = _t(spark, folder)
     return SC.scrape_job_progress(jobs, tasks)
 
@@ -31,10 +33,12 @@ def scrape_job_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scrape_task_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending scrape tasks in queue order."""
     jobs, tasks = _t(spark, folder)
     return SC.scrape_task_priority(tasks, jobs)
 
 
 def scrape_webhook_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion notifications of finished scrape jobs with a webhook."""
     jobs, tasks = _t(spark, folder)
     return SC.scrape_webhook_payload(jobs, tasks)

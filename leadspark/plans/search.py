@@ -57,51 +57,61 @@ def _workspace_index(spark: SparkSession, folder: str):
 
 
 def search_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents of every workspace."""
     docs, _, _ = _index(spark, folder)
     return docs.select(*SE.DOC_COLUMNS)
 
 
 def search_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Term postings of every workspace's documents."""
     _, posts, _ = _index(spark, folder)
     return posts
 
 
 def index_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per workspace and type."""
     docs, _, _ = _index(spark, folder)
     return SE.index_inventory(docs)
 
 
 def full_text_search(spark: SparkSession, folder: str) -> DataFrame:
+    """BM25-scored matches of a free-text query in the busiest contacts workspace."""
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.full_text_search(docs, posts, ws, QUERY)
 
 
 def fuzzy_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of a misspelled query within the allowed edits, with the smallest distance."""
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.fuzzy_search(docs, posts, ws, FUZZY_QUERY, "AUTO")
 
 
 def field_query_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of a field:value query in its field."""
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.field_query_search(docs, posts, ws, FIELD_QUERY)
 
 
 def search_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Top facet values over the documents of the busiest contacts workspace created from February 2025."""
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_facets(docs, posts, ws, "", FILTERS, FACETS)
 
 
 def search_result_page(spark: SparkSession, folder: str) -> DataFrame:
+    """One page of search hits sorted by name, with totals."""
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_result_page(docs, posts, ws, QUERY, FILTERS, page=1, page_size=20, sort_field="name", direction="asc")
 
 
 def search_highlight(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched terms marked in the top hits, with short fragments."""
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_highlight(docs, posts, ws, QUERY)
 
 
 def search_suggest(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent name, company and title values matching a prefix."""
     docs, posts, ws = _workspace_index(spark, folder)
     return SE.search_suggest(docs, posts, ws, SUGGEST_PREFIX)
 
