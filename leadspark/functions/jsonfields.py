@@ -17,6 +17,7 @@ STRING_MAP = "map<string,string>"
 
 
 def json_path(key: str) -> str:
+    """A JSON path addressing one top-level key, quoted."""
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"
 
@@ -37,6 +38,7 @@ def as_map(c: Column) -> Column:
 
 
 def variant_of(c: Column) -> Column:
+    """The text parsed as a VARIANT (null when invalid)."""
     return F.try_parse_json(c)
 
 

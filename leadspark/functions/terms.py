@@ -46,10 +46,12 @@ def fold(c: Column) -> Column:
 
 
 def tokens(c: Column) -> Column:
+    """Maximal runs of Unicode letters and digits."""
     return F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(TOKEN), 0)
 
 
 def query_tokens(c: Column) -> Column:
+    """Tokens lower-cased (query side: no folding, no n-grams)."""
     return F.transform(tokens(c), lambda t: F.lower(t))
 
 

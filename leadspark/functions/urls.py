@@ -28,6 +28,7 @@ def form_encode(c: Column) -> Column:
 
 
 def form_decode(c: Column) -> Column:
+    """Form-decoded text ('+' as space, percent escapes), unchanged when invalid."""
     return F.coalesce(F.try_url_decode(c), c)
 
 
@@ -62,6 +63,7 @@ def normalize_url(u: Column) -> Column:
 
 
 def scheme(u: Column) -> Column:
+    """Lower-cased text before '://', or empty."""
     return F.when(u.contains("://"), F.lower(F.substring_index(u, "://", 1))).otherwise(F.lit(""))
 
 
@@ -90,6 +92,7 @@ def _v4(addr: str) -> int:
 
 
 def is_private_v4(h: Column) -> Column:
+    """True when the host is an IPv4 literal in a private or special range."""
     n = ipv4_number(h)
     cond = F.lit(False)
     for base, bits in PRIVATE_V4:

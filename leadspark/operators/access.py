@@ -19,6 +19,7 @@ def _rank(role):
 
 
 def user_workspaces(memberships: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """Memberships joined to their workspace names (memberships of unknown workspaces dropped)."""
     w = workspaces.select("workspace_id", F.col("name").alias("workspace_name"))
     j = memberships.join(w, "workspace_id", "inner")
     return j.select(
@@ -28,6 +29,7 @@ def user_workspaces(memberships: DataFrame, workspaces: DataFrame) -> DataFrame:
 
 
 def workspace_owner_check(memberships: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """Per workspace: members, accepted members, owners; single-owner and ownerless flags."""
     m = memberships.groupBy("workspace_id").agg(
         F.count(F.lit(1)).alias("members"),
         F.count("accepted_at").alias("accepted_members"),

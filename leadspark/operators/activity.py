@@ -19,21 +19,25 @@ AUDIT_COLUMNS = ("id", "action", "actor_id", "resource_type", "resource_id", "cr
 
 
 def record_activity(activity: DataFrame, record_id: str, page: int, page_size: int) -> DataFrame:
+    """A page of one record's activity, newest first."""
     a = activity.where(F.col("record_id") == record_id)
     return page_of(a, [F.col("created_at").desc(), F.col("id").asc()], page, page_size)
 
 
 def activity_feed(activity: DataFrame, ws: str, page: int, page_size: int) -> DataFrame:
+    """A page of a workspace's activity feed, newest first."""
     a = activity.where(F.col("workspace_id") == ws)
     return page_of(a, [F.col("created_at").desc(), F.col("id").asc()], page, page_size)
 
 
 def audit_log(audit: DataFrame, ws: str, action=None, actor=None, start=None, end=None, page: int = 1, page_size: int = 50) -> DataFrame:
+    """A page of a workspace's audit log with optional filters, newest first."""
     a = filtered_audit(audit, ws, action, actor, start, end)
     return page_of(a, [F.col("created_at").desc(), F.col("id").asc()], page, page_size)
 
 
 def filtered_audit(audit: DataFrame, ws: str, action=None, actor=None, start=None, end=None) -> DataFrame:
+    """Audit rows of a workspace with optional action, actor and inclusive date filters."""
     a = audit.where(F.col("workspace_id") == ws)
     if action is not None:
         a = a.where(F.col("action") == action)

@@ -21,6 +21,7 @@ EVENT_TYPES = ("checkout_completed", "invoice_paid", "payment_failed", "subscrip
 
 
 def plan_dimension(spark: SparkSession) -> DataFrame:
+    """The plan catalogue as a small dimension table."""
     return spark.createDataFrame(
         PLANS, "plan_type string, name string, price_cents int, included_credits int, credit_limit int, max_members int"
     )

@@ -31,6 +31,7 @@ def in_hours(hour, start, end):
 
 
 def crawl_policy_check(tasks: DataFrame, policies: DataFrame, robots: DataFrame) -> DataFrame:
+    """Per task: robots verdict (longest matching prefix), allowed-hours verdict and rate settings, with the default policy for domains without a valid one."""
     spark = tasks.sparkSession
     pol = valid_policies(policies)
     default = spark.createDataFrame([DEFAULT_POLICY], POLICY_SCHEMA).drop("domain")

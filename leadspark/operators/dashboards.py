@@ -47,6 +47,7 @@ def _one_row(df: DataFrame, aggs: list[Column]) -> DataFrame:
 # ---- enrichment -------------------------------------------------------------
 
 def enrichment_summary(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """One row: attempt counts by outcome, success rate (half-even), credits and mean duration; zeros for an empty range."""
     e = in_range(events, ws, start, end)
     agg = _one_row(
         e,
@@ -71,6 +72,7 @@ def enrichment_summary(events: DataFrame, ws: str, start: datetime, end: datetim
 
 
 def enrichment_by_provider(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """Per provider: attempts, outcomes, success rate, credits and mean duration, most attempts first."""
     e = in_range(events, ws, start, end)
     g = e.groupBy("provider_slug").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -91,6 +93,7 @@ def enrichment_by_provider(events: DataFrame, ws: str, start: datetime, end: dat
 
 
 def enrichment_by_field(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """Per enriched field: attempts, outcomes and success rate, most attempts first."""
     e = in_range(events, ws, start, end)
     g = e.groupBy(F.col("enrichment_field").alias("field")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -107,6 +110,7 @@ def enrichment_by_field(events: DataFrame, ws: str, start: datetime, end: dateti
 
 
 def enrichment_over_time(events: DataFrame, ws: str, start: datetime, end: datetime, granularity: str = "day") -> DataFrame:
+    """Per hour, day or Sunday week with attempts: attempts, successes and failures (no gap filling)."""
     e = in_range(events, ws, start, end)
     return (
         e.groupBy(bucket(F.col("created_at"), granularity).alias("bucket"))
@@ -122,6 +126,7 @@ def enrichment_over_time(events: DataFrame, ws: str, start: datetime, end: datet
 # ---- scraping ---------------------------------------------------------------
 
 def scraping_summary(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """One row: task totals, completed, failed, success rate and mean duration; zeros for an empty range."""
     e = in_range(events, ws, start, end)
     agg = _one_row(
         e,
@@ -142,6 +147,7 @@ def scraping_summary(events: DataFrame, ws: str, start: datetime, end: datetime)
 
 
 def scraping_by_domain(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """Per domain: tasks, outcomes, success rate and mean duration, most tasks first."""
     e = in_range(events, ws, start, end)
     g = e.groupBy(F.col("target_domain").alias("domain")).agg(
         F.count(F.lit(1)).alias("total_tasks"),
@@ -160,6 +166,7 @@ def scraping_by_domain(events: DataFrame, ws: str, start: datetime, end: datetim
 
 
 def scraping_by_type(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """Per target type: tasks, outcomes and success rate, most tasks first."""
     e = in_range(events, ws, start, end)
     g = e.groupBy("target_type").agg(
         F.count(F.lit(1)).alias("total_tasks"),
@@ -176,6 +183,7 @@ def scraping_by_type(events: DataFrame, ws: str, start: datetime, end: datetime)
 
 
 def scraping_over_time(events: DataFrame, ws: str, start: datetime, end: datetime, granularity: str = "day") -> DataFrame:
+    """Per hour, day or Sunday week with tasks: totals, completed and failed (no gap filling)."""
     e = in_range(events, ws, start, end)
     return (
         e.groupBy(bucket(F.col("created_at"), granularity).alias("bucket"))
@@ -206,6 +214,7 @@ def top_scrape_domains(events: DataFrame, ws: str, start: datetime, end: datetim
 # ---- credits ----------------------------------------------------------------
 
 def credit_summary(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """One row: debited, refunded and topped-up credits and net consumption; zeros for an empty range."""
     e = in_range(events, ws, start, end)
 
     def total(kind: str) -> Column:
@@ -223,18 +232,21 @@ def _with_share(grouped: DataFrame, key: str) -> DataFrame:
 
 
 def credit_by_provider(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """Debited credits per provider with their share of the total (half-up percent)."""
     e = in_range(events, ws, start, end).where(F.col("transaction_type") == "debit")
     g = e.groupBy("provider_slug").agg(F.sum("amount").cast("long").alias("credits"))
     return _with_share(g, "provider_slug").orderBy(F.desc("credits"), F.asc_nulls_first("provider_slug"))
 
 
 def credit_by_source(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
+    """Credits of every type per source with their share of the total (half-up percent)."""
     e = in_range(events, ws, start, end)
     g = e.groupBy("source").agg(F.sum("amount").cast("long").alias("credits"))
     return _with_share(g, "source").orderBy(F.desc("credits"), F.asc("source"))
 
 
 def credit_over_time(events: DataFrame, ws: str, start: datetime, end: datetime, granularity: str = "day") -> DataFrame:
+    """Debited, refunded and topped-up credits per hour, day or Sunday week (no gap filling)."""
     e = in_range(events, ws, start, end)
 
     def total(kind: str) -> Column:

@@ -143,6 +143,7 @@ def job_credit_estimate(jobs: DataFrame, providers: DataFrame, workspaces: DataF
 
 
 def record_batches(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Batch number and offset of every processed (job, record index)."""
     r = records.select("job_id", F.col("record_index").cast("int")).distinct()
     batch = F.floor(F.col("record_index") / batch_size).cast("int")
     return r.select("job_id", "record_index", batch.alias("batch_no"), (F.col("record_index") - batch * batch_size).cast("int").alias("batch_offset"))
@@ -246,6 +247,7 @@ def waterfall_pick(records: DataFrame, jobs: DataFrame, providers: DataFrame, at
 
 
 def enrichment_job_rollup(records: DataFrame, jobs: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per job: completed and failed records, final status, credits of winners and of all attempts."""
     a = scored_attempts(records)
     picks = waterfall_pick(records, jobs, providers, attempts=a)
     per_record = picks.groupBy("job_id", "record_index").agg(
@@ -276,6 +278,7 @@ def enrichment_job_rollup(records: DataFrame, jobs: DataFrame, providers: DataFr
 
 
 def enrichment_job_summary(rollup: DataFrame) -> DataFrame:
+    """Per workspace: jobs, planned and enriched records, credits of finished jobs, success ratio."""
     finished = F.col("status").isin("completed", "failed", "partially_completed", "cancelled")
     g = rollup.groupBy("workspace_id").agg(
         F.count(F.lit(1)).alias("jobs"),
@@ -290,6 +293,7 @@ def enrichment_job_summary(rollup: DataFrame) -> DataFrame:
 
 
 def enrichment_job_settlement(records: DataFrame, jobs: DataFrame, providers: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """Per job: estimate, input violations and roll-up, computed without writing tables (see settle)."""
     est = job_credit_estimate(jobs, providers, workspaces).select("job_id", "estimated_credits")
     bad = job_input_validation(records, jobs, providers).groupBy("job_id").agg(F.count(F.lit(1)).alias("invalid_inputs"))
     roll = enrichment_job_rollup(records, jobs, providers)

@@ -136,6 +136,7 @@ def credit_events(transactions: DataFrame, ws: str | None = None) -> DataFrame:
 
 
 def with_event_month(df: DataFrame, ts: str = "created_at") -> DataFrame:
+    """Add the month partition column (yyyy-MM of the event time)."""
     return df.withColumn("event_month", F.date_format(F.col(ts), "yyyy-MM"))
 
 

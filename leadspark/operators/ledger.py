@@ -53,6 +53,7 @@ def ledger_reconcile(transactions: DataFrame, workspaces: DataFrame) -> DataFram
 
 
 def transactions_page(transactions: DataFrame, ws: str, page: int, page_size: int) -> DataFrame:
+    """A page of a workspace's distinct transactions, newest first, with positions and total."""
     t = distinct_ledger(transactions.where(F.col("workspace_id") == ws))
     p = page_of(t, [F.col("created_at").desc(), F.col("transaction_id").asc()], page, page_size)
     return p.select("transaction_id", "amount", "transaction_type", "description", "reference_id", "created_at", "position", "total")

@@ -30,6 +30,7 @@ SUGGEST_TOP = 3
 
 
 def normalized_header(h: Column) -> Column:
+    """Lower-cased header with non-alphanumerics as single underscores, trimmed of underscores."""
     s = F.regexp_replace(F.lower(h), "[^a-z0-9]", "_")
     s = F.regexp_replace(s, "_+", "_")
     return F.regexp_replace(s, "^_|_$", "")

@@ -16,6 +16,7 @@ from leadspark.operators.ordering import chunked_positions, page_of
 
 
 def hygiene_counts(records: DataFrame, as_of: datetime) -> DataFrame:
+    """Per workspace: distinct attempt rows updated within 30, 60 and 90 days of as_of, and stale ones."""
     r = distinct_records(records)
 
     def since(days: int) -> Column:
@@ -70,6 +71,7 @@ def quality_scores(records: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def quality_summary(scores: DataFrame) -> DataFrame:
+    """Per workspace: scored records, mean confidence and freshness (half-up), and band counts."""
     return scores.groupBy("workspace_id").agg(
         F.count(F.lit(1)).alias("total_scored"),
         F.floor(F.avg("confidence") + 0.5).cast("long").alias("avg_confidence"),
@@ -135,6 +137,7 @@ def upsert_quality_scores(spark, scores: DataFrame, table: str, run_at: datetime
 
 
 def latest_quality_scores(spark, table: str) -> DataFrame | None:
+    """The newest version of the quality score table, or None when there is none."""
     from leadspark.sources.sinks import read_or_none
 
     allv = read_or_none(spark, table)

@@ -39,6 +39,7 @@ def formula_injection_scan(contacts: DataFrame, columns=CONTACT_FIELDS) -> DataF
 
 
 def contact_html_escape(contacts: DataFrame, columns=("name", "company", "job_title", "location")) -> DataFrame:
+    """Contact text columns with the five HTML special characters escaped."""
     return contacts.select("contact_id", *[html_escape(F.col(c)).alias(c) for c in columns])
 
 
@@ -171,6 +172,7 @@ def encrypt_columns(contacts: DataFrame, keys: DataFrame, columns=("email", "pho
 
 
 def decrypt_columns(encrypted: DataFrame, columns=("email", "phone")) -> DataFrame:
+    """Decrypt the columns written by encrypt_columns (null when the key does not match)."""
     dec = [
         F.try_aes_decrypt(F.unbase64(F.col(f"{c}_enc")), F.col("_key"), F.lit("GCM")).cast("string").alias(c)
         for c in columns

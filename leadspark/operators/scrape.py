@@ -13,6 +13,7 @@ WEBHOOK_RESULTS_LIMIT = 100
 
 
 def scrape_job_rollup(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per job: completed and failed task counts and the status they imply."""
     counts = tasks.groupBy("job_id").agg(
         F.count_if(F.col("status") == "completed").cast("long").alias("completed_tasks"),
         F.count_if(F.col("status") == "failed").cast("long").alias("failed_tasks"),
@@ -30,6 +31,7 @@ def scrape_job_rollup(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def scrape_job_progress(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per job: finished tasks over planned tasks as a half-up percentage."""
     fin = tasks.where(F.col("status").isin(*FINISHED)).groupBy("job_id").agg(F.count(F.lit(1)).alias("finished_tasks"))
     j = jobs.select("job_id", "workspace_id", F.col("total_tasks").alias("planned")).join(fin, "job_id", "left")
     finished = F.coalesce(F.col("finished_tasks"), F.lit(0)).cast("long")
@@ -38,6 +40,7 @@ def scrape_job_progress(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def scrape_job_results(tasks: DataFrame, job_id: str | None = None) -> DataFrame:
+    """Stored results of completed tasks, of one job or all."""
     t = tasks if job_id is None else tasks.where(F.col("job_id") == job_id)
     t = t.where((F.col("status") == "completed") & F.col("result").isNotNull())
     return t.select("task_id", "job_id", "target_url", "target_type", "result", "completed_at")

@@ -46,6 +46,7 @@ def _json_string(v: Column, key: str) -> Column:
 
 
 def contact_documents(contacts: DataFrame) -> DataFrame:
+    """Search documents of contacts (company or contact)."""
     return contacts.select(
         F.when(F.length(F.col("company")) > 0, F.lit("company")).otherwise(F.lit("contact")).alias("document_type"),
         F.col("contact_id").alias("record_id"), "workspace_id", "name", "email", "company", "job_title", "location", "phone", "domain",
@@ -63,6 +64,7 @@ def _out_fields(text: Column) -> dict[str, Column]:
 
 
 def enrichment_documents(records: DataFrame) -> DataFrame:
+    """Search documents of distinct attempt rows, fields from their output object."""
     r = records.distinct()
     f = _out_fields(F.col("output_data"))
     keys = F.when(is_json_object(F.col("output_data")), F.array_sort(F.json_object_keys("output_data"))).otherwise(F.array().cast("array<string>"))
@@ -77,6 +79,7 @@ def enrichment_documents(records: DataFrame) -> DataFrame:
 
 
 def scrape_documents(tasks: DataFrame) -> DataFrame:
+    """Search documents of scrape tasks with a stored result."""
     t = tasks.where(F.col("result").isNotNull())
     f = _out_fields(F.col("result"))
     return t.select(
@@ -156,6 +159,7 @@ def _docs_of(docs: DataFrame, ws: str) -> DataFrame:
 
 
 def full_text_search(docs: DataFrame, posts: DataFrame, ws: str, q: str) -> DataFrame:
+    """Documents of a workspace matching any query token in a text field, with a BM25 score; all for a blank query."""
     d = _docs_of(docs, ws)
     if not (q or "").strip():
         return d.select("record_id", "document_type", "name", F.lit(1.0).alias("score"))
@@ -194,6 +198,7 @@ def osa_distance(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def allowed_edits(fuzziness, length: Column) -> Column:
+    """Allowed edits per query token: the given number, or by token length for AUTO."""
     if fuzziness in (0, 1, 2):
         return F.lit(int(fuzziness))
     return F.when(length < 3, 0).when(length <= 5, 1).otherwise(2)
@@ -232,6 +237,7 @@ def parse_field_query(q: str) -> tuple[str | None, str]:
 
 
 def field_query_search(docs: DataFrame, posts: DataFrame, ws: str, q: str) -> DataFrame:
+    """Documents matching a field:value query in that field, else a free-text match."""
     field, value = parse_field_query(q)
     d = _docs_of(docs, ws)
     if field is None:
@@ -267,11 +273,13 @@ def apply_filters(d: DataFrame, filters: dict | None) -> DataFrame:
 
 
 def matching_documents(docs: DataFrame, posts: DataFrame, ws: str, q: str, filters: dict | None = None) -> DataFrame:
+    """Documents of a workspace matching the query and every filter."""
     d = apply_filters(_docs_of(docs, ws), filters)
     return d.join(_matching_ids(docs, posts, ws, q), "record_id", "left_semi")
 
 
 def search_facets(docs: DataFrame, posts: DataFrame, ws: str, q: str, filters: dict | None, facets, top: int = 20) -> DataFrame:
+    """The twenty largest value counts per facet field over all matching documents."""
     bad = [f for f in facets if f not in KEYWORD_FIELDS]
     if bad:
         raise ValueError(f"unknown facets {bad}")
@@ -291,6 +299,7 @@ def search_facets(docs: DataFrame, posts: DataFrame, ws: str, q: str, filters: d
 
 
 def search_result_page(docs, posts, ws, q, filters, page=1, page_size=20, sort_field="created_at", direction="desc") -> DataFrame:
+    """One sorted page of matching documents with total and page count; empty beyond the result window."""
     if not 1 <= page_size <= MAX_PAGE_SIZE or page < 1:
         raise ValueError("page >= 1 and page_size in 1..100")
     m = matching_documents(docs, posts, ws, q, filters)
@@ -324,6 +333,7 @@ def search_highlight(docs, posts, ws, q, page_size: int = 20, fragment: int = 15
 
 
 def search_suggest(docs: DataFrame, posts: DataFrame, ws: str, prefix: str, top: int = 10) -> DataFrame:
+    """The ten most frequent name, company and title values among documents matching a prefix."""
     if not 2 <= len(prefix) <= 100:
         raise ValueError("prefix of 2 to 100 characters")
     qt = query_frame(docs.sparkSession, prefix)
@@ -337,6 +347,7 @@ def search_suggest(docs: DataFrame, posts: DataFrame, ws: str, prefix: str, top:
 
 
 def index_inventory(docs: DataFrame) -> DataFrame:
+    """Per workspace: documents in total and per document type."""
     t = F.col("document_type")
     return docs.groupBy("workspace_id").agg(
         F.count(F.lit(1)).alias("document_count"),

@@ -14,6 +14,7 @@ NODE_TYPES = ("data_source", "enrichment_step", "filter", "output")
 
 
 def parse_graphs(versions: DataFrame) -> DataFrame:
+    """Workflow versions with their graph parsed into nodes and edges."""
     return versions.select("workflow_id", "version", F.from_json("graph", GRAPH_SCHEMA).alias("g"))
 
 
@@ -30,11 +31,13 @@ def dangling_edges(versions: DataFrame) -> DataFrame:
 
 
 def node_type_counts(versions: DataFrame) -> DataFrame:
+    """Nodes per type over all versions."""
     g = parse_graphs(versions)
     return g.select(F.explode("g.nodes.type").alias("type")).groupBy("type").count()
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
+    """The highest version (and its graph) per workflow."""
     return versions.groupBy("workflow_id").agg(F.max_by("graph", "version").alias("graph"), F.max("version").alias("version"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Write Parquet, with dynamic partition overwrite when partitioned."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -21,6 +22,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at path, or None when nothing is there."""
     from pyspark.errors import AnalysisException
 
     try:

@@ -25,6 +25,7 @@ TABLES = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table's Parquet file in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -43,6 +43,7 @@ def _handler(fold_cls, schema: T.StructType, order: list[str]):
 
 
 def start_replay_stream(spark: SparkSession, folder: str, out: str, kind: str, max_files_per_trigger: int | None = None):
+    """Run a request-log replay as a stream over everything available, then stop."""
     key, prepare, fold_cls, schema = KINDS[kind]
     rows = prepare(stream_table(spark, folder, "api_requests", max_files_per_trigger))
     g = rows.groupBy(key).applyInPandasWithState(
@@ -53,4 +54,5 @@ def start_replay_stream(spark: SparkSession, folder: str, out: str, kind: str, m
 
 
 def replay_results(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    """Rows emitted by a replay stream."""
     return spark.read.schema(KINDS[kind][3]).parquet(os.path.join(out, "data"))

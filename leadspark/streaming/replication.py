@@ -88,6 +88,7 @@ def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 
 def replicate_batch(spark: SparkSession, folder: str, channel: str, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Replicate one micro-batch: events, dead letters and stats under its batch id."""
     notes = counted(batch, channel).persist()
     rows = channel_rows(spark, folder, channel, notes.where(F.col("entity_id").isNotNull()).select("entity_id"))
     j = notes.join(rows, "entity_id", "left")
@@ -151,6 +152,7 @@ DEAD_LETTER_SCHEMA = "seq long, channel string, event_payload string, error_reas
 
 
 def dead_letters(spark: SparkSession, out: str) -> DataFrame:
+    """Notifications dead-lettered by the replication stream."""
     from pyspark.errors import AnalysisException
 
     try:

@@ -53,6 +53,7 @@ def _source_docs(spark: SparkSession, folder: str, changed: DataFrame) -> DataFr
 
 
 def index_batch(spark: SparkSession, folder: str, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Index one micro-batch: document versions, tombstones and postings under its batch id."""
     changed = latest_changes(batch)
     docs = _source_docs(spark, folder, changed)
     versions = changed.join(docs, ["channel", "record_id"], "left").select(
@@ -68,6 +69,7 @@ def index_batch(spark: SparkSession, folder: str, out: str, batch: DataFrame, ba
 
 
 def start_search_index(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None):
+    """Run the incremental index stream over everything available, then stop."""
     feed = stream_table(spark, folder, "change_feed", max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
