@@ -237,7 +237,7 @@ def contacts_csv_lines(contacts: DataFrame, columns=DEFAULT_EXPORT_COLUMNS, ws:
     line = F.concat_ws(",", *[csv_field(_export_value(c, n)) for n in columns])
     body = c.select("contact_id", "created_at", line.alias("line"))
     body = chunked_positions(
-        body, [], [F.col("created_at").asc(), F.col("contact_id").asc()], F.date_trunc("day", F.col("created_at")), position="line_no"
+        body, [], [F.col("created_at").asc(), F.col("contact_id").asc()], F.date_trunc("hour", F.col("created_at")), position="line_no"
     )
     header = contacts.sparkSession.createDataFrame([(0, None, ",".join(columns))], "line_no long, contact_id string, line string")
     return header.unionByName(body.select(F.col("line_no").cast("long"), "contact_id", "line"))

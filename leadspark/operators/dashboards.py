@@ -288,7 +288,7 @@ EVENT_EXPORT_COLUMNS = (
 def events_csv_export(events: DataFrame, ws: str, start: datetime, end: datetime) -> DataFrame:
     """RFC 4180 lines of a workspace's events in a range, oldest first, with
     the fixed header as line 0.  Line numbers come from chunked positions
-    (by day), not from a single-task window."""
+    (by hour), not from a single-task window."""
     from leadspark.functions.text import csv_line, ts_text
     from leadspark.operators.ordering import chunked_positions
 
@@ -296,7 +296,7 @@ def events_csv_export(events: DataFrame, ws: str, start: datetime, end: datetime
     cols = [ts_text(F.col(c)) if c in ("created_at", "job_created_at") else F.col(c).cast("string") for c in EVENT_EXPORT_COLUMNS]
     body = e.select("record_id", "created_at", csv_line(*cols).alias("line"))
     body = chunked_positions(
-        body, [], [F.col("created_at").asc(), F.col("record_id").asc()], F.date_trunc("day", F.col("created_at")), position="line_no"
+        body, [], [F.col("created_at").asc(), F.col("record_id").asc()], F.date_trunc("hour", F.col("created_at")), position="line_no"
     )
     header = events.sparkSession.createDataFrame([(0, ",".join(EVENT_EXPORT_COLUMNS))], "line_no long, line string")
     return header.unionByName(body.select(F.col("line_no").cast("long"), "line"))

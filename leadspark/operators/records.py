@@ -119,7 +119,7 @@ def records_export(
     order = [F.col("created_at").desc(), F.col("record_id").asc()]
     if limit is not None:
         return page_of(r, order, 1, limit).select("position", "record_id", "json")
-    p = chunked_positions(r, [], order, F.date_trunc("day", F.col("created_at")), chunk_descending=True)
+    p = chunked_positions(r, [], order, F.date_trunc("hour", F.col("created_at")), chunk_descending=True)
     return p.select(F.col("position").cast("long"), "record_id", "json")
 
 

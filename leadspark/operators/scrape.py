@@ -49,7 +49,7 @@ def scrape_job_results(tasks: DataFrame, job_id: str | None = None) -> DataFrame
 def scrape_task_priority(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     """Pending tasks in queue order: single-task (or unknown) jobs first, then
     smaller jobs, then oldest first.  Positions are chunked by (priority,
-    day), so no single task orders the whole backlog."""
+    hour), so no single task orders the whole backlog."""
     backlog = tasks.where(F.col("status") == "pending").select("task_id", "job_id", "created_at")
     j = backlog.join(jobs.select("job_id", "total_tasks"), "job_id", "left")
     priority = F.when(F.col("total_tasks").isNull() | (F.col("total_tasks") == 1), F.lit(0)).otherwise(F.col("total_tasks")).cast("int")
@@ -58,7 +58,7 @@ def scrape_task_priority(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
         j,
         [],
         [F.col("priority").asc(), F.col("created_at").asc(), F.col("task_id").asc()],
-        F.struct(F.col("priority"), F.date_trunc("day", F.col("created_at"))),
+        F.struct(F.col("priority"), F.date_trunc("hour", F.col("created_at"))),
         position="queue_position",
     )
     return ranked.select("task_id", "job_id", "priority", F.col("queue_position").cast("long"))
