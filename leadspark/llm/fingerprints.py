@@ -14,6 +14,8 @@ word pairs, so their cosine tells how alike two texts are.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,6 @@ SHIFTS = 21
 LANE = (1 << 20) - 1
 ONES = 1 | 1 << 21 | 1 << 42
 COUNTERS = LANE | LANE << 21 | LANE << 42
-#: Documents that stand between two looked-up neighbours, about.
-RUN = 4096
 
 
 def _paragraphs(text: Column) -> Column:
@@ -99,28 +99,30 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
-def with_next(rows: DataFrame, key: str, tie: str, columns: list[str]) -> DataFrame:
+def with_next(rows: DataFrame, key: str, tie: str, columns: list[str], derive=lambda df: df) -> DataFrame:
     """Each row of ``rows`` with ``next_<column>`` of the row after it in
     descending ``key`` order (null keys last, equal keys by ``tie``); the last
-    row is followed by the first.
+    row is followed by the first.  ``derive`` may add columns to the rows
+    before they are put in order.
 
-    The key range is cut into runs of some thousand rows.  Each run is ordered
-    by itself, with a copy of the next run's first row at its end."""
+    The key range is cut into runs, about as many as the square root of the
+    rows.  Each run is ordered by itself, with a copy of the next run's first
+    row at its end."""
     low, high, count = rows.agg(F.min(key), F.max(key), F.count("*")).first()
     low, high = (0, 0) if low is None else (low - 1, high)
-    width = (high - low) // max(1, count // RUN) + 1
+    width = (high - low) // max(1, math.isqrt(count)) + 1
     place = F.coalesce(F.col(key), F.lit(low).cast("long"))
     placed = rows.withColumn("_place", place).withColumn("_run", F.floor((place - F.lit(low).cast("long")) / F.lit(width)).cast("long"))
     tops = placed.groupBy("_run").agg(F.max("_place").alias("_place"))
     after = F.coalesce(F.lag("_run").over(Window.orderBy("_run")), F.max("_run").over(Window.partitionBy()))
     follows = tops.select(F.col("_run").alias("_for"), after.alias("_run"))
-    heads = placed.join(tops, ["_run", "_place"], "left_semi")
+    heads = placed.join(F.broadcast(tops), ["_run", "_place"], "left_semi")
     first = F.row_number().over(Window.partitionBy("_run").orderBy(tie))
     heads = heads.withColumn("_first", first).where("_first = 1").drop("_first")
     heads = heads.join(follows, "_run").withColumn("_run", F.col("_for")).drop("_for")
     order = Window.partitionBy("_run").orderBy("_head", F.col("_place").desc(), tie)
     both = placed.withColumn("_head", F.lit(False)).unionByName(heads.withColumn("_head", F.lit(True)))
-    followed = both.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+    followed = derive(both).select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
     return followed.where(~F.col("_head")).drop("_head", "_run", "_place")
 
 
@@ -134,7 +136,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     edited copy) and ``near_next`` (likeness to the next document).  A null
     text counts as empty; other columns of ``docs`` play no part."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next(with_fingerprint(rows, F.col("text"), "own"), "id", "text", ["text", "own"])
+    rows = with_next(rows, "id", "text", ["text", "own"], lambda df: with_fingerprint(df, F.col("text"), "own"))
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), length - half), F.substring(F.col("next_text"), F.lit(1), half))

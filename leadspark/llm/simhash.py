@@ -37,6 +37,7 @@ GENERATOR = 0b101011100011
 #: Members of one key that one task compares with each other; beyond it the
 #: key is split into blocks and each pair of blocks is a task's group.
 BLOCK = 4096
+SHORT_RUN = 8
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -140,14 +141,18 @@ def _edges_of_sorted(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator
         key, part = frame["key"].to_numpy(), frame["part"].to_numpy()
         change = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
         starts, ends = np.r_[0, change], np.r_[change, len(frame)]
-        two = ends - starts == 2
-        a, b = prints[starts[two]], prints[starts[two] + 1]
-        close = np.bitwise_count(a ^ b) <= max_bits
-        edges = [np.stack([a[close], b[close]], axis=1)]
-        for s, e in zip(starts[ends - starts > 2], ends[ends - starts > 2], strict=True):
+        size = ends - starts
+        # Short runs, nearly all, are compared row by row with those that follow; long ones give a forest.
+        run = np.where(size <= SHORT_RUN, np.arange(len(size)), -1).repeat(size)
+        edges = []
+        for step in range(1, min(SHORT_RUN, len(frame))):
+            same = np.flatnonzero((run[step:] == run[:-step]) & (run[step:] >= 0))
+            close = same[np.bitwise_count(prints[same] ^ prints[same + step]) <= max_bits]
+            edges.append(np.stack([prints[close], prints[close + step]], axis=1))
+        for s, e in zip(starts[size > SHORT_RUN], ends[size > SHORT_RUN], strict=True):
             if found := forest(prints[s:e], max_bits):
                 edges.append(np.array(found, dtype=np.uint64))
-        out = np.concatenate(edges).astype(np.uint64).view(np.int64)
+        out = np.concatenate([np.zeros((0, 2), dtype=np.uint64), *edges]).view(np.int64)
         return pd.DataFrame({"a": out[:, 0], "b": out[:, 1]})
 
     held = None
@@ -179,17 +184,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             yield pd.DataFrame({"print": values[at], "key": keys.astype(np.int32)})
 
     keys = written(prints.select("print").mapInPandas(keyed, "print long, key int"), "simhash-keys")
-    sizes = keys.groupBy("key").count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    parts = (
-        keys.join(sizes.select("key", blocks.alias("blocks")), "key")
-        .select("print", "key", "blocks", own.alias("own"))
-        .select("print", "key", "blocks", "own", other.alias("other"))
-        .select("print", "key", (low * F.col("blocks") + high).alias("part"))
-    )
+    parts = keys.withColumn("part", F.lit(0).cast("long"))
+    hot = written(keys.groupBy("key").count().where(F.col("count") > BLOCK), "simhash-hot-keys")
+    if not hot.isEmpty():
+        blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("long")
+        own = F.pmod(F.xxhash64("print"), F.col("blocks"))
+        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+        part = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
+        split = keys.join(hot, "key", "left").select("print", "key", blocks.alias("blocks"))
+        parts = split.withColumn("own", own).withColumn("other", other).select("print", "key", part.alias("part"))
     return (
         parts.repartition("key", "part")
         .sortWithinPartitions("key", "part", "print")
