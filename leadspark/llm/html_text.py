@@ -82,15 +82,16 @@ class BlockReader(HTMLParser):
         self._close(tag)
 
     def _close(self, tag: str) -> None:
-        """Leave ``tag`` and what is still open inside it; a paragraph only
-        within the block that holds it."""
+        """Leave ``tag`` and what is still open inside it; a paragraph or an
+        inline element only within the block that holds it."""
         for at in range(len(self._open) - 1, 0, -1):
             name = self._open[at][0]
             if name == tag:
-                self._end_block()
+                if tag not in INLINE:
+                    self._end_block()
                 del self._open[at:]
                 return
-            if tag == "p" and name not in INLINE:
+            if (tag == "p" or tag in INLINE) and name not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:

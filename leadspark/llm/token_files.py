@@ -85,7 +85,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("shard", F.coalesce(F.sum("shard_tokens").over(earlier), F.lit(0)).alias("shard_start"))
-    return rows.join(starts, "shard").select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    # One row for each write task.
+    return rows.join(F.broadcast(starts), "shard").select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
