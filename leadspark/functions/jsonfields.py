@@ -23,8 +23,16 @@ def json_path(key: str) -> str:
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text parses as a JSON object (false for null / invalid)."""
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object (false for null, for
+    anything else and for an object with text after it).
+
+    The JSON functions stop at the end of the first value.  Text after it
+    shows when the text stands inside an array, which then has no length or
+    another one, or inside an object, which then has no keys or more."""
+    alone = (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1
+    )
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone, F.lit(False))
 
 
 def object_keys(c: Column) -> Column:

@@ -24,14 +24,13 @@ def bucket(ts: Column, granularity: str) -> Column:
 
 # Preset dashboard ranges, back from "now".
 PRESETS = {"24h": 1, "7d": 7, "30d": 30, "90d": 90}
-MAX_RANGE_DAYS = 365
 
 
 def resolve_time_range(now, preset: str | None = None, start=None, end=None):
     """(start, end) of a dashboard query.
 
     A preset counts back from ``now``; a custom range needs start < end,
-    at most 365 days, and an end not after ``now``; with neither, the last
+    and an end not after ``now``; with neither, the last
     30 days.  Raises ValueError for an invalid request.
     """
     from datetime import timedelta
@@ -46,8 +45,6 @@ def resolve_time_range(now, preset: str | None = None, start=None, end=None):
         raise ValueError("a custom range needs start and end")
     if not start < end:
         raise ValueError("start must be before end")
-    if end - start > timedelta(days=MAX_RANGE_DAYS):
-        raise ValueError("a range spans at most 365 days")
     if end > now:
         raise ValueError("end must not be in the future")
     return start, end

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadspark.functions.text import csv_line, ts_text
-from leadspark.operators.ordering import page_of
+from leadspark.operators.ordering import chunked_positions, page_of
 
 INVITATION_DAYS = 7
 SESSION_CAP = 10
-AUDIT_EXPORT_ROWS = 10_000
 AUDIT_COLUMNS = ("id", "action", "actor_id", "resource_type", "resource_id", "created_at", "details")
 
 
@@ -51,9 +50,10 @@ def filtered_audit(audit: DataFrame, ws: str, action=None, actor=None, start=Non
 
 
 def audit_export(audit: DataFrame, ws: str, **filters) -> DataFrame:
-    """The newest 10,000 matching audit rows as quoted CSV lines (header 0)."""
+    """All matching audit rows, newest first, as quoted CSV lines (header 0)."""
     a = filtered_audit(audit, ws, **filters)
-    top = page_of(a, [F.col("created_at").desc(), F.col("id").asc()], 1, AUDIT_EXPORT_ROWS)
+    order = [F.col("created_at").desc(), F.col("id").asc()]
+    top = chunked_positions(a, ["workspace_id"], order, F.date_trunc("hour", "created_at"), chunk_descending=True)
     cols = [ts_text(F.col(c)) if c == "created_at" else F.col(c) for c in AUDIT_COLUMNS]
     body = top.select(F.col("position").alias("line_no"), csv_line(*cols).alias("line"))
     header = audit.sparkSession.createDataFrame([(0, ",".join(AUDIT_COLUMNS))], "line_no long, line string")
@@ -70,27 +70,33 @@ def pending_invitations(memberships: DataFrame, as_of: datetime, ws: str | None
 
 
 def session_token_cap(tokens: DataFrame, uses: DataFrame) -> DataFrame:
-    """Sessions beyond the ten newest per user are revoked ('cap'); a use of
-    a revoked token revokes every session of its user ('reuse')."""
-    w = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.asc("token_id"))
-    t = tokens.withColumn("_rank", F.row_number().over(w))
-    capped = t.withColumn("revoked_at", F.when(F.col("_rank") > SESSION_CAP, F.coalesce("revoked_at", F.col("created_at"))).otherwise(F.col("revoked_at")))
-    reuse = uses.join(capped.select("token_id", "user_id", "revoked_at"), "token_id").where(F.col("used_at") >= F.col("revoked_at"))
-    bad_users = reuse.groupBy("user_id").agg(F.min("used_at").alias("reuse_at"))
-    j = capped.join(bad_users, "user_id", "left")
-    reason = F.when(F.col("reuse_at").isNotNull(), F.lit("reuse")).when(F.col("_rank") > SESSION_CAP, F.lit("cap")).when(
-        F.col("revoked_at").isNotNull(), F.lit("revoked")
-    )
-    return j.select("token_id", "user_id", "created_at", reason.isNotNull().alias("revoked"), reason.alias("reason"))
-
-
-SYNC_HISTORY_LIMIT = 20
-
-
-def sync_history(history: DataFrame, ws: str, integration: str, limit: int = SYNC_HISTORY_LIMIT) -> DataFrame:
-    """The newest ``limit`` sync runs of one integration of a workspace."""
+    """Which sessions are revoked, and why.
+
+    A session ends when the tenth later session of its user starts ('cap').
+    A use of a session that has ended, by the cap or by ``revoked_at``, ends
+    all sessions of its user that are open at that moment ('reuse'); later
+    ones stay."""
+    newest = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.asc("token_id"))
+    t = tokens.select("token_id", "user_id", "created_at", "revoked_at", F.lag("created_at", SESSION_CAP).over(newest).alias("capped_at"))
+    t = t.withColumn("ended_at", F.least("revoked_at", "capped_at"))
+    reuse = uses.join(t.select("token_id", "user_id", "ended_at"), "token_id").where(F.col("used_at") >= F.col("ended_at"))
+    moments = reuse.select("user_id", F.col("used_at").alias("at"), F.col("used_at").alias("reuse_at"))
+    # The first reuse at or after a session's start ends it, unless it had ended before.
+    following = Window.partitionBy("user_id").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    both = t.withColumn("at", F.col("created_at")).unionByName(moments, allowMissingColumns=True)
+    t = both.withColumn("reuse_at", F.min("reuse_at").over(following)).where(F.col("token_id").isNotNull())
+    by_reuse = F.col("reuse_at").isNotNull() & (F.col("ended_at").isNull() | (F.col("reuse_at") < F.col("ended_at")))
+    by_cap = F.col("capped_at").isNotNull() & (F.col("revoked_at").isNull() | (F.col("capped_at") < F.col("revoked_at")))
+    reason = F.when(by_reuse, F.lit("reuse")).when(by_cap, F.lit("cap")).when(F.col("revoked_at").isNotNull(), F.lit("revoked"))
+    return t.select("token_id", "user_id", "created_at", reason.isNotNull().alias("revoked"), reason.alias("reason"))
+
+
+def sync_history(history: DataFrame, ws: str, integration: str, limit: int | None = None) -> DataFrame:
+    """The sync runs of one integration of a workspace, newest first: all of
+    them, or the ``limit`` newest."""
     h = history.where((F.col("workspace_id") == ws) & (F.col("integration") == integration))
-    return h.orderBy(F.col("started_at").desc(), F.col("sync_id").asc()).limit(limit)
+    ordered = h.orderBy(F.col("started_at").desc(), F.col("sync_id").asc())
+    return ordered if limit is None else ordered.limit(limit)
 
 
 def workflow_runs(runs: DataFrame, workflow_id: str, page: int, page_size: int) -> DataFrame:

@@ -31,7 +31,7 @@ def in_hours(hour, start, end):
 
 
 def crawl_policy_check(tasks: DataFrame, policies: DataFrame, robots: DataFrame) -> DataFrame:
-    """Per task: robots verdict (longest matching prefix), allowed-hours verdict and rate settings, with the default policy for domains without a valid one."""
+    """Per task: robots verdict (longest matching prefix; of equally long ones, allow wins), allowed-hours verdict and rate settings, with the default policy for domains without a valid one."""
     spark = tasks.sparkSession
     pol = valid_policies(policies)
     default = spark.createDataFrame([DEFAULT_POLICY], POLICY_SCHEMA).drop("domain")
@@ -46,7 +46,7 @@ def crawl_policy_check(tasks: DataFrame, policies: DataFrame, robots: DataFrame)
     j = j.drop("_has")
     rules = robots.select("domain", "rule", "prefix")
     m = j.select("task_id", "domain", "path").join(rules, "domain").where(F.col("path").startswith(F.col("prefix")))
-    decided = m.groupBy("task_id").agg(F.max_by("rule", F.length("prefix")).alias("robots_rule"))
+    decided = m.groupBy("task_id").agg(F.max_by("rule", F.struct(F.length("prefix"), F.col("rule") != "disallow")).alias("robots_rule"))
     j = j.join(decided, "task_id", "left")
     robots_ok = F.when(~F.col("respect_robots"), F.lit(True)).otherwise(F.coalesce(F.col("robots_rule") != "disallow", F.lit(True)))
     hours_ok = in_hours(F.hour("at"), F.col("allowed_start_hour"), F.col("allowed_end_hour"))

@@ -3,7 +3,7 @@ waterfall pick, credit accounting and job roll-ups.
 
 Attempts are data here: every (record, field, provider) attempt is a row,
 evaluated in parallel rather than walked one by one.  The provider catalogue
-is a fixed, small dimension (a handful of rows), so it is broadcast; every
+is a fixed, small dimension (a handful of rows), which Spark broadcasts by its size; every
 other join lets adaptive execution pick the strategy from runtime sizes.
 """
 
@@ -26,8 +26,7 @@ BATCH_SIZE = 1000
 
 
 def _catalogue(providers: DataFrame) -> DataFrame:
-    # Fixed catalogue of a few rows: broadcasting it is bounded by design.
-    return F.broadcast(providers)
+    return providers
 
 
 def default_orders(providers: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def field_provider_map(jobs: DataFrame, providers: DataFrame) -> DataFrame:
     """Ordered providers per (job, field): the configured list when the
     config has the field, else the default order."""
     jf = job_fields(jobs)
-    d = F.broadcast(default_orders(providers))
+    d = default_orders(providers)
     j = jf.join(d, "field", "left")
     entry = F.when(F.col("_cfg").isNotNull(), F.try_element_at(F.col("_cfg"), F.col("field")))
     configured = entry.isNotNull()
@@ -123,8 +122,8 @@ def job_credit_estimate(jobs: DataFrame, providers: DataFrame, workspaces: DataF
         entry.isNotNull().alias("configured"),
         F.try_element_at(entry.getField("providers"), F.lit(1)).alias("first_listed"),
     )
-    costs = F.broadcast(cat.select(F.col("provider_slug").alias("first_listed"), F.col("credit_cost").alias("listed_cost")))
-    x = x.join(costs, "first_listed", "left").join(F.broadcast(cheapest), "field", "left")
+    costs = cat.select(F.col("provider_slug").alias("first_listed"), F.col("credit_cost").alias("listed_cost"))
+    x = x.join(costs, "first_listed", "left").join(cheapest, "field", "left")
     x = x.select(
         "job_id",
         F.when(F.col("configured"), F.col("listed_cost")).otherwise(F.coalesce("cheapest", F.lit(0))).alias("cost"),

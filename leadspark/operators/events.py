@@ -30,9 +30,10 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Attempt rows with exact copies removed (copies are identical rows)."""
-    return records.distinct()
+def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
+    """Attempt rows with exact copies removed (rows equal in ``record_id`` are
+    copies).  With ``columns``, only ``record_id`` and those are read."""
+    return (records.select("record_id", *columns) if columns else records).distinct()
 
 
 def first_attempts(records: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from leadspark.operators.ordering import chunked_positions, page_of
 
 def hygiene_counts(records: DataFrame, as_of: datetime) -> DataFrame:
     """Per workspace: distinct attempt rows updated within 30, 60 and 90 days of as_of, and stale ones."""
-    r = distinct_records(records)
+    r = distinct_records(records, "workspace_id", "updated_at")
 
     def since(days: int) -> Column:
         return F.col("updated_at") >= F.lit(as_of) - F.expr(f"INTERVAL {days} DAYS")
@@ -33,7 +33,7 @@ def hygiene_counts(records: DataFrame, as_of: datetime) -> DataFrame:
 
 def field_completeness(records: DataFrame) -> DataFrame:
     """Share of a workspace's rows whose output object has each key."""
-    r = distinct_records(records)
+    r = distinct_records(records, "workspace_id", "output_data")
     totals = r.groupBy("workspace_id").agg(F.count(F.lit(1)).alias("total"))
     keys = r.select("workspace_id", F.explode(F.array_distinct(F.json_object_keys("output_data"))).alias("field"))
     present = keys.groupBy("workspace_id", "field").agg(F.count(F.lit(1)).alias("present_count"))
@@ -52,7 +52,7 @@ def _missing(v: Column) -> Column:
 def quality_scores(records: DataFrame, as_of: datetime) -> DataFrame:
     """Confidence (filled share of output keys), freshness in days and a
     verdict per key, one row per record."""
-    r = distinct_records(records)
+    r = distinct_records(records, "workspace_id", "updated_at", "output_data")
     m = F.when(is_json_object(F.col("output_data")), F.from_json("output_data", "map<string,variant>"))
     r = r.select("workspace_id", "record_id", "updated_at", m.alias("m"))
     keys = F.coalesce(F.size(F.map_keys("m")), F.lit(0))

@@ -151,22 +151,24 @@ def _hkdf_sha256(master: bytes, salt: bytes, info: bytes, length: int = 32) -> b
 
 
 def workspace_keys(workspaces: DataFrame, master_secret: str, salt: str = "leadspark-columns") -> DataFrame:
-    """Per-workspace 256-bit keys derived with HKDF-SHA256 from a master
-    secret, computed on the executors in Arrow batches."""
+    """256-bit keys for the workspaces that ``workspaces`` names (rows may
+    repeat), derived with HKDF-SHA256 from a master secret on the executors."""
     master, salt_b = master_secret.encode(), salt.encode()
 
     @pandas_udf(T.BinaryType())
     def derive(ids: pd.Series) -> pd.Series:
         return ids.map(lambda w: _hkdf_sha256(master, salt_b, w.encode()))
 
-    return workspaces.select("workspace_id", derive(F.col("workspace_id")).alias("_key"))
+    named = workspaces.select("workspace_id").where(F.col("workspace_id").isNotNull()).distinct()
+    return named.select("workspace_id", derive(F.col("workspace_id")).alias("_key"))
 
 
 def encrypt_columns(contacts: DataFrame, keys: DataFrame, columns=("email", "phone")) -> DataFrame:
     """AES-256-GCM (random 12-byte IV, authenticated) per workspace key;
     ciphertext as base64.  The key table has one row per workspace and is
-    joined, not collected."""
-    j = contacts.join(keys, "workspace_id", "inner")
+    joined, not collected.  A contact without a key keeps its row, with null
+    ciphertexts."""
+    j = contacts.join(keys, "workspace_id", "left")
     enc = [F.base64(F.aes_encrypt(F.col(c).cast("binary"), F.col("_key"), F.lit("GCM"))).alias(f"{c}_enc") for c in columns]
     return j.select("contact_id", "workspace_id", *enc, "_key")
 

@@ -68,14 +68,18 @@ def run_steps(graph_nodes: list[dict], tables: dict[str, DataFrame]) -> DataFram
     """Run one workflow graph's nodes in order as DataFrame transforms:
     data_source reads a table, filter applies ``column`` / ``equals``,
     output selects ``columns``.  Enrichment steps are settled by the
-    enrichment jobs and pass rows through here."""
+    enrichment jobs and pass rows through here.  Raises ValueError for a
+    filter on an unknown column or with another condition."""
     df = None
     for node in graph_nodes:
         cfg = node.get("config") or {}
         kind = node.get("type")
         if kind == "data_source":
             df = tables[cfg["table"]]
-        elif kind == "filter" and df is not None and cfg.get("column") in df.columns:
+        elif kind == "filter" and df is not None:
+            unknown = set(cfg) - {"column", "equals"}
+            if unknown or cfg.get("column") not in df.columns:
+                raise ValueError(f"filter on column {cfg.get('column')!r} with {sorted(unknown) or 'equals'} can't be applied")
             df = df.where(F.col(cfg["column"]) == F.lit(cfg.get("equals")))
         elif kind == "output" and df is not None and cfg.get("columns"):
             df = df.select(*[c for c in cfg["columns"].split(",") if c in df.columns])

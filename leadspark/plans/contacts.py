@@ -135,7 +135,7 @@ def column_encryption(spark: SparkSession, folder: str) -> DataFrame:
     workspace how many values round-tripped unchanged."""
     configure(spark)
     c = read_table(spark, folder, "contacts")
-    keys = S.workspace_keys(read_table(spark, folder, "workspaces"), master_secret="leadspark-demo-master-secret")
+    keys = S.workspace_keys(_contacts(spark, folder), master_secret="leadspark-demo-master-secret")
     enc = S.encrypt_columns(c, keys)
     dec = S.decrypt_columns(enc)
     j = dec.alias("d").join(c.alias("c"), "contact_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,9 +65,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``.  When unset (a local session) a fresh
     folder is created once and recorded in the session so later calls agree.
+    On a cluster a local folder would be another one on each machine, so an
+    unset value is an error there.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         value = tempfile.mkdtemp(prefix="leadspark-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, value)
     spark.sparkContext.setCheckpointDir(value)
@@ -75,14 +80,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared checkpoint folder for one job run."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, "work")
-    if "://" not in base:
-        os.makedirs(path, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=path)
-    import uuid
-
-    return f"{path}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:

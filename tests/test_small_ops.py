@@ -24,11 +24,11 @@ NOW = datetime(2025, 6, 1, 12, 0, tzinfo=UTC)
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.integers(1, 364), st.integers(1, 400))
+@given(st.integers(1, 800), st.integers(1, 800))
 def test_custom_ranges(offset, span):
     start = NOW - timedelta(days=offset)
     end = start + timedelta(days=span)
-    if end > NOW or span > 365:
+    if end > NOW:
         with pytest.raises(ValueError):
             resolve_time_range(NOW, start=start, end=end)
     else:
@@ -103,8 +103,9 @@ def test_sync_history_runs_and_node_results(spark):
         "sync_id string, workspace_id string, integration string, started_at timestamp",
     )
     got = [r.sync_id for r in AC.sync_history(hist, "w1", "crm").collect()]
-    want = [f"s{i:02d}" for i in sorted((i for i in range(40) if i % 3), reverse=True)][:20]
+    want = [f"s{i:02d}" for i in sorted((i for i in range(40) if i % 3), reverse=True)]
     assert got == want
+    assert [r.sync_id for r in AC.sync_history(hist, "w1", "crm", limit=20).collect()] == want[:20]
     runs = spark.createDataFrame(
         [(f"r{i}", "wf", t0 + timedelta(days=i), {"n1": ("completed", "data_source"), "n2": ("completed" if i % 2 else "failed", "filter")})
          for i in range(5)],
