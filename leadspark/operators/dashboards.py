@@ -300,3 +300,45 @@ def events_csv_export(events: DataFrame, ws: str, start: datetime, end: datetime
     )
     header = events.sparkSession.createDataFrame([(0, ",".join(EVENT_EXPORT_COLUMNS))], "line_no long, line string")
     return header.unionByName(body.select(F.col("line_no").cast("long"), "line"))
+
+
+SCRAPE_EXPORT_COLUMNS = (
+    "event_id", "workspace_id", "job_id", "task_id", "target_domain", "target_type", "status",
+    "duration_ms", "proxy_used", "error_category", "created_at", "job_created_at",
+)
+CREDIT_EXPORT_COLUMNS = (
+    "event_id", "workspace_id", "transaction_type", "amount", "source", "reference_id", "provider_slug", "created_at",
+)
+
+
+def event_csv_archive(kinds: dict[str, tuple[DataFrame, tuple[str, ...]]], start: datetime, end: datetime) -> DataFrame:
+    """RFC 4180 lines of all workspaces' events in a range (both ends
+    inclusive), one export per workspace and kind with its header as line 0.
+
+    ``kinds`` maps a kind to its events and their columns in file order.  Lines
+    are numbered by day within an export, so a busy workspace's export is
+    spread over as many tasks as it has days."""
+    from leadspark.functions.text import csv_line, ts_text
+    from leadspark.operators.ordering import chunked_positions
+
+    lines = None
+    for kind, (events, columns) in kinds.items():
+        e = events.where(F.col("created_at").between(F.lit(start), F.lit(end)))
+        cells = [ts_text(F.col(c)) if c in ("created_at", "job_created_at") else F.col(c).cast("string") for c in columns]
+        body = e.select("workspace_id", "event_id", "created_at", csv_line(*cells).alias("line"))
+        order = [F.col("created_at").asc(), F.col("event_id").asc()]
+        body = chunked_positions(body, ["workspace_id"], order, F.to_date("created_at"), position="line_no")
+        header = e.select("workspace_id").distinct().select("workspace_id", F.lit(0).cast("long").alias("line_no"), F.lit(",".join(columns)).alias("line"))
+        part = header.unionByName(body.select("workspace_id", F.col("line_no").cast("long"), "line"))
+        part = part.select("workspace_id", F.lit(kind).alias("kind"), "line_no", "line")
+        lines = part if lines is None else lines.unionByName(part)
+    return lines
+
+
+def write_csv_archive(lines: DataFrame, path: str) -> None:
+    """Write each export below ``workspace_id=.../kind=...`` as text part files
+    in line order, header first."""
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["workspace_id", "kind", "line_no"]
+    ordered = lines.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered.select("workspace_id", "kind", "line").write.partitionBy("workspace_id", "kind").text(path)

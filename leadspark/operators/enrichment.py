@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadspark.functions.jsonfields import is_json_object, json_path, value_kind
+from leadspark.functions.jsonfields import is_json_object, json_path, string_value, value_kind
 from leadspark.operators.events import first_attempts, first_per_key
 
 WATERFALL_CONFIG = "map<string,struct<providers:array<string>>>"
@@ -245,6 +245,31 @@ def waterfall_pick(records: DataFrame, jobs: DataFrame, providers: DataFrame, at
     )
 
 
+LEAD_INPUTS = {"first_name": "first_name", "last_name": "last_name", "company": "company", "domain": "domain", "email": "input_email"}
+LEAD_FIELDS = ("email", "phone", "company_info", "job_title", "social_profiles")
+
+
+def enriched_lead_list(records: DataFrame, jobs: DataFrame, providers: DataFrame) -> DataFrame:
+    """The finished leads: one row per processed record of a known job, with
+    the record's own input and, per field, the value its winner found (strings
+    as they are, other values as JSON text)."""
+    a = scored_attempts(records)
+    picked = waterfall_pick(records, jobs, providers, attempts=a).where(F.col("enriched"))
+    value = F.try_element_at(F.from_json("output_data", "map<string,variant>"), F.col("field"))
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).otherwise(F.to_json(value))
+    found = a.where(F.col("complete")).select("job_id", "record_index", "field", F.col("provider_slug").alias("winner"), text.alias("value"))
+    won = picked.select("job_id", "record_index", "field", "winner").join(found, ["job_id", "record_index", "field", "winner"])
+    wide = won.groupBy("job_id", "record_index").agg(*[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in LEAD_FIELDS])
+    given = input_records(records)
+    v = F.when(is_json_object(F.col("input_data")), F.try_parse_json("input_data"))
+    given = given.select("job_id", "record_index", *[string_value(v, k).alias(name) for k, name in LEAD_INPUTS.items()])
+    leads = given.join(jobs.select("job_id", "workspace_id"), "job_id").join(wide, ["job_id", "record_index"], "left")
+    filled = sum((F.when(F.col(f).isNotNull(), 1).otherwise(0) for f in LEAD_FIELDS), F.lit(0))
+    return leads.select(
+        "job_id", F.col("record_index").cast("int"), "workspace_id", *LEAD_INPUTS.values(), *LEAD_FIELDS, filled.cast("int").alias("fields_found")
+    )
+
+
 def enrichment_job_rollup(records: DataFrame, jobs: DataFrame, providers: DataFrame) -> DataFrame:
     """Per job: completed and failed records, final status, credits of winners and of all attempts."""
     a = scored_attempts(records)

@@ -1,88 +1,155 @@
-"""Stored workflow graphs: structure checks, latest versions and a run of
-the latest version's steps as DataFrame transforms."""
+"""Stored workflows: versions with a graph of nodes and edges each, checks of
+the graphs, and a run of the latest version over its workspace's contacts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAPH_SCHEMA = (
-    "struct<nodes:array<struct<id:string,type:string,config:map<string,string>>>,"
-    "edges:array<struct<id:string,source:string,target:string>>>"
-)
+from leadspark.functions.text import ts_iso
+from leadspark.operators.contacts import FILTER_FIELDS, TEXT_OPS
+from leadspark.sources.sinks import stored
+
 NODE_TYPES = ("data_source", "enrichment_step", "filter", "output")
+TIME_FIELDS = ("created_at", "updated_at")
 
 
-def parse_graphs(versions: DataFrame) -> DataFrame:
-    """Workflow versions with their graph parsed into nodes and edges."""
-    return versions.select("workflow_id", "version", F.from_json("graph", GRAPH_SCHEMA).alias("g"))
+def workflow_versions(documents: DataFrame) -> DataFrame:
+    """One row per saved document and version number (of repeated numbers, the
+    largest version_id).  Uploads are among them; they have no graph."""
+    row = F.struct("version_id", "workspace_id", "restored_version", "nodes", "edges")
+    w = documents.groupBy(F.col("document_id").alias("workflow_id"), "version").agg(F.max_by(row, "version_id").alias("v"))
+    return w.select("workflow_id", "version", "v.workspace_id", "v.restored_version", "v.nodes", "v.edges")
 
 
-def dangling_edges(versions: DataFrame) -> DataFrame:
-    """Edges whose source or target names no node of the same version."""
-    g = parse_graphs(versions)
-    nodes = g.select("workflow_id", "version", F.explode("g.nodes").alias("n")).select("workflow_id", "version", F.col("n.id").alias("node_id"))
-    edges = g.select("workflow_id", "version", F.explode("g.edges").alias("e")).select(
-        "workflow_id", "version", F.col("e.id").alias("edge_id"), F.col("e.source").alias("source"), F.col("e.target").alias("target")
-    )
-    src = edges.join(nodes.withColumnRenamed("node_id", "source"), ["workflow_id", "version", "source"], "left_anti").withColumn("end", F.lit("source"))
-    tgt = edges.join(nodes.withColumnRenamed("node_id", "target"), ["workflow_id", "version", "target"], "left_anti").withColumn("end", F.lit("target"))
-    return src.unionByName(tgt).select("workflow_id", "version", "edge_id", "end")
+def latest_graphs(versions: DataFrame) -> DataFrame:
+    """The latest version of each workflow with the graph it stands for.
 
+    A rollback brings back an earlier version, which may be a rollback too.
+    Going through a workflow's version numbers once, from the latest down,
+    follows the whole chain."""
+    steps = F.sort_array(F.collect_list(F.struct("version", "restored_version")), asc=False)
+    last = versions.groupBy("workflow_id").agg(F.max("version").alias("latest"), F.max_by("workspace_id", "version").alias("owner"), steps.alias("steps"))
+    followed = F.aggregate(
+        "steps", F.col("latest"), lambda at, s: F.when(s["version"] == at, F.coalesce(s["restored_version"], at)).otherwise(at)
+    )
+    last = last.select("workflow_id", "latest", "owner", followed.alias("version"))
+    graphs = versions.where(F.col("nodes").isNotNull()).select("workflow_id", "version", "nodes", "edges")
+    return last.join(graphs, ["workflow_id", "version"]).select(
+        "workflow_id", F.col("latest").alias("version"), F.col("owner").alias("workspace_id"), "nodes", "edges"
+    )
 
-def node_type_counts(versions: DataFrame) -> DataFrame:
-    """Nodes per type over all versions."""
-    g = parse_graphs(versions)
-    return g.select(F.explode("g.nodes.type").alias("type")).groupBy("type").count()
 
+def first_nodes(nodes: Column) -> Column:
+    """The nodes without those that repeat an earlier node's id."""
+    ids = F.transform(nodes, lambda n: n["node_id"])
+    return F.filter(nodes, lambda n, i: F.array_position(ids, n["node_id"]) == i + 1)
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The highest version (and its graph) per workflow."""
-    return versions.groupBy("workflow_id").agg(F.max_by("graph", "version").alias("graph"), F.max("version").alias("version"))
 
+def graph_report(versions: DataFrame) -> DataFrame:
+    """Per workflow version with a graph: its nodes, edges, edges that name no
+    node, nodes per type, and whether it is the latest version."""
+    latest = versions.groupBy("workflow_id").agg(F.max("version").alias("_latest"))
+    v = versions.where(F.col("nodes").isNotNull()).join(latest, "workflow_id")
+    ids = F.transform("nodes", lambda n: n["node_id"])
+    edges = F.coalesce("edges", F.array().cast(versions.schema["edges"].dataType))
+    loose = F.filter(edges, lambda e: ~F.coalesce(F.array_contains(ids, e["source"]) & F.array_contains(ids, e["target"]), F.lit(False)))
 
-def _is_type(t: str):
-    def pred(n):
-        return n["type"] == t
+    def of_type(kind: str) -> Column:
+        return F.size(F.filter("nodes", lambda n: n["type"] == kind)).alias(f"{kind}_nodes")
 
-    return pred
+    return v.select(
+        "workflow_id", "version", F.size("nodes").alias("nodes"), F.size(edges).alias("edges"), F.size(loose).alias("dangling"),
+        *[of_type(kind) for kind in NODE_TYPES], (F.col("version") == F.col("_latest")).alias("is_latest"),
+    )
 
 
-def graph_report(versions: DataFrame) -> DataFrame:
-    """Per workflow version: node and edge counts, dangling edges, node types,
-    and whether it is the latest version."""
-    g = parse_graphs(versions)
-    d = dangling_edges(versions).groupBy("workflow_id", "version").agg(F.count(F.lit(1)).alias("dangling_edges"))
-    latest = versions.groupBy("workflow_id").agg(F.max("version").alias("_latest"))
-    r = g.select(
-        "workflow_id", "version", F.size("g.nodes").alias("nodes"), F.size("g.edges").alias("edges"),
-        *[F.size(F.filter("g.nodes", _is_type(t))).alias(f"{t}_nodes") for t in NODE_TYPES],
+def passes(node: Column) -> Column:
+    """Whether the contact of the row meets a filter node's field, operator
+    and value: text by code point, times by time against an ISO 8601 value
+    (UTC).  Null and unreadable values pass none."""
+    text = F.lit(None).cast("string")
+    time = F.lit(None).cast("timestamp")
+    for f in FILTER_FIELDS:
+        if f in TIME_FIELDS:
+            time = F.when(node["field"] == f, F.col(f)).otherwise(time)
+            text = F.when(node["field"] == f, ts_iso(F.col(f))).otherwise(text)
+        else:
+            text = F.when(node["field"] == f, F.col(f)).otherwise(text)
+    value, op = node["value"], node["operator"]
+    given = F.try_to_timestamp(value)
+
+    def compared(a: Column, b: Column) -> Column:
+        return F.when(op == "gt", a > b).when(op == "lt", a < b).when(op == "gte", a >= b).when(op == "lte", a <= b)
+
+    met = (
+        F.when(node["field"].isin(*TIME_FIELDS) & (op == "equals"), time == given)
+        .when(op == "equals", text == value)
+        .when(op == "contains", text.contains(value))
+        .when(op == "starts_with", text.startswith(value))
+        .when(op == "ends_with", text.endswith(value))
+        .when(node["field"].isin(*TIME_FIELDS), compared(time, given))
+        .otherwise(compared(text, value))
+    )
+    return F.coalesce(met, F.lit(False))
+
+
+def reached_nodes(nodes, edges, passed) -> list[str]:
+    """The node ids that a contact gets through, entering at every data source
+    and following the edges, when it passes the filters in ``passed``."""
+    types = {n["node_id"]: n["type"] for n in nodes}
+    after: dict[str, list[str]] = {}
+    for e in edges if edges is not None else ():
+        after.setdefault(e["source"], []).append(e["target"])
+    reached, todo = set(), [i for i, kind in types.items() if kind == "data_source"]
+    while todo:
+        node = todo.pop()
+        if node in reached or node not in types or (types[node] == "filter" and node not in passed):
+            continue
+        reached.add(node)
+        todo.extend(after.get(node, ()))
+    return sorted(reached)
+
+
+def run_workflows(versions: DataFrame, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run the latest version of every workflow over its workspace's contacts.
+
+    Returns the report (workflow_id, version, node_id, type, status and the
+    number of contacts each node passes; null where a filter names an unknown
+    field or operator, which fails the workflow) and the contacts that reach
+    each output node (workflow_id, node_id, contact_id).
+
+    Filters are tested on the contacts' own rows.  What a contact reaches
+    depends only on which filters it passes, so the graphs are walked once for
+    each set of passed filters, not for each contact."""
+    graphs = latest_graphs(versions).withColumn("nodes", first_nodes(F.col("nodes")))
+    def known(n: Column) -> Column:
+        return F.coalesce(n["field"].isin(*FILTER_FIELDS) & n["operator"].isin(*TEXT_OPS), F.lit(False))
+
+    graphs = graphs.withColumn("filters", F.filter("nodes", lambda n: n["type"] == "filter"))
+    graphs = stored(graphs.withColumn("runs", F.forall("filters", known)), "workflow-graphs")
+    able = graphs.where("runs")
+    c = contacts.select("workspace_id", "contact_id", *FILTER_FIELDS)
+    met = F.transform(F.filter("filters", passes), lambda n: n["node_id"])
+    tested = c.join(able.select("workflow_id", "workspace_id", "filters"), "workspace_id").select("workflow_id", "contact_id", met.alias("passed"))
+    tested = stored(tested, "workflow-contacts")
+    kinds = tested.groupBy("workflow_id", "passed").agg(F.count(F.lit(1)).alias("n"))
+
+    def walk(batches):
+        for b in batches:
+            found = [reached_nodes(n, e, set(p)) for n, e, p in zip(b["nodes"], b["edges"], b["passed"], strict=True)]
+            yield pd.DataFrame({"workflow_id": b["workflow_id"], "passed": b["passed"], "n": b["n"], "reached": found})
+
+    kinds = kinds.join(able.select("workflow_id", "nodes", "edges"), "workflow_id")
+    kinds = stored(kinds.mapInPandas(walk, "workflow_id string, passed array<string>, n long, reached array<string>"), "workflow-paths")
+    counts = kinds.select("workflow_id", "n", F.explode("reached").alias("node_id")).groupBy("workflow_id", "node_id").agg(F.sum("n").alias("n"))
+    nodes = graphs.select("workflow_id", "version", "runs", F.inline("nodes")).select("workflow_id", "version", "runs", "node_id", "type")
+    report = nodes.join(counts, ["workflow_id", "node_id"], "left").select(
+        "workflow_id", F.col("version").cast("int"), "node_id", "type", F.when(F.col("runs"), "completed").otherwise("failed").alias("status"),
+        F.when(F.col("runs"), F.coalesce("n", F.lit(0))).cast("long").alias("contacts"),
     )
-    r = r.join(d, ["workflow_id", "version"], "left").join(latest, "workflow_id")
-    return r.select(
-        "*", F.coalesce("dangling_edges", F.lit(0)).alias("dangling"), (F.col("version") == F.col("_latest")).alias("is_latest")
-    ).drop("dangling_edges", "_latest")
-
-
-def run_steps(graph_nodes: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
-    """Run one workflow graph's nodes in order as DataFrame transforms:
-    data_source reads a table, filter applies ``column`` / ``equals``,
-    output selects ``columns``.  Enrichment steps are settled by the
-    enrichment jobs and pass rows through here.  Raises ValueError for a
-    filter on an unknown column or with another condition."""
-    df = None
-    for node in graph_nodes:
-        cfg = node.get("config") or {}
-        kind = node.get("type")
-        if kind == "data_source":
-            df = tables[cfg["table"]]
-        elif kind == "filter" and df is not None:
-            unknown = set(cfg) - {"column", "equals"}
-            if unknown or cfg.get("column") not in df.columns:
-                raise ValueError(f"filter on column {cfg.get('column')!r} with {sorted(unknown) or 'equals'} can't be applied")
-            df = df.where(F.col(cfg["column"]) == F.lit(cfg.get("equals")))
-        elif kind == "output" and df is not None and cfg.get("columns"):
-            df = df.select(*[c for c in cfg["columns"].split(",") if c in df.columns])
-    if df is None:
-        raise ValueError("workflow has no data source")
-    return df
+    ends = nodes.where(F.col("type") == "output").select("workflow_id", "node_id")
+    reached = kinds.select("workflow_id", "passed", F.explode("reached").alias("node_id")).join(ends, ["workflow_id", "node_id"], "left_semi")
+    outputs = tested.join(reached, ["workflow_id", "passed"]).select("workflow_id", "node_id", "contact_id")
+    return report, outputs

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadspark.operators import access as A
-from leadspark.session import configure
+from leadspark.operators import purge as P
+from leadspark.session import configure, work_dir
 from leadspark.sources.tables import read_table
 
 
@@ -25,3 +27,12 @@ def effective_access(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each workspace request's caller role allows it, with the denial reason."""
     configure(spark)
     return A.effective_access(read_table(spark, folder, "api_requests"), read_table(spark, folder, "memberships"))
+
+
+def workspace_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the workspaces on the free plan with everything they own, into a
+    new table folder, and count what was removed."""
+    configure(spark)
+    tables = {name: read_table(spark, folder, name) for name in P.PURGED_TABLES}
+    ids = tables["workspaces"].where(F.col("plan_type") == "free").select("workspace_id")
+    return P.purge_workspaces(tables, ids, work_dir(spark, "purge"))

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import contacts as C
+from leadspark.operators import golden as G
 from leadspark.operators import pages as P
 from leadspark.operators import sanitize as S
 from leadspark.plans.params import busiest
 from leadspark.session import configure, work_dir
+from leadspark.sources.sinks import stored
 from leadspark.sources.tables import read_table
 
 DEDUP_FIELDS = ("name", "email")
@@ -157,3 +159,10 @@ def dedup_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_merge_activity(spark: SparkSession, folder: str) -> DataFrame:
     """One activity row per survivor of the most-complete merge."""
     return C.merge_activity(C.dedup_merge(_contacts(spark, folder), DEDUP_FIELDS, "keep_most_complete"))
+
+
+def contact_golden_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One best record per person or company; the mapping of every contact to
+    its record is stored on the way."""
+    c = _contacts(spark, folder)
+    return G.golden_records(c, stored(G.golden_ids(c), "golden-ids"))

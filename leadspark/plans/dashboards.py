@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadspark.operators import dashboards as D
 from leadspark.operators import events as E
 from leadspark.plans.params import RANGE_END, RANGE_START, busiest
-from leadspark.session import configure
+from leadspark.session import configure, work_dir
+from leadspark.sources.sinks import stored
 from leadspark.sources.tables import read_table
 
 
@@ -121,3 +122,15 @@ def events_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest workspace's 2025 enrichment events as CSV lines, header first."""
     ev, ws = _enrichment(spark, folder)
     return D.events_csv_export(ev, ws, RANGE_START, RANGE_END)
+
+
+def event_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every workspace's 2025 scraping and credit exports, which
+    are also written as CSV files per workspace and kind."""
+    configure(spark)
+    scraping = E.scrape_events(read_table(spark, folder, "scrape_tasks"), read_table(spark, folder, "scrape_jobs"))
+    credit = E.credit_events(read_table(spark, folder, "credit_transactions"))
+    kinds = {"scraping": (scraping, D.SCRAPE_EXPORT_COLUMNS), "credits": (credit, D.CREDIT_EXPORT_COLUMNS)}
+    lines = stored(D.event_csv_archive(kinds, RANGE_START, RANGE_END), "event-lines")
+    D.write_csv_archive(lines, f"{work_dir(spark, 'event-archive')}/csv")
+    return lines

@@ -73,3 +73,9 @@ def enrichment_job_settlement(spark: SparkSession, folder: str) -> DataFrame:
     of the session's checkpoint folder, and return the job table."""
     records, jobs, providers, workspaces = _t(spark, folder, "enrichment_records", "enrichment_jobs", "providers", "workspaces")
     return EN.settle(spark, records, jobs, providers, workspaces, work_dir(spark, "settlement"))
+
+
+def enriched_lead_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The finished lead list of every job."""
+    records, jobs, providers = _t(spark, folder, "enrichment_records", "enrichment_jobs", "providers")
+    return EN.enriched_lead_list(records, jobs, providers)

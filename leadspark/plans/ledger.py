@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadspark.operators import ledger as L
+from leadspark.operators import subscriptions as SU
 from leadspark.plans.params import busiest
 from leadspark.session import configure
 from leadspark.sources.tables import read_table
@@ -27,3 +28,9 @@ def transactions_page(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     tx = read_table(spark, folder, "credit_transactions")
     return L.transactions_page(tx, busiest(tx), page=2, page_size=20)
+
+
+def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workspace's plans over time and the credits granted in each period."""
+    configure(spark)
+    return SU.subscription_history(read_table(spark, folder, "webhook_log"))

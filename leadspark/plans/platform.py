@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import activity as AC
 from leadspark.operators import mapping as M
+from leadspark.operators import workflows as WF
 from leadspark.session import configure
+from leadspark.sources.sinks import stored
 from leadspark.sources.tables import read_table
 
 
@@ -32,3 +34,13 @@ def pending_invitations(spark: SparkSession, folder: str) -> DataFrame:
     m = read_table(spark, folder, "memberships")
     latest = m.agg(F.max("invited_at")).first()[0]
     return AC.pending_invitations(m, latest + timedelta(days=1))
+
+
+def workflow_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What reaches each node of every workflow's latest version; the contacts
+    that reach output nodes are stored."""
+    configure(spark)
+    versions = WF.workflow_versions(read_table(spark, folder, "saved_documents"))
+    report, outputs = WF.run_workflows(versions, read_table(spark, folder, "contacts"))
+    stored(outputs, "workflow-outputs")
+    return report

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadspark.session import work_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write Parquet, with dynamic partition overwrite when partitioned."""
@@ -21,6 +23,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder and read
+    back: later steps neither recompute it nor lose it with an executor."""
+    path = f"{work_dir(df.sparkSession, name)}/{name}"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at path, or None when nothing is there."""
     from pyspark.errors import AnalysisException

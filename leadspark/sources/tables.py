@@ -21,6 +21,10 @@ TABLES = (
     "change_feed",
     "dead_letter_queue",
     "api_requests",
+    "crawl_rules",
+    "refresh_tokens",
+    "webhook_log",
+    "saved_documents",
 )
 
 

@@ -62,10 +62,49 @@ def index_batch(spark: SparkSession, folder: str, out: str, batch: DataFrame, ba
         *[c for c in SE.DOC_COLUMNS if c != "record_id"],
     )
     versions = versions.withColumn("batch_id", F.lit(batch_id))
-    versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/documents")
-    live = versions.where(~F.col("_deleted"))
-    posts = SE.postings(live).withColumn("batch_id", F.lit(batch_id))
-    posts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/postings")
+    posts = SE.postings(versions.where(~F.col("_deleted"))).withColumn("batch_id", F.lit(batch_id))
+    write_version(versions, posts, out)
+
+
+#: Batch and sequence number of the full build, before every notification.
+FULL_BUILD = -1
+
+
+def build_index(spark: SparkSession, folder: str, out: str) -> None:
+    """Store the documents of all source rows and their postings as the
+    versions that the change feed then replaces."""
+    sources = {
+        "contacts": SE.contact_documents(read_table(spark, folder, "contacts")),
+        "enrichment_records": SE.enrichment_documents(read_table(spark, folder, "enrichment_records")),
+        "scrape_tasks": SE.scrape_documents(read_table(spark, folder, "scrape_tasks")),
+    }
+    docs = None
+    for channel, d in sources.items():
+        d = d.withColumn("channel", F.lit(channel))
+        docs = d if docs is None else docs.unionByName(d)
+    versions = docs.select(
+        "channel", "record_id", F.lit(FULL_BUILD).cast("long").alias("_seq"), F.lit(False).alias("_deleted"),
+        *[c for c in SE.DOC_COLUMNS if c != "record_id"], F.lit(FULL_BUILD).alias("batch_id"),
+    )
+    write_version(versions, SE.postings(docs).withColumn("batch_id", F.lit(FULL_BUILD)), out)
+
+
+def write_version(documents: DataFrame, postings: DataFrame, out: str) -> None:
+    """Write documents and postings under their batch id, replacing what an
+    earlier run of the same batch wrote."""
+    for df, name in ((documents, "documents"), (postings, "postings")):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
+
+
+def current_postings(spark: SparkSession, out: str) -> DataFrame:
+    """The postings of the current documents: of each document's latest
+    version, unless that is a tombstone.  A batch holds one version of a
+    document, so its id and batch name the version."""
+    v = spark.read.parquet(f"{out}/documents")
+    latest = v.groupBy("channel", "record_id").agg(F.max(F.struct("_seq", "batch_id", "_deleted")).alias("v"))
+    live = latest.where(~F.col("v._deleted")).select("record_id", F.col("v.batch_id").alias("batch_id"))
+    posts = spark.read.parquet(f"{out}/postings").join(live, ["record_id", "batch_id"], "left_semi")
+    return posts.select("workspace_id", "record_id", "field", "term", "tf", "field_length")
 
 
 def start_search_index(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None):

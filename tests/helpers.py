@@ -13,7 +13,7 @@ import pandas as pd
 TABLE_NAMES = (
     "providers", "workspaces", "memberships", "enrichment_jobs", "enrichment_records",
     "credit_transactions", "scrape_jobs", "scrape_tasks", "contacts", "change_feed",
-    "dead_letter_queue", "api_requests",
+    "dead_letter_queue", "api_requests", "crawl_rules", "refresh_tokens", "webhook_log", "saved_documents",
 )
 
 
