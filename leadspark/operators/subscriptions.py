@@ -9,23 +9,27 @@ CHECKOUT = "checkout.session.completed"
 PAID = "invoice.payment_succeeded"
 UPDATED = "customer.subscription.updated"
 DELETED = "customer.subscription.deleted"
+UNPAID = "invoice.payment_failed"
 START_PLAN = "free"
 
 
 def plan_events(log: DataFrame) -> DataFrame:
     """Each payment event once, with the plan its workspace has after it
-    (``plan``) and the credits it grants (``plan_credits``, ``pack_credits``).
+    (``plan``), the credits it grants (``plan_credits``, ``pack_credits``) and
+    whether it concerns the subscription in force (``applies``).
 
     A checkout of a plan starts a subscription; later events count while their
     subscription is the one in force.  So a workspace's events fall into
     stretches from one such checkout to the next, and within a stretch the
     plan is the last one set, or the free plan once the subscription ended:
     running windows, without a loop over events."""
-    e = log.where(F.col("event_type").isin(CHECKOUT, PAID, UPDATED, DELETED)).select(
+    e = log.where(F.col("event_type").isin(CHECKOUT, PAID, UPDATED, DELETED, UNPAID)).select(
         "event_id", "event_type", "workspace_id", "created_at", "subscription_id", "plan_slug", "pack_credits",
-        F.col("plan_credits").alias("offered"), "billing_reason",
+        F.col("plan_credits").alias("offered"), "billing_reason", "received_at", "delivery_id",
     )
-    e = e.dropDuplicates(["event_id"])
+    # Copies should be equal; where they aren't, the first one received counts.
+    first = F.min(F.struct("received_at", "delivery_id", F.struct(*[c for c in e.columns if c not in ("event_id", "received_at", "delivery_id")]).alias("e")))
+    e = e.groupBy("event_id").agg(first.alias("first")).select("event_id", "first.e.*")
     kind, named = F.col("event_type"), F.col("plan_slug").isNotNull() & F.col("offered").isNotNull()
     pack = (kind == CHECKOUT) & F.coalesce(F.col("pack_credits") > 0, F.lit(False))
     e = e.withColumn("_pack", pack).withColumn("_start", (kind == CHECKOUT) & ~pack & F.col("subscription_id").isNotNull() & named)
@@ -44,7 +48,7 @@ def plan_events(log: DataFrame) -> DataFrame:
     free = (F.col("_stretch") == 0) | F.col("_ended") | F.col("_end")
     renewed = F.col("_counts") & (kind == PAID) & ~F.col("billing_reason").eqNullSafe(F.lit("subscription_create"))
     return e.select(
-        "workspace_id", "event_id", "event_type", "created_at",
+        "workspace_id", "event_id", "event_type", "created_at", (F.col("_start") | F.col("_counts")).alias("applies"),
         F.when(free, F.lit(START_PLAN)).otherwise(F.col("_plan.plan_slug")).alias("plan"),
         F.when(F.col("_start") | renewed, F.col("_plan.offered")).otherwise(0).cast("long").alias("plan_credits"),
         F.when(F.col("_pack"), F.col("pack_credits")).otherwise(0).cast("long").alias("pack_credits"),

@@ -144,3 +144,18 @@ def test_normalize_url_generated(spark):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     got = [r.n for r in df.select(normalize_url(F.col("u")).alias("n")).collect()]
     assert [g for g, u in zip(got, urls) if g != py_normalize(u)] == []
+
+
+def test_page_reader_on_irregular_markup():
+    from leadspark.operators.page_fields import page_fields
+
+    # Made-up page: a heading in a comment, nested elements, single quotes,
+    # character references, an unclosed paragraph and a stray end tag.
+    html = """<html><head><meta name='description' content='Tools &amp; toys'><!-- <h1>Old name</h1> --></head>
+    <body></b><h1><span>O&#39;Neil</span> <i>Works</i></h1><p>Text<div class="site-location"><div>Oslo</div>, <b>NO</b></div>
+    <style>.x{}</style><a href='MAILTO:a%2Bb@oneil.test?subject=x'>mail</a></body></html>"""
+    assert page_fields(html, "company_website") == {
+        "company_name": "O'Neil Works", "description": "Tools & toys", "headquarters": "Oslo, NO", "contact_email": "a+b@oneil.test",
+    }
+    assert page_fields(None, "company_website") == page_fields(html, None) == page_fields("", "job_posting") == {}
+    assert page_fields("<div>" * 5000 + "</p>" * 5000, "job_posting") == {}

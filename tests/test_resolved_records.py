@@ -137,8 +137,8 @@ def _history(events: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_plan_history_matches_a_loop(spark, folder):
     events = defaultdict(dict)
-    for r in _rows(folder, "SELECT * FROM webhook_log"):
-        events[r["workspace_id"]][r["event_id"]] = r
+    for r in _rows(folder, "SELECT * FROM webhook_log ORDER BY received_at, delivery_id"):
+        events[r["workspace_id"]].setdefault(r["event_id"], r)
     want = {(ws, *p) for ws, es in events.items() for p in _history(list(es.values()))}
     df = ledger.subscription_history(spark, _path(folder))
     got = df.toPandas()
