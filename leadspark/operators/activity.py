@@ -69,6 +69,24 @@ def pending_invitations(memberships: DataFrame, as_of: datetime, ws: str | None
     return p.select("membership_id", "workspace_id", "user_email", "role", "invited_at", expires.alias("expires_at"))
 
 
+def token_sessions(refresh_tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tokens and their uses as :func:`session_token_cap` takes them.
+
+    A use at which the user got a new token replaced the used one: it ends the
+    token and isn't a reuse.  A logout and the expiry end a token too; uses
+    after the expiry are refused anyway and left out."""
+    t = refresh_tokens.select("token_id", "user_id", "created_at", "expires_at", "logged_out_at", "used_at")
+    uses = t.select("token_id", "user_id", "expires_at", F.explode(F.array_distinct("used_at")).alias("used_at"))
+    uses = uses.where(F.col("used_at") < F.col("expires_at")).drop("expires_at")
+    issued = t.select("user_id", F.col("created_at").alias("used_at")).distinct()
+    replaced = uses.join(issued, ["user_id", "used_at"]).groupBy("token_id").agg(F.min("used_at").alias("replaced_at"))
+    ended = t.join(replaced, "token_id", "left").select(
+        "token_id", "user_id", "created_at", "replaced_at", F.least("logged_out_at", "replaced_at", "expires_at").alias("revoked_at")
+    )
+    later = uses.join(ended.select("token_id", "replaced_at"), "token_id").where(~F.col("used_at").eqNullSafe(F.col("replaced_at")))
+    return ended.drop("replaced_at"), later.select("token_id", "used_at")
+
+
 def session_token_cap(tokens: DataFrame, uses: DataFrame) -> DataFrame:
     """Which sessions are revoked, and why.
 

@@ -1,71 +1,44 @@
-"""Plans, credit packs and payment-provider events applied to workspaces."""
+"""Payment events applied to workspace balances."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadspark.operators.replays import keyed_fold
-
-# Plans: slug, name, monthly price in cents, included credits, credit limit, max members (-1 = unlimited).
-PLANS = (
-    ("free", "Free", 0, 100, 500, 1),
-    ("starter", "Starter", 4900, 2000, 10000, 5),
-    ("pro", "Pro", 19900, 10000, 50000, 25),
-    ("enterprise", "Enterprise", 49900, 50000, 200000, -1),
-)
-# Credit packs: credits, price in cents.
-CREDIT_PACKS = ((1000, 1000), (5000, 4000), (25000, 15000))
-EVENT_TYPES = ("checkout_completed", "invoice_paid", "payment_failed", "subscription_cancelled")
-
-
-def plan_dimension(spark: SparkSession) -> DataFrame:
-    """The plan catalogue as a small dimension table."""
-    return spark.createDataFrame(
-        PLANS, "plan_type string, name string, price_cents int, included_credits int, credit_limit int, max_members int"
-    )
+from leadspark.operators.subscriptions import DELETED, START_PLAN, UNPAID, plan_events
 
 
 class BillingFold:
-    """Per-workspace event application in event order."""
-
-    INCLUDED = {p[0]: p[3] for p in PLANS}
-    LIMIT = {p[0]: p[4] for p in PLANS}
+    """One workspace's balance and subscription status over its events."""
 
     def __init__(self):
-        self.balance = None
-        self.plan = None
-        self.status = "active"
+        self.balance, self.status = None, "active"
 
     def step(self, row):
         if self.balance is None:
-            self.balance, self.plan = int(row.credit_balance), row.plan_type_now
-        credit, kind = 0, None
-        if row.event_type == "checkout_completed":
-            self.plan, self.status = row.plan_type, "active"
-            credit, kind = self.INCLUDED.get(self.plan, 0), "purchase"
-        elif row.event_type == "invoice_paid":
-            self.status = "active"
-            if not row.first_invoice:
-                credit, kind = self.INCLUDED.get(self.plan, 0), "purchase"
-        elif row.event_type == "payment_failed":
-            self.status = "past_due"
-        elif row.event_type == "subscription_cancelled":
-            self.plan, self.status = "free", "cancelled"
-            excess = max(self.balance - self.LIMIT["free"], 0)
-            credit, kind = -excess, ("adjustment" if excess else None)
-        self.balance += credit
-        return (row.event_id, row.workspace_id, row.event_type, self.plan, self.status, kind, credit, self.balance)
-
-
-def apply_billing_events(workspaces: DataFrame, events: DataFrame) -> DataFrame:
-    """Each event applied once (repeated event ids dropped), in order per
-    workspace: plan, status, the ledger row it adds (type, amount) and the
-    balance after it."""
-    e = events.dropDuplicates(["event_id"]).join(
-        workspaces.select("workspace_id", "credit_balance", F.col("plan_type").alias("plan_type_now")), "workspace_id", "inner"
-    ).select("event_id", "workspace_id", "event_type", "plan_type", "first_invoice", "credit_balance", "plan_type_now", F.unix_micros("created_at").alias("t"))
+            self.balance = int(row.credit_balance)
+        amount = int(row.plan_credits + row.pack_credits)
+        kind = "purchase" if amount else None
+        if row.applies:
+            self.status = {UNPAID: "past_due", DELETED: "cancelled"}.get(row.event_type, "active")
+            if row.event_type == DELETED and self.balance > row.free_limit:
+                amount, kind = int(row.free_limit) - self.balance, "adjustment"
+        self.balance += amount
+        return (row.event_id, row.workspace_id, row.event_type, row.plan, self.status, kind, amount, self.balance)
+
+
+def apply_billing_events(workspaces: DataFrame, log: DataFrame) -> DataFrame:
+    """Each payment event once, in order per workspace: the plan and status
+    after it, the ledger row it adds (type and amount) and the balance.
+
+    Plans and renewals grant the credits that the events name.  A cancelled
+    subscription caps the balance at the credit limit of the free plan, which
+    is the largest one that ``workspaces`` holds for that plan."""
+    free = workspaces.where(F.col("plan_type") == START_PLAN).agg(F.coalesce(F.max("credit_limit"), F.lit(0)).alias("free_limit"))
+    e = plan_events(log).join(workspaces.select("workspace_id", "credit_balance"), "workspace_id").crossJoin(free)
+    e = e.withColumn("t", F.unix_micros("created_at")).drop("created_at")
     schema = T.StructType(
         [T.StructField("event_id", T.StringType()), T.StructField("workspace_id", T.StringType()), T.StructField("event_type", T.StringType()),
          T.StructField("plan_type", T.StringType()), T.StructField("subscription_status", T.StringType()),

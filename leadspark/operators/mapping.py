@@ -6,34 +6,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadspark.operators.contacts import CONTACT_FIELDS
 
-# Known target fields of an upload and their header aliases, in catalogue order.
-FIELD_ALIASES = {
-    "email": ["email", "email_address", "e-mail", "mail", "contact_email", "work_email"],
-    "first_name": ["first_name", "firstname", "first", "given_name", "fname"],
-    "last_name": ["last_name", "lastname", "last", "surname", "family_name", "lname"],
-    "full_name": ["full_name", "fullname", "name", "contact_name", "person_name"],
-    "company": ["company", "company_name", "organization", "org", "employer", "business"],
-    "title": ["title", "job_title", "position", "role", "designation"],
-    "phone": ["phone", "phone_number", "telephone", "tel", "mobile", "cell", "contact_number"],
-    "linkedin_url": ["linkedin", "linkedin_url", "linkedin_profile", "li_url"],
-    "website": ["website", "url", "web", "homepage", "company_url", "domain"],
-    "location": ["location", "city", "address", "region", "geo", "place"],
-    "industry": ["industry", "sector", "vertical", "business_type"],
-    "revenue": ["revenue", "annual_revenue", "arr", "company_revenue"],
-    "employees": ["employees", "employee_count", "headcount", "company_size", "size"],
-    "country": ["country", "nation", "country_code"],
-    "state": ["state", "province", "region"],
-}
 SUGGEST_MIN = 0.5
 SUGGEST_TOP = 3
 
 
-def normalized_header(h: Column) -> Column:
-    """Lower-cased header with non-alphanumerics as single underscores, trimmed of underscores."""
-    s = F.regexp_replace(F.lower(h), "[^a-z0-9]", "_")
-    s = F.regexp_replace(s, "_+", "_")
-    return F.regexp_replace(s, "^_|_$", "")
+def header_words(h: Column) -> Column:
+    """A header's letters and digits in lower case, its words one space apart."""
+    return F.trim(F.regexp_replace(F.lower(h), r"[^\p{L}\p{N}]+", " "))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -42,31 +23,29 @@ def similarity(a: Column, b: Column) -> Column:
     return F.when(longest == 0, F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein(a, b) / longest)
 
 
-def suggest_field_mappings(headers: DataFrame) -> DataFrame:
-    """Up to three target fields per (position, header) with confidence in
-    percent (best alias similarity, rounded half-up), at least 50.
-
-    The catalogue is a literal array evaluated per header row, so no join
-    (and no cartesian product) is needed.
-    """
-    catalogue = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.lit(f).alias("field"), F.array(*[F.lit(a) for a in al]).alias("aliases"))
-          for i, (f, al) in enumerate(FIELD_ALIASES.items())]
-    )
-    h = headers.withColumn("_n", normalized_header(F.col("header")))
-    scored = F.transform(
-        catalogue,
-        lambda e: F.struct(
-            e["i"].alias("i"), e["field"].alias("field"),
-            F.array_max(F.transform(e["aliases"], lambda a: similarity(F.col("_n"), a))).alias("best"),
-        ),
+def suggest_field_mappings(uploads: DataFrame) -> DataFrame:
+    """Up to three contact fields per header of each upload, with the likeness
+    of the field's closest known header name in percent (50 or more; equal ones
+    in catalogue order).
+
+    Each upload carries its headers and the catalogue of known names, so a
+    header is compared inside its own row, without a join."""
+    known = F.transform("known_headers", lambda k: F.struct(k["field"].alias("field"), header_words(k["alias"]).alias("name")))
+    u = uploads.where(F.col("headers").isNotNull()).select("document_id", "headers", known.alias("known"))
+    u = u.withColumn("fields", F.array_distinct(F.transform("known", lambda k: k["field"])))
+    h = u.select("document_id", "known", "fields", F.posexplode("headers").alias("at", "header")).withColumn("words", header_words(F.col("header")))
+
+    def scored(field: Column, place: Column) -> Column:
+        names = F.filter("known", lambda k: k["field"] == field)
+        best = F.array_max(F.transform(names, lambda k: similarity(F.col("words"), k["name"])))
+        return F.struct(best.alias("likeness"), (-place).alias("order"), field.alias("field"))
+
+    likely = F.filter(F.transform("fields", scored), lambda s: (s["likeness"] >= SUGGEST_MIN) & (F.length("words") > 0))
+    top = h.select("document_id", "at", "header", F.posexplode(F.slice(F.sort_array(likely, asc=False), 1, SUGGEST_TOP)).alias("rank", "s"))
+    return top.select(
+        "document_id", (F.col("at") + 1).alias("position"), "header", (F.col("rank") + 1).alias("rank"), "s.field",
+        F.floor(F.col("s.likeness") * 100 + 0.5).cast("int").alias("confidence"),
     )
-    kept = F.filter(scored, lambda s: s["best"] >= SUGGEST_MIN)
-    ranked = F.transform(kept, lambda s: F.struct(F.floor(s["best"] * 100 + 0.5).cast("int").alias("confidence"), s["i"].alias("i"), s["field"].alias("field")))
-    ordered = F.array_sort(ranked, lambda x, y: F.when(x["confidence"] != y["confidence"], y["confidence"] - x["confidence"]).otherwise(x["i"] - y["i"]))
-    top = F.slice(ordered, 1, SUGGEST_TOP)
-    out = h.select("position", "header", F.posexplode(top).alias("rank0", "s"))
-    return out.select(F.col("position").cast("int"), "header", (F.col("rank0") + 1).cast("int").alias("rank"), F.col("s.field").alias("field"), F.col("s.confidence").alias("confidence"))
 
 
 # ---- CRM mapping --------------------------------------------------------------
@@ -111,73 +90,47 @@ def crm_sync_summary(pushed: DataFrame) -> DataFrame:
 
 # ---- plain-language filters ------------------------------------------------------
 
-# Words that name a field in a plain-language query, per field, in field order.
-FIELD_KEYWORDS = {
-    "email": ["email", "mail", "contact"],
-    "first_name": ["first", "name", "given"],
-    "last_name": ["last", "surname", "family"],
-    "company": ["company", "org", "organization", "business", "employer"],
-    "title": ["title", "role", "position", "job"],
-    "phone": ["phone", "tel", "mobile", "cell", "number"],
-    "location": ["location", "city", "address", "where"],
-    "industry": ["industry", "sector", "vertical"],
-    "status": ["status", "state", "completed", "failed", "pending"],
-}
-# Status words and the status they select.
-STATUS_KEYWORDS = {"completed": "completed", "done": "completed", "success": "completed", "failed": "failed", "error": "failed", "pending": "pending", "waiting": "pending"}
-# Filter field -> contact column it is applied to.
-FILTER_COLUMNS = {"email": "email", "first_name": "name", "last_name": "name", "company": "company", "title": "job_title", "phone": "phone", "location": "location"}
-# Query status -> attempt status.
-ATTEMPT_STATUS = {"completed": "success", "failed": "failed", "pending": "pending"}
-
-
-def parse_queries(queries: DataFrame) -> DataFrame:
-    """(query_id, field, value): the status word first, then for each field
-    the word following the first of its keywords whose follower is not a
-    keyword."""
-    spark = queries.sparkSession
-    kw = spark.createDataFrame([(f, w) for f, ws in FIELD_KEYWORDS.items() for w in ws], "field string, word string")
-    any_kw = kw.select("word").distinct().withColumn("_kw", F.lit(True))
-    st = spark.createDataFrame(list(STATUS_KEYWORDS.items()), "word string, status string")
-    words = queries.select("query_id", F.posexplode(F.split(F.lower("text"), r"\s+")).alias("pos", "word"))
-    first_pos = words.groupBy("query_id", "word").agg(F.min("pos").alias("first"))
-    nxt = words.select("query_id", (F.col("pos") - 1).alias("first"), F.col("word").alias("next"))
-    cand = first_pos.join(F.broadcast(kw), "word").join(nxt, ["query_id", "first"])
-    cand = cand.join(F.broadcast(any_kw.withColumnRenamed("word", "next")), "next", "left").where(F.col("_kw").isNull())
-    fields = cand.groupBy("query_id", "field").agg(F.min_by("next", "first").alias("value"))
-    status = words.join(F.broadcast(st), "word").groupBy("query_id").agg(F.min_by("status", "pos").alias("value"))
-    status = status.withColumn("field", F.lit("status"))
-    fields = fields.join(status.select("query_id", F.lit(True).alias("_has")), "query_id", "left").where(
-        (F.col("field") != "status") | F.col("_has").isNull()
-    ).drop("_has")
-    return fields.select("query_id", "field", "value").unionByName(status.select("query_id", "field", "value"))
+ATTEMPT_STATUSES = ("success", "failed", "skipped")
+
+
+def field_names(uploads: DataFrame) -> DataFrame:
+    """(word, field): the one-word names that uploads' catalogues know for
+    contact fields; a word known for two fields names the first of them."""
+    k = uploads.where(F.col("known_headers").isNotNull()).select(F.posexplode("known_headers").alias("at", "k"))
+    k = k.where(F.col("k.field").isin(*CONTACT_FIELDS)).select(header_words(F.col("k.alias")).alias("word"), "k.field", "at")
+    return k.where(~F.col("word").contains(" ")).groupBy("word").agg(F.min_by("field", F.struct("at", "field")).alias("field"))
+
+
+def parse_queries(queries: DataFrame, names: DataFrame) -> DataFrame:
+    """(query_id, field, value) filters of plain-language queries: a word that
+    names a field takes the next word as its value, unless that names a field
+    too, and an attempt status selects itself.  The first mention counts."""
+    said = queries.select("query_id", F.split(F.trim(F.lower("text")), r"\s+").alias("words"))
+    said = said.select("query_id", "words", F.posexplode("words").alias("at", "word"))
+    said = said.select("query_id", "at", "word", F.try_element_at("words", F.col("at") + 2).alias("value"))
+    named = said.join(names, "word").join(names.select(F.col("word").alias("value")), "value", "left_anti").where(F.length("value") > 0)
+    status = said.where(F.col("word").isin(*ATTEMPT_STATUSES)).select("query_id", "at", F.lit("status").alias("field"), F.col("word").alias("value"))
+    every = named.select("query_id", "at", "field", "value").unionByName(status)
+    return every.groupBy("query_id", "field").agg(F.min_by("value", "at").alias("value"))
 
 
 def apply_queries(queries: DataFrame, filters: DataFrame, contacts: DataFrame, records: DataFrame) -> DataFrame:
-    """Records matched by each query: contacts of the query's workspace whose
-    columns contain every field filter's value (case-insensitive), and the
-    workspace's attempts with the selected status."""
-    cf = filters.where(F.col("field").isin(*FILTER_COLUMNS))
-    col_of = F.lit(None).cast("string")
-    for f, c in FILTER_COLUMNS.items():
-        col_of = F.when(F.col("field") == f, F.lit(c)).otherwise(col_of)
-    cf = cf.withColumn("column", col_of)
-    need = cf.groupBy("query_id").agg(F.count(F.lit(1)).alias("_need"))
-    q = queries.select("query_id", "workspace_id")
-    long = contacts.select("contact_id", "workspace_id", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in set(FILTER_COLUMNS.values())])))
-    hits = cf.join(q, "query_id").join(long, ["workspace_id", "column"]).where(F.coalesce(F.lower("v").contains(F.col("value")), F.lit(False)))
-    per = hits.groupBy("query_id", "contact_id").agg(F.count_distinct("field").alias("_n"))
-    contacts_hit = per.join(need, "query_id").where(F.col("_n") == F.col("_need")).select(
-        "query_id", F.lit("contact").alias("record_type"), F.col("contact_id").alias("record_id")
-    )
-    sf = filters.where(F.col("field") == "status")
-    smap = F.lit(None).cast("string")
-    for k, v in ATTEMPT_STATUS.items():
-        smap = F.when(F.col("value") == k, F.lit(v)).otherwise(smap)
-    sf = sf.select("query_id", smap.alias("status")).join(q, "query_id")
-    r = records.select("record_id", "workspace_id", "status").distinct()
-    attempts_hit = sf.join(r, ["workspace_id", "status"]).select("query_id", F.lit("enrichment_record").alias("record_type"), "record_id")
-    return contacts_hit.unionByName(attempts_hit)
+    """What each query finds in its workspace: contacts that have every field
+    filter's value as a word of that field, and attempts of the status.
+
+    Values meet contacts by equal words, so a query touches only contacts that
+    share a word with it."""
+    wanted = filters.join(queries.select("query_id", "workspace_id"), "query_id")
+    fields = wanted.where(F.col("field") != "status")
+    cells = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in CONTACT_FIELDS]))
+    words = contacts.select("workspace_id", "contact_id", cells)
+    words = words.select("workspace_id", "contact_id", "field", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("value"))
+    met = fields.join(words, ["workspace_id", "field", "value"]).groupBy("query_id", "contact_id").agg(F.count(F.lit(1)).alias("n"))
+    found = met.join(fields.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")), ["query_id", "n"])
+    found = found.select("query_id", F.lit("contact").alias("record_type"), F.col("contact_id").alias("record_id"))
+    status = wanted.where(F.col("field") == "status").select("query_id", "workspace_id", F.col("value").alias("status"))
+    attempts = status.join(records.select("record_id", "workspace_id", "status").distinct(), ["workspace_id", "status"])
+    return found.unionByName(attempts.select("query_id", F.lit("enrichment_record").alias("record_type"), "record_id"))
 
 
 def replace_mappings(existing: DataFrame, new_rows: DataFrame, ws: str, integration: str) -> DataFrame:

@@ -29,17 +29,18 @@ def hmac_sha256_hex(key: pd.Series, message: pd.Series) -> pd.Series:
     )
 
 
-def webhook_signature_audit(deliveries: DataFrame) -> DataFrame:
-    """Recompute the signature of ``timestamp.body`` and classify each
-    delivery: invalid timestamp, too old (more than 300 s before it was
-    received), signature mismatch, or valid."""
-    ts = F.when(F.col("timestamp").rlike(r"^\s*[+-]?[0-9]+"), F.regexp_extract("timestamp", r"^\s*([+-]?[0-9]+)", 1).cast("long"))
-    now = F.unix_seconds(F.col("received_at"))
-    expected = hmac_sha256_hex(F.col("secret"), F.concat(F.col("timestamp"), F.lit("."), F.col("body")))
-    d = deliveries.select("*", ts.alias("_ts"), expected.alias("_expected"))
+def webhook_signature_audit(log: DataFrame) -> DataFrame:
+    """Check each delivered job notification: its webhook must be known, its
+    time stamp a number of seconds within 300 s of its receipt, and its
+    signature ``sha256=`` with the keyed hash of ``timestamp.body``."""
+    stamp = F.when(F.col("sent_timestamp").rlike("^[0-9]+$"), F.col("sent_timestamp").try_cast("long"))
+    apart = F.abs(F.unix_seconds("received_at") - stamp)
+    expected = F.concat(F.lit("sha256="), hmac_sha256_hex(F.col("secret_key"), F.concat("sent_timestamp", F.lit("."), "body")))
+    d = log.where(F.col("body").isNotNull()).select("*", apart.alias("_apart"), expected.alias("_expected"))
     reason = (
-        F.when(F.col("_ts").isNull(), F.lit("Invalid timestamp"))
-        .when(now - F.col("_ts") > MAX_AGE_S, F.lit("Webhook timestamp too old"))
-        .when(~F.coalesce(F.col("signature") == F.col("_expected"), F.lit(False)), F.lit("Signature mismatch"))
+        F.when(F.col("secret_key").isNull(), F.lit("unknown webhook"))
+        .when(F.col("_apart").isNull(), F.lit("invalid timestamp"))
+        .when(F.col("_apart") > MAX_AGE_S, F.lit("stale timestamp"))
+        .when(~F.col("signature").eqNullSafe(F.col("_expected")), F.lit("signature mismatch"))
     )
-    return d.select("delivery_id", "subscription_id", reason.isNull().alias("valid"), reason.alias("reason"))
+    return d.select("delivery_id", "webhook_id", "workspace_id", reason.isNull().alias("valid"), reason.alias("reason"))

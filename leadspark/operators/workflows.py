@@ -50,18 +50,20 @@ def first_nodes(nodes: Column) -> Column:
 def graph_report(versions: DataFrame) -> DataFrame:
     """Per workflow version with a graph: its nodes, edges, edges that name no
     node, nodes per type, and whether it is the latest version."""
-    latest = versions.groupBy("workflow_id").agg(F.max("version").alias("_latest"))
-    v = versions.where(F.col("nodes").isNotNull()).join(latest, "workflow_id")
-    ids = F.transform("nodes", lambda n: n["node_id"])
-    edges = F.coalesce("edges", F.array().cast(versions.schema["edges"].dataType))
-    loose = F.filter(edges, lambda e: ~F.coalesce(F.array_contains(ids, e["source"]) & F.array_contains(ids, e["target"]), F.lit(False)))
+    latest = versions.groupBy("workflow_id").agg(F.max("version").alias("latest"))
+    no_edges = F.array().cast(versions.schema["edges"].dataType)
+    g = versions.where(F.col("nodes").isNotNull()).join(latest, "workflow_id").select(
+        "workflow_id", "version", "latest", F.col("nodes").alias("n"), F.coalesce("edges", no_edges).alias("e")
+    )
+    ids = F.transform("n", lambda n: n["node_id"])
+    loose = F.filter("e", lambda e: ~F.coalesce(F.array_contains(ids, e["source"]) & F.array_contains(ids, e["target"]), F.lit(False)))
 
     def of_type(kind: str) -> Column:
-        return F.size(F.filter("nodes", lambda n: n["type"] == kind)).alias(f"{kind}_nodes")
+        return F.size(F.filter("n", lambda n: n["type"] == kind)).alias(f"{kind}_nodes")
 
-    return v.select(
-        "workflow_id", "version", F.size("nodes").alias("nodes"), F.size(edges).alias("edges"), F.size(loose).alias("dangling"),
-        *[of_type(kind) for kind in NODE_TYPES], (F.col("version") == F.col("_latest")).alias("is_latest"),
+    return g.select(
+        "workflow_id", "version", F.size("n").alias("nodes"), F.size("e").alias("edges"), F.size(loose).alias("dangling"),
+        *[of_type(kind) for kind in NODE_TYPES], (F.col("version") == F.col("latest")).alias("is_latest"),
     )
 
 

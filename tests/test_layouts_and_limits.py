@@ -11,7 +11,7 @@ from leadspark.functions.jsonfields import is_json_object
 from leadspark.operators import activity as A
 from leadspark.operators import records as R
 from leadspark.operators import sanitize as S
-from leadspark.operators.workflows import run_steps
+from leadspark.operators.workflows import run_workflows, workflow_versions
 from leadspark.streaming.sources import run_available, stream_table
 
 START = datetime(2025, 1, 1)
@@ -76,11 +76,18 @@ def test_audit_export_has_all_rows(spark):
 
 
 def test_unknown_filters_are_reported(spark):
-    source = {"type": "data_source", "config": {"table": "t"}}
-    tables = {"t": spark.range(3)}
-    for config in ({"column": "missing", "equals": 1}, {"column": "id", "greater": 1}):
-        with pytest.raises(ValueError):
-            run_steps([source, {"type": "filter", "config": config}], tables)
+    node = "struct<node_id:string,type:string,field:string,operator:string,value:string>"
+    start, end = ("n1", "data_source", None, None, None), ("n3", "output", None, None, None)
+    rows = [(f"w{i}", "ws", f"v{i}", 1, None, [start, ("n2", "filter", field, op, "A"), end], [("n1", "n2"), ("n2", "n3")])
+            for i, (field, op) in enumerate([("name", "contains"), ("missing", "contains"), ("name", "resembles"), (None, None)])]
+    documents = spark.createDataFrame(rows, f"document_id string, workspace_id string, version_id string, version int, restored_version int, nodes array<{node}>, edges array<struct<source:string,target:string>>")
+    text = ("name", "email", "phone", "company", "job_title", "location", "domain")
+    contacts = spark.range(3).select(F.lit("ws").alias("workspace_id"), F.col("id").cast("string").alias("contact_id"), *[F.lit("A").alias(f) for f in text],
+                                     F.lit(START).alias("created_at"), F.lit(START).alias("updated_at"))
+    report, outputs = run_workflows(workflow_versions(documents), contacts)
+    got = {(r.workflow_id, r.status, r.contacts) for r in report.collect()}
+    assert got == {("w0", "completed", 3)} | {(f"w{i}", "failed", None) for i in (1, 2, 3)}
+    assert outputs.count() == 3
 
 
 def test_counts_read_no_payloads(spark, tmp_path):

@@ -1,5 +1,5 @@
 """Time ranges, keyset pages, index status upserts, mapping replacement,
-typed-result validation and running a workflow graph's steps."""
+and typed-result validation."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from leadspark.functions.timebuckets import resolve_time_range
 from leadspark.operators import mapping as M
 from leadspark.operators import pages as P
 from leadspark.operators import search as SE
-from leadspark.operators import workflows as WF
 from leadspark.operators.ordering import keyset_page
 from tests.helpers import sf_dir
 
@@ -81,18 +80,6 @@ def test_typed_results_drop_invalid_fields(spark):
     assert r.company.company_name == "Delta" and r.company.contact_email is None and r.company.website_url == "https://delta.test"
 
 
-def test_workflow_steps_run(spark):
-    records = spark.read.parquet(f"{sf_dir('sf0.01')}/enrichment_records.parquet")
-    nodes = [
-        {"id": "n1", "type": "data_source", "config": {"table": "enrichment_records"}},
-        {"id": "n2", "type": "filter", "config": {"column": "status", "equals": "success"}},
-        {"id": "n3", "type": "output", "config": {"columns": "record_id,provider_slug"}},
-    ]
-    out = WF.run_steps(nodes, {"enrichment_records": records})
-    assert out.columns == ["record_id", "provider_slug"]
-    assert out.count() == records.where(F.col("status") == "success").count()
-
-
 def test_sync_history_runs_and_node_results(spark):
     from leadspark.operators import activity as AC
 
