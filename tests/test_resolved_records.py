@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import purge as P
 from leadspark.operators.contacts import CONTACT_FIELDS
-from leadspark.plans import access, contacts, dashboards, enrichment, ledger, platform, search, streams
+from leadspark.plans import contacts, dashboards, enrichment, ledger, platform, search, streams
 from tests.helpers import odd_dir, sf_dir
 
 FOLDERS = ["sf0.01", "odd"]

@@ -3,13 +3,11 @@ and typed-result validation."""
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from leadspark.functions.timebuckets import resolve_time_range
 from leadspark.operators import mapping as M
