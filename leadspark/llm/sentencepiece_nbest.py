@@ -67,15 +67,16 @@ class Pieces:
         self.unknown = model.unk_id()
         self.cuts = self._cuts()
         self.n_best = n_best
-        self.memo = Memo(lambda part: self.search(part, n_best), limit=500_000)
+        self.memo = Memo(self._choices, limit=500_000)
 
     def _cuts(self) -> re.Pattern:
         """Matches the parts between places that no piece spans."""
         whole = "\n".join(self.ids)
         if re.search(r"[^ \n] ", whole):
             return re.compile(r".+", re.S)
-        ends = "".join(c for c in PUNCTUATION if not re.search(rf"[^\W_]{re.escape(c)}", whole))
-        word = rf" *[^\W_]++(?=[{re.escape(ends)}])|" if ends else ""
+        ends = re.escape(PUNCTUATION)
+        joined = "".join(sorted(set(re.findall(rf"([^\W_])(?=[{ends}])", whole))))
+        word = rf" *[^\W_]++{f'(?<![{joined}])' if joined else ''}(?=[{ends}])|"
         line = "" if any("\n" in piece for piece in self.ids) else r"\n"
         return re.compile(rf"{word} *[^ {line}]+| +" + (rf"|{line}" if line else ""))
 
@@ -85,16 +86,15 @@ class Pieces:
         get = self.endings.get
         best, into = [0.0], [[]]  # per position: the best score, and the pieces that end there
         for end in range(1, len(text) + 1):
-            edges = []
-            for start in range(end - 1, -1, -1):
+            start = end - 1
+            piece = get(text[start:end], False)
+            known = piece or self._spelled(text[start])
+            edges = [(best[start] + known[1], start, known)]
+            while piece is not False and start:
+                start -= 1
                 piece = get(text[start:end], False)
                 if piece:
                     edges.append((best[start] + piece[1], start, piece))
-                elif piece is False:
-                    break
-            if text[end - 1] not in self.ids:
-                piece = self._spelled(text[end - 1])
-                edges.append((best[end - 1] + piece[1], end - 1, piece))
             into.append(edges)
             best.append(max(edges)[0])
         found, tie = [], 0
@@ -118,24 +118,29 @@ class Pieces:
         coded = char.encode("utf-8", "surrogatepass")
         return b"".join(_packed(self.bytes.get(b, self.unknown)) for b in coded), self.byte_score * len(coded)
 
+    def _choices(self, part: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
+        """The best segmentation of a part (score, ids), what the second
+        choice loses against it, and all choices."""
+        found = tuple(self.search(part, self.n_best))  # tuples of plain values cost the garbage collector nothing
+        return *found[0], found[0][0] - found[1][0] if len(found) > 1 else math.inf, found
+
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a whole text as (score, ids).  Beside the
         best one, only the parts that lose least by their second choice can
         differ."""
         parts = list(map(self.memo.__getitem__, self.cuts.findall(f" {text}"))) if text else []
-        ids = [p[0][1] for p in parts]
-        score = math.fsum(p[0][0] for p in parts)
+        scores, ids, losses, found = zip(*parts, strict=True) if parts else ((), (), (), ())
+        score = math.fsum(scores)
         choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
         if self.n_best > 1:
-            least = heapq.nsmallest(self.n_best - 1, ((p[0][0] - p[1][0], i) for i, p in enumerate(parts) if len(p) > 1))
-            for _, i in least:
-                more = [(lost + parts[i][0][0] - other[0], chosen | {i: n}) for lost, chosen in choices for n, other in enumerate(parts[i]) if n]
+            for i in heapq.nsmallest(self.n_best - 1, range(len(parts)), key=losses.__getitem__):
+                more = [(lost + scores[i] - other[0], chosen | {i: n}) for lost, chosen in choices for n, other in enumerate(found[i]) if n]
                 choices = sorted(choices + more, key=lambda c: c[0])[: self.n_best]
         results = []
         for lost, chosen in choices:
-            changed = ids.copy()
+            changed = list(ids)
             for i, n in chosen.items():
-                changed[i] = parts[i][n][1]
+                changed[i] = found[i][n][1]
             results.append((score - lost, np.frombuffer(b"".join(changed), dtype="<i4")))
         return results
 

@@ -279,7 +279,7 @@ def test_piece_segmentations_are_the_best_ones():
                 for before, path in every(text, start):
                     yield before + score, path + ids
 
-    for text in ("the house, is", "a.b\nc  d", "▁x é漢"):
+    for text in ("the house, is", "a.b\nc  d", "▁x é漢", "x². an s."):
         want = sorted(every(f" {text}", len(text) + 1), key=lambda x: -x[0])[:4]
         got = pieces.encode(text)
         assert np.allclose([s for s, _ in got], [s for s, _ in want]) and got[0][1].tobytes() == want[0][1]
