@@ -32,9 +32,18 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
 SEPARATORS = frozenset(".-_*~'`,/\\")
+#: Signs beside a word that don't belong to it.
+AROUND = "\"'()[]{}<>.,;:?*%&#~-_/\\"
 SIGN_COST, SEPARATOR_COST, REPEAT_COST = 1.0, 0.5, 0.5
+#: Letters without an accent to take off.
+PLAIN_LETTERS = {"ß": "s", "æ": "a", "œ": "o", "ø": "o", "ł": "l", "đ": "d"}
+DOUBLED = re.compile(r"(.)\1")
+#: Digits with the signs of amounts, dates and phone numbers are numbers.
+NUMBER = re.compile(r"[+(€£$]*\d[\d.,:()/+-]*[€£$!]*")
 #: Three or more single characters, each followed by one space.
 SPREAD = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+#: Letters that are words; beside a spread-out word they may not belong to it.
+ONE_LETTER_WORDS = frozenset("aàeioóuyAÀEIOÓUY")
 #: Labelled documents per class that word weights are taken from, about.
 TRAINING_ROWS = 4_000
 PREFIXES = (4, 5, 6)
@@ -82,28 +91,35 @@ def character_model(docs: DataFrame, text_col: str = "text") -> bytes:
     return np.log(p).astype(np.float16).tobytes()
 
 
-def _folded(char: str) -> str:
-    at = int(_letters()[ord(char)])
-    return chr(96 + at) if at else char
+@lru_cache(maxsize=1)
+def _unaccented() -> dict[int, str | None]:
+    """For ``str.translate``: accented letters to a-z, combining accents to nothing."""
+    table = _letters()
+    return {i: chr(96 + table[i]) for i in range(0x80, 0x250) if table[i]} | {i: None for i in range(0x300, 0x370)} | str.maketrans(PLAIN_LETTERS)
 
 
-def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a token: the best path through the
-    lattice of its characters' readings.  A token of letters without long
-    repeats is its own plain word."""
-    word = token.lower().strip("\"'()[]{}<>.,;:?*%&#~-_/\\").rstrip("!")
+def _bare(token: str) -> str:
+    """A token in lower case without accents and the signs around it."""
+    word = token.lower().lstrip(AROUND).rstrip(AROUND + "!")
     if word.endswith("$$$"):
         word = word.rstrip("$")
-    if word.isalpha() and not re.search(r"(.)\1\1", word):
+    return word if word.isascii() else word.translate(_unaccented())
+
+
+def restore(token: str, model: np.ndarray) -> str:
+    """The likeliest plain word behind a token: the best path through the
+    lattice of its characters' readings.  Numbers, single signs and words with
+    letters that the model doesn't know stand for themselves."""
+    word = _bare(token)
+    if word.isalpha() and not DOUBLED.search(word):
         return word
-    if not any(c.isalpha() for c in word):
+    if len(word) < 2 or NUMBER.fullmatch(word) or any(c.isalpha() and not "a" <= c <= "z" for c in word):
         return word
     # Per context of three letters the cheapest path: (cost, (last letter, path before)).
     paths: dict[tuple[int, int, int], tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
     before = ""
     for char in word:
-        plain = _folded(char)
-        readings = [(plain, 0.0)] if "a" <= plain <= "z" else [(x, SIGN_COST) for x in LOOKALIKES.get(char, "")]
+        readings = [(char, 0.0)] if "a" <= char <= "z" else [(x, SIGN_COST) for x in LOOKALIKES.get(char, "")]
         skip = SEPARATOR_COST if char in SEPARATORS else REPEAT_COST if char == before else None
         if not readings and skip is None:
             skip = 2 * SIGN_COST
@@ -126,10 +142,23 @@ def restore(token: str, model: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
+def _joined(run: str) -> list[str]:
+    """A spread-out word, also without what may be words or signs beside it."""
+    first, last = 0, len(run)
+    starts, ends = [first], [last]
+    while len(starts) < 3 and last - first > 5 and (run[first] in ONE_LETTER_WORDS or not run[first].isalpha()):
+        first += 2
+        starts.append(first)
+    while len(ends) < 3 and last - first > 5 and (run[last - 1] in ONE_LETTER_WORDS or not run[last - 1].isalpha()):
+        last -= 2
+        ends.append(last)
+    return [run[i:j].replace(" ", "") for i in starts for j in ends]
+
+
 def tokens(text: str | None) -> list[str]:
     """The words of a text, and spread-out words joined."""
     text = text or ""
-    return WORDS.findall(text) + [m[0].replace(" ", "") for m in SPREAD.finditer(text)]
+    return WORDS.findall(text) + [word for m in SPREAD.finditer(text) for word in _joined(m[0])]
 
 
 def _features(word: str) -> list[int]:

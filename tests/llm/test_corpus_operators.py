@@ -109,6 +109,19 @@ def test_disguised_words_are_restored_and_scored(spark, odd, none):
     assert toxicity.train(none, data.limit(0))["weights"] == {}
 
 
+def test_doubled_accented_and_spread_letters_are_read(spark):
+    # Made-up texts; "stupid" and "scum" stand for words that mark toxic ones.
+    rng = random.Random(12)
+    rows = [(i, words(rng, "the an in on re st ou ba", 40) + (" stupid " if i % 6 == 0 else " scum " if i % 6 == 3 else " class "), int(i % 3 == 0)) for i in range(600)]
+    data = prepare(spark).createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(data, data)
+    bad = ["stuupid", "stüpïd", "stu\u0301pid", "you are a s t u p i d man", "a - s t u p i d", "$(um", "stupid,!!"]
+    good = ["the class", "on 5 2025 1,000 $455", "i a o", "| | | |", "漢漢字 Дом"]
+    texts = spark.createDataFrame(list(enumerate(bad + good)), "id int, text string")
+    scores = texts.select("id", toxicity.score(F.col("text"), model).alias("p")).orderBy("id").toPandas().p
+    assert list(scores >= 0.5) == [True] * len(bad) + [False] * len(good)
+
+
 def test_languages_of_held_out_texts(spark, odd, none):
     rng = random.Random(3)
     kinds = {"aa": "the an ing on re st", "bb": "sch ung der ein keit", "cc": "ción que los as mente"}
