@@ -5,7 +5,7 @@ that went through a noisy channel: letters became look-alike signs, were
 repeated or spread out.  A Viterbi search over the lattice of possible letters
 finds the likeliest plain word under a character model of the corpus.  The
 restored words are then scored with what the labelled documents say about
-words and word beginnings.
+words and word beginnings; weak evidence from several of them adds up.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import math
 import re
 import unicodedata
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,8 +46,10 @@ ONE_LETTER_WORDS = frozenset("aàeioóuyAÀEIOÓUY")
 #: Labelled documents per class that word weights are taken from, about.
 TRAINING_ROWS = 4_000
 PREFIXES = (4, 5, 6)
-#: Evidence that a mark must have.
-SURE = 25.0
+#: Evidence that a mark must have, alone, to be weighed with the others.
+LEAST_EVIDENCE = 8.0
+#: Cost of a mark's weight, and the most that one mark may weigh.
+WEIGHT_COST, MOST_WEIGHT = 0.1, 6.0
 
 
 @lru_cache(maxsize=1)
@@ -67,16 +68,26 @@ def character_model(docs: DataFrame, text_col: str = "text") -> bytes:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(27**4, dtype=np.int64)
+
+        def add(texts: list[str]) -> None:
+            codes = np.frombuffer(f"   {'   '.join(texts)} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
+            s = _letters()[codes]
+            s = np.r_[0, 0, s[np.r_[True, (s[1:] > 0) | (s[:-1] > 0)]]]
+            # Letters before the last boundary don't belong to the context.
+            c, b = s[2:-1], s[1:-2] * (s[2:-1] > 0)
+            a = s[:-3] * (b > 0)
+            total[:] += np.bincount(((a * 27 + b) * 27 + c) * 27 + s[3:], minlength=27**4)
+
+        # Many texts at once, but never all of a batch of long ones.
+        waiting, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                codes = np.frombuffer(f"   {text or ''} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
-                s = _letters()[codes]
-                s = s[np.r_[True, (s[1:] > 0) | (s[:-1] > 0)]]
-                if len(s) > 4:
-                    # Letters before the last boundary don't belong to the context.
-                    c, b = s[2:-1], s[1:-2] * (s[2:-1] > 0)
-                    a = s[:-3] * (b > 0)
-                    total += np.bincount(((a * 27 + b) * 27 + c) * 27 + s[3:], minlength=27**4)
+                waiting.append(text or "")
+                size += len(waiting[-1])
+                if size > 1_000_000:
+                    add(waiting)
+                    waiting, size = [], 0
+        add(waiting)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"gram": at.astype(np.int32), "n": total[at]})
 
@@ -198,33 +209,51 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col:
     )
     totals = {r["y"]: r["count"] for r in single.groupBy("y").count().collect()}
     counts = single.select("y", F.explode("marks").alias("mark")).groupBy("mark").agg(F.sum("y").alias("bad"), F.sum(1 - F.col("y")).alias("good"))
+    found = [r["mark"] for r in counts.where(F.col("bad") >= 5).toLocalIterator() if _evidence(r["bad"], r["good"], totals) > LEAST_EVIDENCE]
     prior = math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
-    found = {r["mark"]: _strength(r["bad"], r["good"], totals) for r in counts.where(F.col("bad") >= 5).toLocalIterator()}
-    found = {mark: (weight, sure) for mark, (weight, sure) in found.items() if sure > SURE and weight + prior > 2.5}
-    marked = single.where("y = 1").select(F.filter("marks", lambda m: m.isin(list(found))).alias("marks")).collect() if found else []
-    chosen = _covering([set(r["marks"]) for r in marked], found, totals) | {mark for mark, (_, sure) in found.items() if sure > 8 * SURE}
-    return {"characters": characters, "weights": {mark: found[mark][0] for mark in chosen}, "prior": prior}
+    if not found:
+        return {"characters": characters, "weights": {}, "prior": prior}
+    candidates = np.array(sorted(found))
 
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"y": batch["y"], "at": [np.flatnonzero(np.isin(candidates, m, assume_unique=True)).astype(np.int32) for m in batch["marks"]]})
 
-def _strength(bad: int, good: int, totals: dict[int, int]) -> tuple[float, float]:
-    """Log-odds of a mark found in so many documents of each label, and how
-    sure it is that it points to the bad ones (as in a likelihood-ratio test)."""
-    all_bad, all_good = totals.get(1, 0) + 1, totals.get(0, 0) + 1
-    in_bad = (bad + 0.5) / all_bad
-    return math.log(in_bad * all_good / (good + 0.5)), 2 * bad * math.log(in_bad * (all_bad + all_good) / (bad + good + 0.5))
+    marked = single.select("y", "marks").mapInPandas(keep, "y int, at array<int>").toPandas()
+    weights, base = _weigh(list(marked["at"]), marked["y"].to_numpy(dtype=float), len(candidates))
+    base += prior - math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
+    return {"characters": characters, "weights": {int(candidates[i]): float(weights[i]) for i in np.flatnonzero(weights)}, "prior": base}
 
 
-def _covering(documents: list[set[int]], found: dict[int, tuple[float, float]], totals: dict[int, int]) -> set[int]:
-    """The marks that explain the bad ``documents``: again and again the one
-    in most of those not explained yet, while there are enough of them.  Words
-    that only stand beside a mark, as in copies, are left out."""
-    chosen: set[int] = set()
-    while True:
-        count, mark = max(((n, -m) for m, n in Counter(m for marks in documents for m in marks).items()), default=(0, 0))
-        if _strength(count, 0, totals)[1] <= SURE:
-            return chosen
-        chosen.add(-mark)
-        documents = [marks for marks in documents if -mark not in marks]
+def _evidence(bad: int, good: int, totals: dict[int, int]) -> float:
+    """How sure it is that a mark found in so many documents of each label
+    points to the bad ones (as in a likelihood-ratio test)."""
+    all_bad, all_good = totals.get(1, 0) + 1, totals.get(0, 0) + 1
+    return 2 * bad * math.log((bad + 0.5) / all_bad * (all_bad + all_good) / (bad + good + 0.5))
+
+
+def _weigh(documents: list[np.ndarray], bad: np.ndarray, marks: int, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Weights from 0 to MOST_WEIGHT for marks, and the log-odds of a document
+    without any: logistic regression over the marks of each document, with a
+    cost on weights, so that of marks that stand together few are kept."""
+    row = np.repeat(np.arange(len(documents)), [len(d) + 1 for d in documents])
+    column = np.concatenate([np.append(d, marks) for d in documents]).astype(np.int64)
+    cost, low, high = np.full(marks + 1, WEIGHT_COST), np.zeros(marks + 1), np.full(marks + 1, MOST_WEIGHT)
+    cost[marks], low[marks], high[marks] = 0.0, -np.inf, np.inf
+    direction = np.ones(marks + 1)
+    for _ in range(20):
+        direction /= np.linalg.norm(direction)
+        direction = np.bincount(column, np.bincount(row, direction[column])[row], minlength=marks + 1)
+    step = 3.5 / np.linalg.norm(direction)
+    weights = ahead = np.zeros(marks + 1)
+    pace = 1.0
+    for _ in range(steps):
+        error = 1 / (1 + np.exp(-np.bincount(row, ahead[column]))) - bad
+        following = np.clip(ahead - step * (np.bincount(column, error[row], minlength=marks + 1) + cost), low, high)
+        next_pace = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        ahead = following + (pace - 1) / next_pace * (following - weights)
+        weights, pace = following, next_pace
+    return weights[:marks], float(weights[marks])
 
 
 @lru_cache(maxsize=2)
@@ -234,16 +263,24 @@ def _restorer(characters: bytes) -> Memo:
 
 
 def score(text: Column, model: dict) -> Column:
-    """How likely a text is toxic, 0 to 1, from the strongest mark among all
-    its restored words.  A null or empty text has none."""
+    """How likely a text is toxic, 0 to 1, from all marks among its restored
+    words, each counted once.  A null or empty text has none."""
     weights, prior = model["weights"], model["prior"]
     characters = np.frombuffer(model["characters"], dtype=np.float16).reshape(27, 27, 27, 27)
 
+    def marks(token: str) -> tuple[int, ...]:
+        word = _bare(token)
+        if word.isalpha() and len(DOUBLED.findall(word)) == 1:
+            # Only two readings: the search is needed only if one of them has a mark.
+            if not any(f in weights for x in (word, DOUBLED.sub(r"\1", word)) for f in _features(x)):
+                return ()
+        return tuple(f for f in _features(restore(token, characters)) if f in weights)
+
     @pandas_udf("double")
     def judge(texts: pd.Series) -> pd.Series:
-        marks = judge_cache.setdefault("marks", Memo(lambda token: max((weights.get(f, 0.0) for f in _features(restore(token, characters))), default=0.0)))
-        strongest = np.array([max(map(marks.__getitem__, tokens(t)), default=0.0) for t in texts], dtype=float)
-        return pd.Series(1 / (1 + np.exp(-(prior + np.where(strongest > 0, strongest, -2.0)))))
+        known = cache.setdefault("marks", Memo(marks))
+        sums = [sum(weights[f] for f in {f for found in map(known.__getitem__, tokens(t)) if found for f in found}) for t in texts]
+        return pd.Series(1 / (1 + np.exp(-(prior + np.array(sums, dtype=float)))))
 
-    judge_cache: dict[str, Memo] = {}
+    cache: dict[str, Memo] = {}
     return judge(text)

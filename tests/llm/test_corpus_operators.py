@@ -122,6 +122,21 @@ def test_doubled_accented_and_spread_letters_are_read(spark):
     assert list(scores >= 0.5) == [True] * len(bad) + [False] * len(good)
 
 
+def test_weak_marks_of_toxic_texts_add_up(spark):
+    # Made-up words: each stands in half of the toxic texts and in some clean ones.
+    rng = random.Random(13)
+    weak = ["zorg", "blat", "quim", "vexu", "plok", "drun"]
+    rows = []
+    for i in range(1500):
+        toxic = i % 5 == 0
+        marks = [w for w in weak if rng.random() < (0.6 if toxic else 0.06)]
+        rows.append((i, " ".join([words(rng, "the an in on re st ou ba", 30), *marks]), int(toxic)))
+    data = prepare(spark).createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(data, data.where("doc_id < 1000"))
+    out = data.where("doc_id >= 1000").select("toxic", (toxicity.score(F.col("text"), model) >= 0.5).alias("found")).toPandas()
+    assert out[out.toxic == 1].found.mean() > 0.85 and out[out.toxic == 0].found.mean() < 0.05
+
+
 def test_languages_of_held_out_texts(spark, odd, none):
     rng = random.Random(3)
     kinds = {"aa": "the an ing on re st", "bb": "sch ung der ein keit", "cc": "ción que los as mente"}
