@@ -3,16 +3,21 @@
 A page is read once as a stream of parser events.  Each block of text becomes
 a line with the number of tags it took; the ratio of text to tags is smoothed
 over neighbouring lines (Gaussian), and lines above a threshold form the
-content regions.  A region extends over the whole article it lies in, so short
-paragraphs between long ones stay.  Blocks inside menus, headers, footers,
-sidebars, notices, adverts, forms and comments are never content.
+content regions.  A region extends over the whole article it lies in, or else
+the element that holds its blocks, so headlines and short paragraphs stay.
+Blocks inside menus, headers, footers, sidebars, notices, adverts, forms and
+comments are not content.  Where only a class or id says so, an element that
+holds most of the page's text is content all the same.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,34 +29,78 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rb rp rt ruby s samp small span strike strong sub sup time tt u var wbr img br".split()
 )
 #: Elements without content of their own.
-APART = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu figcaption".split())
-#: Roles and words in class or id that mark such elements.
+APART = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split())
+#: Roles that mark such elements.
 APART_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
-APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|nav(?:bar|igation)?|menus?|breadcrumbs?|sidebar|footer|comments?|replies|disqus|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|popup|modal|overlay|skip-link|pagination|pager|widget)(?:$|[\s_-]|\d)",
-    re.I,
+#: Words that name such elements in a class or id, as the last word of a name
+#: ("site-footer") but for words of layout ("related-posts", "sidebar-left").
+APART_WORDS = frozenset(
+    """ad ads advert adverts advertisement adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices nav navbar
+    navigation menu menus breadcrumb breadcrumbs sidebar footer comment comments reply replies disqus newsletter subscribe signup login share sharing
+    social related recommended popup modal overlay skip pagination pager widget""".split()
 )
+LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons center column container content form group header icons inner item items left link links
+    list main outer panel posts right row section slot stories text thread title top unit wrap wrapper""".split()
+)
+#: First words of names that tell what stands in or beside an element.
+ABOUT_OTHERS = frozenset("has have with without no is hide show".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold the blocks of a text side by side.
+HOLDERS = frozenset("body div section article main td".split())
 REGIONS = frozenset(("article", "main"))
 #: Elements that end an open paragraph.
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 SPACE = re.compile(r"\s+")
 
 
+@lru_cache(maxsize=10_000)
+def names_apart(names: str) -> bool:
+    """Whether a class or id names an element without content of its own."""
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[\W\d_]+", name) if w]
+        if words and words[0] in ABOUT_OTHERS:
+            continue
+        while len(words) > 1 and words[-1] in LAYOUT_WORDS:
+            words.pop()
+        if words and words[-1] in APART_WORDS:
+            return True
+    return False
+
+
+class Block(NamedTuple):
+    text: str
+    tags: int
+    region: int
+    #: The element that holds it, and those around it that are apart by name.
+    holder: int
+    named: tuple[int, ...]
+
+
+class Element(NamedTuple):
+    tag: str
+    region: int
+    apart: bool
+    holder: int
+    named: tuple[int, ...]
+
+
 class BlockReader(HTMLParser):
-    """Collects (text, tags, region, apart) for each block of a page."""
+    """Collects the blocks of a page outside the elements that are apart."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool]] = []
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, region, apart
+        self.blocks: list[Block] = []
+        self._open = [Element("", 0, False, 0, ())]
         self._text: list[str] = []
-        self._tags = self._regions = 0
+        self._tags = self._regions = self._elements = 0
 
     def _end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self._text)).strip()
         if text:
-            _, region, apart = self._open[-1]
-            self.blocks.append((text, self._tags, region, apart))
+            _, region, apart, holder, named = self._open[-1]
+            if not apart:
+                self.blocks.append(Block(text, self._tags, region, holder, named))
             self._tags = 0
         self._text = []
 
@@ -65,15 +114,18 @@ class BlockReader(HTMLParser):
             return
         if tag in CLOSES_P:
             self._close("p")
-        _, region, apart = self._open[-1]
+        _, region, apart, holder, named = self._open[-1]
+        self._elements += 1
+        if tag in HOLDERS:
+            holder = self._elements
         if tag in REGIONS and not apart:
             self._regions += 1
             region = self._regions
         own = dict(attrs)
         apart = apart or tag in APART or tag == "header" and not region or (own.get("role") or "").lower() in APART_ROLES or "hidden" in own
-        if not apart and tag not in ("html", "body", "article", "main"):
-            apart = any(APART_NAMES.search(own.get(k) or "") for k in ("class", "id"))
-        self._open.append((tag, region, apart))
+        if not apart and tag not in ("html", "body", "article", "main") and tag not in HEADINGS and any(names_apart(own.get(k) or "") for k in ("class", "id")):
+            named = (*named, self._elements)
+        self._open.append(Element(tag, region, apart, holder, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -85,7 +137,7 @@ class BlockReader(HTMLParser):
         """Leave ``tag`` and what is still open inside it; a paragraph or an
         inline element only within the block that holds it."""
         for at in range(len(self._open) - 1, 0, -1):
-            name = self._open[at][0]
+            name = self._open[at].tag
             if name == tag:
                 if tag not in INLINE:
                     self._end_block()
@@ -110,24 +162,39 @@ def smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
     return np.convolve(values, kernel)[reach : reach + len(values)] / weights
 
 
+def _without_named(blocks: list[Block]) -> list[Block]:
+    """The blocks outside elements that are apart by name.  Such an element
+    counts as content if it holds most of the text and no article is outside."""
+    sizes: Counter[int] = Counter()
+    articles: Counter[int] = Counter()
+    for block in blocks:
+        for element in block.named:
+            sizes[element] += len(block.text)
+            articles[element] += block.region > 0
+    total, all_articles = sum(len(b.text) for b in blocks), sum(b.region > 0 for b in blocks)
+    content = {e for e, size in sizes.items() if 2 * size > total and articles[e] == all_articles}
+    return [b for b in blocks if content.issuperset(b.named)]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's content regions, joined by blank lines; empty
     for a null page or one without text."""
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
-    blocks = [b for b in reader.blocks if not b[3]]
+    blocks = _without_named(reader.blocks)
     if not blocks:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in blocks], dtype=float)
+    ratios = np.array([len(b.text) / max(1, b.tags) for b in blocks], dtype=float)
     smooth = smoothed(ratios)
     dense = smooth >= min(smooth.mean(), smooth.std()) if len(blocks) > 1 else np.ones(1, dtype=bool)
-    regions = np.array([region for _, _, region, _ in blocks])
+    regions = np.array([b.region for b in blocks])
     inside = np.isin(regions, regions[dense & (regions > 0)])
     if not inside.any():
-        at = np.flatnonzero(dense)
+        holders = np.array([b.holder for b in blocks])
+        at = np.flatnonzero(np.isin(holders, holders[dense]))
         inside[at[0] : at[-1] + 1] = True
-    return "\n\n".join(blocks[i][0] for i in np.flatnonzero(inside))
+    return "\n\n".join(blocks[i].text for i in np.flatnonzero(inside))
 
 
 def extract(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

@@ -76,6 +76,33 @@ def test_pages_without_an_article_or_text(spark):
     assert html_text.extract(pages.limit(0)).count() == 0
 
 
+LONG = "A sentence that is long enough to count as content of the page. " * 3
+
+
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "post comments-open", "widget"])
+def test_wrappers_named_after_other_parts_keep_their_text(wrapper):
+    page = f"<body><div class='{wrapper}'><h1>Headline</h1><p>{LONG}</p><div class='sidebar-left'><p>Aside</p></div><p>{LONG}</p></div></body>"
+    assert html_text.main_text(page) == f"Headline\n\n{LONG.strip()}\n\n{LONG.strip()}"
+
+
+def test_sections_headings_and_captions_of_an_article_stay():
+    parts = [f"<section id='{i}'><h2 id='share'>{i}</h2><p>{LONG}</p></section>" for i in ("related-work", "social-impact", "share-prices")]
+    page = f"<article>{''.join(parts)}<figure><img><figcaption>A caption</figcaption></figure><div class='related-posts'><p>More</p></div></article>"
+    want = [x for i in ("related-work", "social-impact", "share-prices") for x in (i, LONG.strip())] + ["A caption"]
+    assert html_text.main_text(page).split("\n\n") == want
+
+
+def test_short_blocks_at_the_edges_of_a_text_stay():
+    texts = ["A headline", "By someone", *[LONG.strip() * 2] * 8, "Short end.", "Bye."]
+    page = "<body><div class='menu'>Home</div><div>" + "".join(f"<p>{t}</p>" for t in texts) + "</div><div><p>Imprint</p></div></body>"
+    assert html_text.main_text(page).split("\n\n") == texts
+
+
+def test_long_comments_are_no_content():
+    page = f"<article><p>{LONG}</p></article><div id='comments'><article><p>{LONG * 5}</p></article></div>"
+    assert html_text.main_text(page) == LONG.strip()
+
+
 # ---- classifiers -------------------------------------------------------------
 
 
