@@ -41,6 +41,10 @@ def language_prototypes(docs: DataFrame) -> dict[str, list[float]]:
     return language_id.train(docs.where(~_held_out(LANGUAGE_FOLDS, LANGUAGE_HELD_OUT)))
 
 
+def least_language_scores(docs: DataFrame, prototypes: dict[str, list[float]]) -> dict[str, list[float]]:
+    return language_id.least_scores(docs.where(~_held_out(LANGUAGE_FOLDS, LANGUAGE_HELD_OUT)), prototypes)
+
+
 def _scored(docs: DataFrame, score, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", _held_out(LABEL_FOLDS, LABEL_HELD_OUT).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

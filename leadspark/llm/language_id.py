@@ -25,6 +25,10 @@ SYMBOLS = 32
 UNKNOWN = "und"
 #: Labelled texts that the prototypes are built from, about.
 TRAINING_ROWS = 20_000
+#: Texts are compared with those of about their length: up to twice as long.
+LENGTHS = 16
+#: This share of a language's own texts is less like it than is asked for.
+UNLIKE_SHARE = 0.01
 
 
 @lru_cache(maxsize=1)
@@ -64,11 +68,16 @@ def text_vector(text: str | None) -> np.ndarray | None:
     return vector / max(float(np.linalg.norm(vector)), 1e-9)
 
 
+def _known(docs: DataFrame, rows: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """About ``rows`` rows whose language is known, as id, lang and text."""
+    known = docs.where(F.col(lang_col).isNotNull())
+    return hashed_sample(known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), "id", rows)
+
+
 def train(docs: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
     """Prototype per language from about ``rows`` rows of ``docs`` whose
     language is known; empty if there are none."""
-    known = docs.where(F.col(lang_col).isNotNull())
-    sample = hashed_sample(known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), "id", rows)
+    sample = _known(docs, rows, id_col, text_col, lang_col)
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,3 +117,29 @@ def predict(text: Column, prototypes: dict[str, list[float]]) -> Column:
         return pd.DataFrame(out, columns=["lang", "score"])
 
     return identify(text)
+
+
+def _length(text: Column) -> Column:
+    return F.least(F.floor(F.log2(F.greatest(F.char_length(text), F.lit(1)))), F.lit(LENGTHS - 1)).cast("int")
+
+
+def least_scores(docs: DataFrame, prototypes: dict[str, list[float]], rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
+    """Per language and length, the score that all but UNLIKE_SHARE of its own
+    texts reach.  Lengths without texts take the score of the next shorter
+    ones, or 0."""
+    sample = _known(docs, rows, id_col, text_col, lang_col)
+    scored = sample.select("lang", _length(F.col("text")).alias("length"), predict(F.col("text"), prototypes).alias("found")).where("found.lang = lang")
+    least = {(r["lang"], r["length"]): r["score"] for r in scored.groupBy("lang", "length").agg(F.percentile("found.score", F.lit(UNLIKE_SHARE)).alias("score")).collect()}
+    scores: dict[str, list[float]] = {}
+    for lang in prototypes:
+        scores[lang] = []
+        for length in range(LENGTHS):
+            scores[lang].append(least.get((lang, length), scores[lang][-1] if length else 0.0))
+    return scores
+
+
+def is_known(text: Column, found: Column, least: dict[str, list[float]]) -> Column:
+    """Whether a text is as much like the language ``found`` for it as that
+    language's own texts of its length are."""
+    by_language = F.create_map(*[F.lit(x) for lang, scores in least.items() for x in (lang, scores)])
+    return F.coalesce(found["score"] >= by_language[found["lang"]][_length(text)], F.lit(False))

@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leadspark.llm import fingerprints, html_text, language_id, mixing, quality, sentencepiece_nbest, simhash, token_files, toxicity, vp_tree
 from leadspark.llm.common import prepare
 from leadspark.session import work_dir
@@ -177,6 +178,16 @@ def test_languages_of_held_out_texts(spark, odd, none):
     assert language_id.train(none) == {}
 
 
+def test_texts_in_a_language_never_learned_go(spark):
+    rng = random.Random(14)
+    kinds = {"aa": "the an ing on re st", "bb": "sch ung der ein keit", None: "ción que los as mente"}
+    rows = [(i, words(rng, syllables, rng.choice([12, 30, 200])), lang) for i, (lang, syllables) in enumerate(list(kinds.items()) * 200)]
+    data = prepare(spark).createDataFrame([*rows, (900, "12 !", "aa"), (901, None, "aa")], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_language(spark, data, "").select("doc_id").collect()}
+    shares = {lang: np.mean([i in kept for i, _, x in rows if x == lang]) for lang in kinds}
+    assert shares["aa"] > 0.95 and shares["bb"] > 0.95 and shares[None] < 0.02 and not kept & {900, 901}
+
+
 # ---- vectors -----------------------------------------------------------------
 
 
