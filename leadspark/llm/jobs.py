@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.llm import fingerprints, html_text, language_id, mixing, quality, sentencepiece_nbest, simhash, token_files, toxicity, vp_tree
+from leadspark.llm import fingerprints, html_text, importance, language_id, mixing, quality, sentencepiece_nbest, simhash, token_counts, token_files, toxicity, vp_tree
 from leadspark.llm.common import fold, prepare
 from leadspark.session import work_dir
 from leadspark.sources.tables import read_table
@@ -108,3 +108,13 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the benchmark's words."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document, and whether they exceed the context."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
