@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from leadspark.llm.common import written
+
 #: States by the role read last.
 NONE, SYSTEM, USER, ASSISTANT = STATES = range(4)
 #: What an edit costs; a kept or recast turn that is cut short costs more.
@@ -187,13 +189,14 @@ def repair(rows: DataFrame, stretch: int = STRETCH) -> DataFrame:
     summed_up = pandas_udf(_summed_up, "array<struct<start: int, end: int, cost: long, rank: int>>")
     crossed = pandas_udf(_crossed, "array<int>")
     repaired = pandas_udf(_repaired, "array<struct<edits: string, cost: long, roles: array<string>>>")
-    marked = _marked(rows)
+    marked = written(_marked(rows), "marked-turns")
     must_go = F.coalesce(F.col("fault").isin("blank", "duplicate"), F.lit(False))
     # A deletion changes no state and comes before inserted turns, so rows that must go don't affect the others.
     gone = marked.where(must_go).select("*", F.expr("repeat('D', int(copies))").alias("edits"), (F.col("copies") * DELETE).alias("cost"), F.expr("cast(array() as array<struct<role: string, text: string>>)").alias("turns"))
 
     turn = F.struct("place", "role", "text", "copies", "fault", F.substring("role", 1, 1).alias("initial"), F.col("fault").isNotNull().alias("cut_short"))
     stretches = marked.where(~must_go).groupBy("conv_id", F.floor(F.col("place") / stretch).alias("stretch")).agg(F.sort_array(F.collect_list(turn)).alias("rows"))
+    stretches = written(stretches, "stretches")
     kinds = F.transform("rows", lambda r: F.struct(r["initial"].alias("initial"), r["cut_short"].alias("cut_short")))
     ways = stretches.select("conv_id", F.struct("stretch", summed_up(kinds).alias("moves")).alias("way")).groupBy("conv_id").agg(F.sort_array(F.collect_list("way")).alias("ways"))
     ways = ways.withColumn("states", crossed("ways")).select(F.col("conv_id").alias("of"), "states", F.posexplode("ways.stretch").alias("nth", "part"))
