@@ -4,6 +4,7 @@ tables, training folds and bounded training samples."""
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,19 @@ def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 7) -> DataFram
 
 
 class Memo(dict):
-    """Results of ``compute`` by argument, forgotten all at once when there
-    are ``limit`` of them, so that a worker's memory stays bounded."""
+    """Results of ``compute`` by text.  When there are ``limit`` of them the
+    older half is forgotten, and those of very long texts are never kept, so
+    that a worker's memory stays bounded."""
 
-    def __init__(self, compute, limit: int = 400_000):
+    def __init__(self, compute, limit: int = 400_000, longest: int = 100):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._longest = compute, limit, longest
 
     def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= self._longest:
+            if len(self) >= self._limit:
+                for old in list(islice(self, self._limit // 2)):
+                    del self[old]
+            self[key] = value
         return value

@@ -87,8 +87,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The two best segmentations of every document into pieces."""
-    return sentencepiece_nbest.encode(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), n_best=2)
+    """The two best segmentations of every document into pieces, and the text
+    that each decodes to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return sentencepiece_nbest.decode(sentencepiece_nbest.encode(_table(spark, folder, "documents"), model, n_best=2), model, n_best=2)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,25 +34,25 @@ UNLIKE_SHARE = 0.01
 @lru_cache(maxsize=1)
 def _symbols() -> np.ndarray:
     """The symbol of every code point."""
-    table = np.array([27 + i % 5 if chr(i).isalpha() else 0 for i in range(0x110000)], dtype=np.int32)
+    table = np.array([27 + i % 5 if chr(i).isalpha() else 0 for i in range(0x110000)], dtype=np.int8)
     table[ord("a") : ord("z") + 1] = np.arange(1, 27)
     return table
 
 
 @lru_cache(maxsize=1)
 def trigram_vectors() -> np.ndarray:
-    """One row for each of SYMBOLS ** 3 trigrams."""
+    """One row for each of SYMBOLS ** 3 trigrams, a byte for each dimension."""
     letters = np.random.default_rng(1).choice(np.array([-1, 1], dtype=np.int8), (SYMBOLS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     bound = first[:, None, None, :] * second[None, :, None, :] * letters[None, None, :, :]
-    return bound.reshape(-1, DIMENSIONS).astype(np.float32)
+    return bound.reshape(-1, DIMENSIONS)
 
 
 def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """(trigrams, counts) around the letters of a text, in lower case; empty
     if it has none."""
     codes = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    s = _symbols()[codes]
+    s = _symbols()[codes].astype(np.int32)
     ids = ((s[:-2] << 10) | (s[1:-1] << 5) | s[2:])[s[1:-1] > 0]
     counts = np.bincount(ids, minlength=1)
     found = np.flatnonzero(counts)
@@ -64,7 +64,7 @@ def text_vector(text: str | None) -> np.ndarray | None:
     found, counts = trigrams(text)
     if not len(found):
         return None
-    vector = counts @ trigram_vectors()[found]
+    vector = counts @ trigram_vectors()[found].astype(np.float32)
     return vector / max(float(np.linalg.norm(vector)), 1e-9)
 
 

@@ -40,10 +40,12 @@ def _word_code(word: str) -> int:
     return zlib.crc32(shape.encode("utf-8", "surrogatepass")) % SHAPES | min(len(word), 31) << 7 | (zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) & 0xFFFFFF) << 12
 
 
-_codes = Memo(_word_code)
+def word_codes() -> Memo:
+    """Remembers the codes of words for as long as one task reads texts."""
+    return Memo(_word_code, limit=150_000)
 
 
-def passages(text: str | None) -> np.ndarray:
+def passages(text: str | None, codes_of: Memo) -> np.ndarray:
     """A row of features for each passage of PASSAGE words; one row of zeros
     for a text without words."""
     words = WORDS.findall(text or "")
@@ -51,7 +53,7 @@ def passages(text: str | None) -> np.ndarray:
         return np.zeros((1, FEATURES), dtype=np.float32)
     count = -(-len(words) // PASSAGE)
     codes = np.full(count * PASSAGE, -1, dtype=np.int64)
-    codes[: len(words)] = np.fromiter(map(_codes.__getitem__, words), dtype=np.int64, count=len(words))
+    codes[: len(words)] = np.fromiter(map(codes_of.__getitem__, words), dtype=np.int64, count=len(words))
     there = codes >= 0
     row = np.repeat(np.arange(count), PASSAGE)
     sizes = there.reshape(count, PASSAGE).sum(axis=1)
@@ -122,8 +124,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col:
     sample = F.broadcast(hashed_sample(known, "id", rows))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = word_codes()
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "y": batch["y"], "bag": [passages(t).astype(np.float16).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "y": batch["y"], "bag": [passages(t, codes).astype(np.float16).tobytes() for t in batch["text"]]})
 
     rows_ = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
     data = rows_.mapInPandas(encode, "id long, y int, bag binary").toPandas().sort_values(["id", "bag"])
@@ -136,11 +139,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col:
 def score(text: Column, model: dict[str, np.ndarray]) -> Column:
     """How likely a text is of good quality, 0 to 1, from all its passages."""
 
+    codes = word_codes()
+
     @pandas_udf("double")
     def judge(texts: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series(dtype=float)
-        bags = [passages(t) for t in texts]
+        bags = [passages(t, codes) for t in texts]
         starts = np.r_[0, np.cumsum([len(b) for b in bags])[:-1]]
         return pd.Series(_forward(model, np.concatenate(bags), starts)["p"].astype(float))
 

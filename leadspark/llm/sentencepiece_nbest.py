@@ -42,6 +42,7 @@ class Pieces:
     """Vocabulary of a SentencePiece model file and searches over it."""
 
     def __init__(self, model_file: str, n_best: int = 1) -> None:
+        import ahocorasick
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -55,8 +56,10 @@ class Pieces:
             raw = {i: -math.log(r + RANK_OFFSET) - total for i, r in ranks.items()}
         # A space stands for the mark of a word's beginning, so a text that has the mark itself comes back as it was.
         self.ids = {names[i].replace("▁", " "): (_packed(i), raw[i]) for i in normal}
-        # All endings of pieces: a search from right to left stops where no piece can begin.
-        self.endings = {name[i:]: None for name in self.ids for i in range(1, len(name))} | self.ids
+        self.matches = ahocorasick.Automaton()
+        for name, (packed, score) in self.ids.items():
+            self.matches.add_word(name, (len(name), score, packed))
+        self.matches.make_automaton()
         self.bytes = {int(names[i][3:5], 16): i for i in range(len(names)) if model.is_byte(i)}
         self.byte_score = min(raw[i] for i in single or normal) - 1
         self.parts_of = [b""] * len(names)
@@ -67,7 +70,7 @@ class Pieces:
         self.unknown = model.unk_id()
         self.cuts = self._cuts()
         self.n_best = n_best
-        self.memo = Memo(self._choices, limit=500_000)
+        self.memo = Memo(self._choices, limit=250_000)
 
     def _cuts(self) -> re.Pattern:
         """Matches the parts between places that no piece spans."""
@@ -83,40 +86,47 @@ class Pieces:
     def search(self, text: str, n_best: int) -> list[tuple[float, bytes]]:
         """The ``n_best`` segmentations of ``text`` (all, if fewer), best
         first, as (score, ids as little-endian 32-bit integers)."""
-        get = self.endings.get
-        best, into = [0.0], [[]]  # per position: the best score, and the pieces that end there
+        into: list[list[tuple[int, float, bytes]]] = [[] for _ in range(len(text) + 1)]  # the pieces that end at each position
+        for last, piece in self.matches.iter(text):
+            into[last + 1].append(piece)
+        best, chosen = [0.0], [None]
         for end in range(1, len(text) + 1):
-            start = end - 1
-            piece = get(text[start:end], False)
-            known = piece or self._spelled(text[start])
-            edges = [(best[start] + known[1], start, known)]
-            while piece is not False and start:
-                start -= 1
-                piece = get(text[start:end], False)
-                if piece:
-                    edges.append((best[start] + piece[1], start, piece))
-            into.append(edges)
-            best.append(max(edges)[0])
+            if text[end - 1] not in self.ids:
+                into[end].append(self._spelled(text[end - 1]))
+            top = -math.inf
+            for piece in into[end]:
+                score = best[end - piece[0]] + piece[1]
+                if score > top:
+                    top, through = score, piece
+            best.append(top)
+            chosen.append(through)
         found, tie = [], 0
         heap = [(-best[-1], 0, len(text), 0.0, None)]
         while heap and len(found) < n_best:
             _, _, at, behind, path = heapq.heappop(heap)
-            if at == 0:
-                ids = []
-                while path:
-                    ids.append(path[0])
-                    path = path[1]
-                found.append((behind, b"".join(ids)))
-                continue
-            for ahead, start, piece in into[at] if n_best > 1 else (max(into[at]),):
-                tie -= 1
-                heapq.heappush(heap, (-(ahead + behind), tie, start, behind + piece[1], (piece[0], path)))
+            while at:
+                # The best piece costs nothing against the forecast, so it is followed at once; the others wait.
+                if len(found) + 1 < n_best:
+                    for piece in into[at]:
+                        if piece is not chosen[at]:
+                            size, score, packed = piece
+                            tie -= 1
+                            heapq.heappush(heap, (-(best[at - size] + behind + score), tie, at - size, behind + score, (packed, path)))
+                size, score, packed = chosen[at]
+                at -= size
+                behind += score
+                path = (packed, path)
+            ids = []
+            while path:
+                packed, path = path
+                ids.append(packed)
+            found.append((behind, b"".join(ids)))
         return found
 
-    def _spelled(self, char: str) -> tuple[bytes, float]:
+    def _spelled(self, char: str) -> tuple[int, float, bytes]:
         """The byte pieces of a character that is no piece itself."""
         coded = char.encode("utf-8", "surrogatepass")
-        return b"".join(_packed(self.bytes.get(b, self.unknown)) for b in coded), self.byte_score * len(coded)
+        return 1, self.byte_score * len(coded), b"".join(_packed(self.bytes.get(b, self.unknown)) for b in coded)
 
     def _choices(self, part: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
         """The best segmentation of a part (score, ids), what the second
@@ -185,12 +195,13 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str = "doc
     return coded.withColumnRenamed("id", id_col)
 
 
-def decode(coded: DataFrame, model_file: str, ids_col: str = "token_ids") -> DataFrame:
-    """``coded`` with the ``text`` of its ids."""
+def decode(coded: DataFrame, model_file: str, ids_col: str = "token_ids", n_best: int = 1) -> DataFrame:
+    """``coded`` with the ``text`` of its ids.  With the same ``n_best`` as
+    :func:`encode`, both share one copy of the vocabulary."""
     name = _shared(coded, model_file)
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: "" if x is None else _pieces(name, 1).decode(x))
+        return ids.map(lambda x: "" if x is None else _pieces(name, n_best).decode(x.tolist()))
 
     return coded.withColumn("text", text(F.col(ids_col)))

@@ -37,13 +37,45 @@ LAYOUT = {
 }
 
 
-@lru_cache(maxsize=2)
-def _parts_encoder(name: str) -> Memo:
-    from tokenizers import Tokenizer
+#: The characters that stand for the bytes 0 to 255 in a byte-level vocabulary:
+#: printable ones for themselves, the others for code points from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SIGNS = {byte: byte for byte in _PRINTABLE} | {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    return Memo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, dtype="<i4").tobytes())
+
+class TextEncoder:
+    """Texts to ids (little-endian 32-bit integers) by a byte-level BPE file,
+    as the tokenizers library gives them without added begin or end tokens."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        names = sorted((token.content for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        #: Names of special tokens are tokens of their own wherever they stand.
+        self.special = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
+        self.ids = Memo(self._encoded)
+
+    def _encoded(self, part: str) -> bytes:
+        if part.removeprefix(" ").isalpha():  # a single word needs merging only
+            signs = part.encode().decode("latin-1").translate(BYTE_SIGNS)
+            ids = [token.id for token in self.tokenizer.model.tokenize(signs)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return np.array(ids, dtype="<i4").tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        text = text or ""
+        if self.special and self.special.search(text):
+            found = [part for n, piece in enumerate(self.special.split(text)) for part in ([piece] if n % 2 else PARTS.findall(piece))]
+        else:
+            found = PARTS.findall(text)
+        return b"".join(map(self.ids.__getitem__, found))
+
+
+@lru_cache(maxsize=1)
+def _encoder(name: str) -> TextEncoder:
+    return TextEncoder(SparkFiles.get(name))
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -58,9 +90,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     end = np.array([end_id], dtype="<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, shard, before = _parts_encoder(name), TaskContext.get().partitionId(), 0
+        encoder, shard, before = _encoder(name), TaskContext.get().partitionId(), 0
         for batch in batches:
-            rows = [b"".join(map(parts.__getitem__, PARTS.findall(t or ""))) + end for t in batch["text"].to_pylist()]
+            rows = [encoder.encode(t) + end for t in batch["text"].to_pylist()]
             counts = np.array([len(r) // 4 for r in rows], dtype=np.int64)
             ends = np.cumsum(counts)
             ids = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
