@@ -90,7 +90,8 @@ def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The two best segmentations of every document into pieces, and the text
     that each decodes to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    return sentencepiece_nbest.decode(sentencepiece_nbest.encode(_table(spark, folder, "documents"), model, n_best=2), model, n_best=2)
+    choices = {"n_best": 2, "remembered": 500_000}
+    return sentencepiece_nbest.decode(sentencepiece_nbest.encode(_table(spark, folder, "documents"), model, **choices), model, **choices)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _packed(piece_id: int) -> bytes:
 class Pieces:
     """Vocabulary of a SentencePiece model file and searches over it."""
 
-    def __init__(self, model_file: str, n_best: int = 1) -> None:
+    def __init__(self, model_file: str, n_best: int = 1, remembered: int = 250_000) -> None:
         import ahocorasick
         import sentencepiece
 
@@ -70,7 +70,7 @@ class Pieces:
         self.unknown = model.unk_id()
         self.cuts = self._cuts()
         self.n_best = n_best
-        self.memo = Memo(self._choices, limit=250_000)
+        self.memo = Memo(self._choices, limit=remembered)
 
     def _cuts(self) -> re.Pattern:
         """Matches the parts between places that no piece spans."""
@@ -92,7 +92,8 @@ class Pieces:
         best, chosen = [0.0], [None]
         for end in range(1, len(text) + 1):
             if text[end - 1] not in self.ids:
-                into[end].append(self._spelled(text[end - 1]))
+                packed, score = self._spelled(text[end - 1])
+                into[end].append((1, score, packed))
             top = -math.inf
             for piece in into[end]:
                 score = best[end - piece[0]] + piece[1]
@@ -123,16 +124,16 @@ class Pieces:
             found.append((behind, b"".join(ids)))
         return found
 
-    def _spelled(self, char: str) -> tuple[int, float, bytes]:
+    def _spelled(self, char: str) -> tuple[bytes, float]:
         """The byte pieces of a character that is no piece itself."""
         coded = char.encode("utf-8", "surrogatepass")
-        return 1, self.byte_score * len(coded), b"".join(_packed(self.bytes.get(b, self.unknown)) for b in coded)
+        return b"".join(_packed(self.bytes.get(b, self.unknown)) for b in coded), self.byte_score * len(coded)
 
     def _choices(self, part: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
         """The best segmentation of a part (score, ids), what the second
         choice loses against it, and all choices."""
         found = tuple(self.search(part, self.n_best))  # tuples of plain values cost the garbage collector nothing
-        return *found[0], found[0][0] - found[1][0] if len(found) > 1 else math.inf, found
+        return (*found[0], found[0][0] - found[1][0], found) if len(found) > 1 else (*found[0], math.inf, ())
 
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a whole text as (score, ids).  Beside the
@@ -160,8 +161,8 @@ class Pieces:
 
 
 @lru_cache(maxsize=4)
-def _pieces(name: str, n_best: int) -> Pieces:
-    return Pieces(SparkFiles.get(name), n_best)
+def _pieces(name: str, n_best: int, remembered: int) -> Pieces:
+    return Pieces(SparkFiles.get(name), n_best, remembered)
 
 
 def _shared(df: DataFrame, model_file: str) -> str:
@@ -169,14 +170,15 @@ def _shared(df: DataFrame, model_file: str) -> str:
     return model_file.rstrip("/").rpartition("/")[2]
 
 
-def encode(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text", remembered: int = 250_000) -> DataFrame:
     """Up to ``n_best`` rows per row of ``docs``: id, ``rank`` from 1,
     ``score`` (log-probability) and ``token_ids``.  A null or empty text has
-    one row without ids; other columns of ``docs`` play no part."""
+    one row without ids; other columns of ``docs`` play no part.
+    Each worker remembers the choices for ``remembered`` parts of texts."""
     name = _shared(docs, model_file)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(name, n_best)
+        pieces = _pieces(name, n_best, remembered)
         for batch in batches:
             found = [pieces.encode(t) for t in batch["text"].to_pylist()]
             flat = [(at, n, score, ids) for at, results in enumerate(found) for n, (score, ids) in enumerate(results, 1)]
@@ -195,13 +197,13 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str = "doc
     return coded.withColumnRenamed("id", id_col)
 
 
-def decode(coded: DataFrame, model_file: str, ids_col: str = "token_ids", n_best: int = 1) -> DataFrame:
-    """``coded`` with the ``text`` of its ids.  With the same ``n_best`` as
-    :func:`encode`, both share one copy of the vocabulary."""
+def decode(coded: DataFrame, model_file: str, ids_col: str = "token_ids", n_best: int = 1, remembered: int = 250_000) -> DataFrame:
+    """``coded`` with the ``text`` of its ids.  With the last two arguments as
+    for :func:`encode`, both share one copy of the vocabulary."""
     name = _shared(coded, model_file)
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: "" if x is None else _pieces(name, n_best).decode(x.tolist()))
+        return ids.map(lambda x: "" if x is None else _pieces(name, n_best, remembered).decode(x.tolist()))
 
     return coded.withColumn("text", text(F.col(ids_col)))

@@ -11,6 +11,7 @@ Columns: ``doc_id``, ``n_tokens``, ``shard`` (number in id order), ``offset``
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -54,7 +55,7 @@ class TextEncoder:
         names = sorted((token.content for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         #: Names of special tokens are tokens of their own wherever they stand.
         self.special = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
-        self.ids = Memo(self._encoded)
+        self.ids = Memo(self._encoded, limit=1_000_000)
 
     def _encoded(self, part: str) -> bytes:
         if part.removeprefix(" ").isalpha():  # a single word needs merging only
@@ -62,7 +63,7 @@ class TextEncoder:
             ids = [token.id for token in self.tokenizer.model.tokenize(signs)]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, dtype="<i4").tobytes()
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
