@@ -8,9 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadspark.functions.text import csv_line, ts_text
 from leadspark.operators.ordering import chunked_positions, page_of
+from leadspark.operators.replays import keyed_fold
 
 INVITATION_DAYS = 7
 SESSION_CAP = 10
@@ -87,15 +89,33 @@ def token_sessions(refresh_tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ended.drop("replaced_at"), later.select("token_id", "used_at")
 
 
+class ActiveSessions:
+    """A user's active sessions, oldest first, as they start one by one."""
+
+    def __init__(self):
+        self.active: list[tuple[int | None, str]] = []
+
+    def step(self, row):
+        """The session that has to end for this one (null while there is
+        room), and when."""
+        self.active = [s for s in self.active if s[0] is None or s[0] > row.t]
+        ended = self.active.pop(0)[1] if len(self.active) == SESSION_CAP else None
+        self.active.append((None if row.ends < 0 else row.ends, row.token_id))
+        return ended, row.t
+
+
 def session_token_cap(tokens: DataFrame, uses: DataFrame) -> DataFrame:
     """Which sessions are revoked, and why.
 
-    A session ends when the tenth later session of its user starts ('cap').
-    A use of a session that has ended, by the cap or by ``revoked_at``, ends
-    all sessions of its user that are open at that moment ('reuse'); later
-    ones stay."""
-    newest = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.asc("token_id"))
-    t = tokens.select("token_id", "user_id", "created_at", "revoked_at", F.lag("created_at", SESSION_CAP).over(newest).alias("capped_at"))
+    A user has at most ten active sessions: one more ends the oldest of them
+    ('cap').  Sessions that have ended by ``revoked_at`` don't count.  A use
+    of a session that has ended, by the cap or by ``revoked_at``, ends all
+    sessions of its user that are open at that moment ('reuse'); later ones
+    stay."""
+    t = tokens.select("token_id", "user_id", "created_at", "revoked_at")
+    starts = t.select("token_id", "user_id", F.unix_micros("created_at").alias("t"), F.coalesce(F.unix_micros("revoked_at"), F.lit(-1)).alias("ends"))
+    capped = keyed_fold(starts, "user_id", ["t", "token_id"], ActiveSessions, T.StructType().add("token_id", "string").add("t", "long"))
+    t = t.join(capped.where(F.col("token_id").isNotNull()).select("token_id", F.timestamp_micros("t").alias("capped_at")), "token_id", "left")
     t = t.withColumn("ended_at", F.least("revoked_at", "capped_at"))
     reuse = uses.join(t.select("token_id", "user_id", "ended_at"), "token_id").where(F.col("used_at") >= F.col("ended_at"))
     moments = reuse.select("user_id", F.col("used_at").alias("at"), F.col("used_at").alias("reuse_at"))

@@ -1,132 +1,69 @@
 """Fields of archived company, job posting and profile pages.
 
-A page is read once by the standard library's HTML parser, which yields its
-JSON-LD objects, meta tags, mail and phone links, and the texts of elements
-whose tag or class names say what they hold.  :data:`SOURCES` lists, for each
-field, where to look, best source first.
+Each page is read once into its *facts*: the first text of every source that a
+field may come from.  Which fact makes a field is chosen by Spark from
+:data:`SOURCES`, best source first.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections import Counter
-from collections.abc import Iterable
-from html.parser import HTMLParser
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import types as T
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: JSON-LD types that describe the subject of a page, per target type.
+from leadspark.functions.markup import EMPTY_ELEMENTS, ENDED_BY, MarkupReader
+
+#: schema.org types that describe the subject of a page, per target type.
 SUBJECT_TYPES = {
     "company_website": ("Organization", "LocalBusiness", "Corporation"),
     "job_posting": ("JobPosting",),
 }
 
-#: Where each field stands: ``ld`` a schema.org property of the page's subject,
-#: ``text`` an element whose tag and class words include all the given ones,
-#: ``meta`` a meta tag, ``link`` the target of a link of that scheme.
+
+def _schema(target_type: str, name: str) -> list[str]:
+    """A schema.org property: in the page's data, then in its markup."""
+    return [f"{kind} {name}" for kind in SUBJECT_TYPES[target_type]] + [f"itemprop {name}"]
+
+
+#: Where each field stands: schema.org properties, Open Graph and standard meta
+#: tags, link schemes, headings, and the class names of the archived pages.
 SOURCES = {
     "company_website": {
-        "company_name": ("ld name", "text h1", "text company name", "meta og:title", "meta og:site_name"),
-        "description": ("ld description", "meta description", "meta og:description", "text about"),
-        "industry": ("ld industry", "text industry"),
-        "employee_count_range": ("ld numberOfEmployees", "text employees"),
-        "headquarters": ("ld address", "text headquarters", "text location", "text address"),
-        "contact_email": ("ld email", "link mailto"),
-        "contact_phone": ("ld telephone", "link tel"),
+        "company_name": [*_schema("company_website", "name"), "tag h1", "meta og:title", "meta og:site_name"],
+        "description": [*_schema("company_website", "description"), "meta description", "meta og:description"],
+        "industry": _schema("company_website", "industry"),
+        "employee_count_range": _schema("company_website", "numberOfEmployees"),
+        "headquarters": [*_schema("company_website", "address"), "class location", "tag address"],
+        "contact_email": [*_schema("company_website", "email"), "link mailto"],
+        "contact_phone": [*_schema("company_website", "telephone"), "link tel"],
     },
     "job_posting": {
-        "job_title": ("ld title", "text job title", "text h1"),
-        "company_name": ("ld hiringOrganization", "text company", "meta og:site_name"),
-        "location": ("ld jobLocation", "text location"),
-        "salary_range": ("ld baseSalary", "text salary"),
-        "description": ("ld description", "text description", "meta description"),
+        "job_title": [*_schema("job_posting", "title"), "tag h1", "meta og:title"],
+        "company_name": [*_schema("job_posting", "hiringOrganization"), "meta og:site_name"],
+        "location": [*_schema("job_posting", "jobLocation"), "class location"],
+        "salary_range": _schema("job_posting", "baseSalary"),
+        "description": [*_schema("job_posting", "description"), "meta description", "meta og:description"],
     },
     "linkedin_profile": {
-        "name": ("text card name", "text h1"),
-        "headline": ("text headline",),
-        "current_company": ("text card company",),
-        "location": ("text location",),
-        "summary": ("text summary",),
+        "name": ["class top-card__name", "Person name", "tag h1"],
+        "headline": ["class top-card__headline", "Person jobTitle"],
+        "current_company": ["Person worksFor"],
+        "location": ["class top-card__location", "Person address"],
+        "summary": ["Person description"],
     },
 }
-FIELDS = tuple(dict.fromkeys(f for fields in SOURCES.values() for f in fields))
-EMPTY_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-TEXT_WORDS = frozenset(w for fields in SOURCES.values() for at in fields.values() for s in at if s.startswith("text ") for w in s.split()[1:])
+WANTED = frozenset(source for fields in SOURCES.values() for sources in fields.values() for source in sources)
+SUBJECTS = frozenset(source.split()[0] for source in WANTED if source[0].isupper())
 
 
 def _tidy(text: str) -> str:
     return " ".join(text.split())
 
 
-class PageReader(HTMLParser):
-    """Collects what a page says about its subject, in page order."""
-
-    def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.meta: dict[str, str] = {}
-        self.links: dict[str, str] = {}
-        self.texts: list[tuple[frozenset, list[str]]] = []
-        self.data: list[list[str]] = []
-        self._open: list[tuple[str, list[str] | None]] = []
-        self._tags: Counter = Counter()
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag, attrs):
-        a = {k: v or "" for k, v in reversed(attrs)}
-        if tag == "meta":
-            self.meta.setdefault((a.get("property") or a.get("name", "")).lower(), _tidy(a.get("content", "")))
-        elif tag == "a":
-            scheme, _, rest = a.get("href", "").partition(":")
-            self.links.setdefault(scheme.strip().lower(), unquote(rest.partition("?")[0]).strip())
-        if tag in EMPTY_ELEMENTS:
-            return
-        parts = None
-        if tag == "script":
-            if a.get("type", "").strip().lower() == "application/ld+json":
-                parts = []
-                self.data.append(parts)
-        else:
-            words = frozenset(re.findall(r"[a-z0-9]+", a.get("class", "").lower())) | {tag}
-            if words & TEXT_WORDS:
-                parts = []
-                self.texts.append((words, parts))
-        self._open.append((tag, parts))
-        self._tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        while self._tags[tag]:
-            closed, _ = self._open.pop()
-            self._tags[closed] -= 1
-            if closed == tag:
-                break
-
-    def handle_data(self, data):
-        if self._open and self._open[-1][0] in ("script", "style"):
-            inside = self._open[-1:]
-        else:
-            inside = self._open
-        for _, parts in inside:
-            if parts is not None:
-                parts.append(data)
-
-    def subject(self, types: Iterable[str]) -> dict:
-        """The first JSON-LD object of one of the types (empty without one)."""
-        for block in self.data:
-            try:
-                found = json.loads("".join(block))
-            except (ValueError, RecursionError):
-                continue
-            for item in found if isinstance(found, list) else [found]:
-                if isinstance(item, dict) and isinstance(item.get("@type"), str) and item["@type"] in types:
-                    return item
-        return {}
-
-
 def plain(value) -> str:
     """A schema.org value as text: places as locality, region and country,
     amounts as currency and range, other things by their name."""
@@ -144,31 +81,110 @@ def plain(value) -> str:
     return _tidy(f"{plain(value.get('currency'))} {amount}") if amount else plain(value.get("name"))
 
 
-def page_fields(html: str | None, target_type: str | None) -> dict[str, str]:
-    """The fields found on one page; none for a null page or unknown type."""
-    sources = SOURCES.get(target_type)
-    if html is None or sources is None:
-        return {}
-    page = PageReader(html)
-    subject = page.subject(SUBJECT_TYPES.get(target_type, ()))
-
-    def look(source: str) -> str:
-        kind, _, what = source.partition(" ")
-        if kind == "ld":
-            return plain(subject.get(what))
-        if kind == "text":
-            words = set(what.split())
-            return next((t for t in (_tidy("".join(parts)) for has, parts in page.texts if words <= has) if t), "")
-        return (page.meta if kind == "meta" else page.links).get(what, "")
-
-    found = {f: next((v for v in map(look, at) if v), "") for f, at in sources.items()}
-    if target_type == "linkedin_profile" and not found["current_company"]:
-        found["current_company"] = found["headline"].rpartition(" at ")[2] if " at " in found["headline"] else ""
-    return {f: v for f, v in found.items() if v}
-
-
-@pandas_udf(T.StructType([T.StructField(f, T.StringType()) for f in FIELDS]))
-def fields_of_page(html: pd.Series, target_type: pd.Series) -> pd.DataFrame:
-    """The fields of each page; null where a page doesn't have one."""
-    found = [page_fields(h, t) for h, t in zip(html, target_type, strict=True)]
-    return pd.DataFrame({f: pd.Series([r.get(f) for r in found], dtype=object) for f in FIELDS})
+class FactReader(MarkupReader):
+    """Collects the first text of each wanted source of a page."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.facts: dict[str, str] = {}
+        self._said: list[str] = []
+        self._data: list[str] | None = None
+        # Open elements with the sources that they speak for and where their text begins; of nested ones only the outer.
+        self._open: list[tuple[str, set[str], int]] = []
+        self._speaking: set[str] = set()
+        self._tags: dict[str, int] = {}
+
+    def _found(self, source: str, text: str) -> None:
+        if source in WANTED and (text := _tidy(text)):
+            self.facts.setdefault(source, text)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        own = {k: v or "" for k, v in reversed(attrs)}
+        if tag == "meta":
+            self._found(f"meta {(own.get('property') or own.get('name', '')).lower()}", own.get("content", ""))
+        elif tag == "a":
+            scheme, _, rest = own.get("href", "").partition(":")
+            self._found(f"link {scheme.strip().lower()}", unquote(rest.partition("?")[0]))
+        names = [f"tag {tag}", *(f"itemprop {p}" for p in own.get("itemprop", "").split()), *(f"class {c}" for c in own.get("class", "").split())]
+        if "content" in own:
+            for name in names[1:]:
+                self._found(name, own["content"])
+        if tag in EMPTY_ELEMENTS:
+            return
+        while self._open and self._open[-1][0] in ENDED_BY.get(tag, ()):
+            self._end()
+        if tag == "script":
+            self._data = [] if own.get("type", "").strip().lower() == "application/ld+json" else None
+        sources = (WANTED.intersection(names) - self._speaking).difference(self.facts)
+        self._speaking |= sources
+        self._open.append((tag, sources, len(self._said)))
+        self._tags[tag] = self._tags.get(tag, 0) + 1
+
+    def _end(self) -> str:
+        tag, sources, start = self._open.pop()
+        self._tags[tag] -= 1
+        self._speaking -= sources
+        if sources:
+            text = "".join(self._said[start:])
+            for source in sources:
+                self._found(source, text)
+        if tag == "script" and self._data is not None:
+            self._read_data("".join(self._data))
+            self._data = None
+        return tag
+
+    def handle_endtag(self, tag: str) -> None:
+        while self._tags.get(tag) and self._end() != tag:
+            pass
+
+    def handle_data(self, data: str) -> None:
+        inside = self._open[-1][0] if self._open else ""
+        if inside == "script" and self._data is not None:
+            self._data.append(data)
+        elif inside not in ("script", "style"):
+            self._said.append(data)
+
+    def _read_data(self, block: str) -> None:
+        """The properties of the first object of each subject type."""
+        try:
+            found = json.loads(block)
+        except (ValueError, RecursionError):
+            return
+        for item in found if isinstance(found, list) else [found]:
+            kind = item.get("@type") if isinstance(item, dict) else None
+            if isinstance(kind, str) and kind in SUBJECTS:
+                for name, value in item.items():
+                    self._found(f"{kind} {name}", plain(value))
+
+    def close(self) -> None:
+        super().close()
+        while self._open:
+            self._end()
+
+
+def page_facts(html: str | None) -> dict[str, str]:
+    """The facts of one page by source; none for a null page."""
+    reader = FactReader()
+    reader.feed(html or "")
+    reader.close()
+    return reader.facts
+
+
+def facts_of_page(html: Column) -> Column:
+    """The facts of a page as a map from source to text."""
+
+    @pandas_udf("array<struct<source: string, text: string>>")
+    def read(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: list(page_facts(page).items()))
+
+    return F.map_from_entries(read(html))
+
+
+def field_columns(facts: Column, target_type: str) -> dict[str, Column]:
+    """Each field of a target type: the text of its best source that the page
+    has.  A profile without an employer has the one that its headline names."""
+    found = {field: F.coalesce(*[facts[source] for source in sources]) for field, sources in SOURCES[target_type].items()}
+    if target_type == "linkedin_profile":
+        named = F.regexp_extract(found["headline"], r"^.* at (.+)$", 1)
+        found["current_company"] = F.coalesce(found["current_company"], F.when(named != "", named))
+    return found

@@ -4,6 +4,7 @@ suggestions, edits, status updates and filter validation."""
 
 from __future__ import annotations
 
+import re
 import json
 import os
 import tempfile
@@ -131,8 +132,13 @@ def test_crm_pull_of_push_returns_fields(spark):
     assert summary.total == contacts.count() and summary.status in ("completed", "partially_completed")
 
 
-def py_suggest(header):
-    import re
+def test_header_suggestions_match_python(spark):
+    # Made-up headers and catalogue; "mail" belongs to two fields.
+    known = [("email", "email"), ("email", "mail"), ("job_title", "job title"), ("job_title", "position"), ("company", "company name"), ("phone", "phone"), ("alias", "mail")]
+    headers = ["E-mail", "Company_Name", "First", "phone #", "JOB  TITLE", "zzz", "", "mails", "E-mail"]
+
+    def words(text):
+        return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
     def lev(a, b):
         prev = list(range(len(b) + 1))
@@ -143,24 +149,16 @@ def py_suggest(header):
             prev = cur
         return prev[-1]
 
-    n = re.sub(r"^_|_$", "", re.sub(r"_+", "_", re.sub(r"[^a-z0-9]", "_", header.lower())))
-    out = []
-    for i, (field, aliases) in enumerate(M.FIELD_ALIASES.items()):
-        best = max(1.0 if max(len(n), len(a)) == 0 else 1 - lev(n, a) / max(len(n), len(a)) for a in aliases)
-        if best >= 0.5:
-            out.append((int(best * 100 + 0.5), i, field))
-    out.sort(key=lambda x: (-x[0], x[1]))
-    return [(f, c) for c, _, f in out[:3]]
-
-
-def test_header_suggestions_match_python(spark):
-    headers = ["E-mail Address", "Company Name", "First", "phone #", "Job Title", "zzz", "", "Country Code"]
-    df = spark.createDataFrame([(i + 1, h) for i, h in enumerate(headers)], "position int, header string")
-    got = {}
-    for r in M.suggest_field_mappings(df).orderBy("position", "rank").collect():
-        got.setdefault(r.header, []).append((r.field, r.confidence))
-    for h in headers:
-        assert got.get(h, []) == py_suggest(h), h
+    want = {}
+    for position, header in enumerate(headers, 1):
+        best = {}
+        for field, alias in known:
+            likeness = 1 - lev(words(header), alias) / max(len(words(header)), len(alias))
+            best[field] = max(best.get(field, 0), likeness)
+        likely = sorted((-x, n, field) for n, (field, x) in enumerate(best.items()) if x >= 0.5 and words(header))[:3]
+        want |= {(position, rank): (header, field, int(-x * 100 + 0.5)) for rank, (x, _, field) in enumerate(likely, 1)}
+    df = spark.createDataFrame([("d", headers, known), ("none", None, known)], "document_id string, headers array<string>, known_headers array<struct<field: string, alias: string>>")
+    assert {(r.position, r["rank"]): (r.header, r.field, r.confidence) for r in M.suggest_field_mappings(df).collect()} == want
 
 
 def test_header_auto_map(spark):

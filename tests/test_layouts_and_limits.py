@@ -58,6 +58,21 @@ def test_normal_use_of_sessions_is_not_reuse(spark):
     assert out == {"t00": "cap"} | {f"t{i:02}": None for i in range(1, 11)}
 
 
+def test_ended_sessions_leave_room(spark):
+    # A long session, ten that end after an hour each, then ten that stay.
+    made = [("long", "u", START, None)]
+    made += [(f"short{i}", "u", START + timedelta(days=i + 1), START + timedelta(days=i + 1, hours=1)) for i in range(10)]
+    made += [(f"stay{i}", "u", START + timedelta(days=20 + i), None) for i in range(10)]
+    tokens = spark.createDataFrame(made, "token_id string, user_id string, created_at timestamp, revoked_at timestamp")
+    nobody = spark.createDataFrame([], "token_id string, used_at timestamp")
+
+    def reasons(df):
+        return {r.token_id: r.reason for r in A.session_token_cap(df, nobody).collect()}
+
+    assert reasons(tokens.where("token_id <> 'stay9'"))["long"] is None
+    assert {t: r for t, r in reasons(tokens).items() if r != "revoked" and r} == {"long": "cap"}
+
+
 def test_reuse_ends_the_sessions_open_at_that_moment(spark):
     made = [("old", "u", START, START + timedelta(days=1)), ("open", "u", START, None), ("later", "u", START + timedelta(days=9), None), ("other", "v", START, None)]
     tokens = spark.createDataFrame(made, "token_id string, user_id string, created_at timestamp, revoked_at timestamp")

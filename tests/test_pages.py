@@ -4,9 +4,11 @@ versions, and extraction on small hand-made pages."""
 from __future__ import annotations
 
 import json
+import time
 import re
 from urllib.parse import parse_qs, urlencode, urlparse, urlunparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadspark.functions.urls import normalize_url
@@ -94,7 +96,7 @@ def test_extraction_on_made_up_pages(spark):
         '<meta name="description" content="We make things">'
         '<script type="application/ld+json">{"@type":"Organization","name":"  Acme Corp ","numberOfEmployees":{"minValue":11,"maxValue":50},'
         '"address":{"addressLocality":"Oslo","addressCountry":"NO"}}</script></head>'
-        '<body><div class="industry">Robotics</div><a href="mailto:hi@acme.test?subject=x">mail</a><a href="tel:+4712345">call</a></body></html>'
+        '<body><div itemprop="industry">Robotics</div><a href="mailto:hi@acme.test?subject=x">mail</a><a href="tel:+4712345">call</a></body></html>'
     )
     job = (
         '<html><body><h1 class="job-title">Data Engineer</h1><div class="company-name">Beta AS</div>'
@@ -147,15 +149,22 @@ def test_normalize_url_generated(spark):
 
 
 def test_page_reader_on_irregular_markup():
-    from leadspark.operators.page_fields import page_fields
-
-    # Made-up page: a heading in a comment, nested elements, single quotes,
-    # character references, an unclosed paragraph and a stray end tag.
-    html = """<html><head><meta name='description' content='Tools &amp; toys'><!-- <h1>Old name</h1> --></head>
-    <body></b><h1><span>O&#39;Neil</span> <i>Works</i></h1><p>Text<div class="site-location"><div>Oslo</div>, <b>NO</b></div>
-    <style>.x{}</style><a href='MAILTO:a%2Bb@oneil.test?subject=x'>mail</a></body></html>"""
-    assert page_fields(html, "company_website") == {
-        "company_name": "O'Neil Works", "description": "Tools & toys", "headquarters": "Oslo, NO", "contact_email": "a+b@oneil.test",
-    }
-    assert page_fields(None, "company_website") == page_fields(html, None) == page_fields("", "job_posting") == {}
-    assert page_fields("<div>" * 5000 + "</p>" * 5000, "job_posting") == {}
+    from leadspark.operators.page_fields import page_facts
+
+    # Made-up pages: a heading in a comment, nested elements, single quotes,
+    # character references, marked sections, unclosed elements, a stray end tag.
+    html = """<html><head><meta name='description' content='Tools &amp; toys'><!-- <h1>Old name</h1> --><![foo[ x ]]><![if !IE]></head>
+    <body></b><h1><span>O&#39;Neil</span> <i>Works</i></h1><p>Text<div class="site location"><div>Oslo</div>, <b class=location>NO</b></div>
+    <style>.x{}</style><a href='MAILTO:a%2Bb@oneil.test?subject=x'>mail</a><![CDATA[ y ]]></body></html>"""
+    assert page_facts(html) == {"meta description": "Tools & toys", "tag h1": "O'Neil Works", "class location": "Oslo, NO", "link mailto": "a+b@oneil.test"}
+    assert page_facts("<ul><li class=location>Oslo<li class=location>Rome</ul>")["class location"] == "Oslo"
+    assert page_facts(None) == page_facts("") == page_facts("<![") == page_facts("<![CDATA[ x") == {}
+
+
+@pytest.mark.parametrize("tag", ["<li class=location>", "<div class=location>x", "<div>", "<p>", "<b>", "<![x", "</p>"])
+def test_page_reader_takes_time_in_proportion(tag):
+    from leadspark.operators.page_fields import page_facts
+
+    start = time.process_time()
+    page_facts(tag * 8_000 + "</i></td>" * 8_000)
+    assert time.process_time() - start < 1
