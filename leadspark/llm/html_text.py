@@ -16,7 +16,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadspark.functions.markup import ENDED_BY, MarkupReader
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rb rp rt ruby s samp small span strike strong sub sup time tt u var wbr img br".split()
@@ -72,9 +73,9 @@ class Block(NamedTuple):
     text: str
     tags: int
     region: int
-    #: The element that holds it, and those around it that are apart by name.
+    #: The element that holds it, and the innermost one around it that is apart by name (0: none).
     holder: int
-    named: tuple[int, ...]
+    named: int
 
 
 class Element(NamedTuple):
@@ -82,16 +83,19 @@ class Element(NamedTuple):
     region: int
     apart: bool
     holder: int
-    named: tuple[int, ...]
+    named: int
 
 
-class BlockReader(HTMLParser):
+class BlockReader(MarkupReader):
     """Collects the blocks of a page outside the elements that are apart."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [Element("", 0, False, 0, ())]
+        self._open = [Element("", 0, False, 0, 0)]
+        self._counts: Counter[str] = Counter()
+        #: Elements that are apart by name, each with the next such element around it.
+        self.around: dict[int, int] = {}
         self._text: list[str] = []
         self._tags = self._regions = self._elements = 0
 
@@ -114,6 +118,8 @@ class BlockReader(HTMLParser):
             return
         if tag in CLOSES_P:
             self._close("p")
+        while self._open[-1].tag in ENDED_BY.get(tag, ()):
+            self._close(self._open[-1].tag)
         _, region, apart, holder, named = self._open[-1]
         self._elements += 1
         if tag in HOLDERS:
@@ -124,8 +130,10 @@ class BlockReader(HTMLParser):
         own = dict(attrs)
         apart = apart or tag in APART or tag == "header" and not region or (own.get("role") or "").lower() in APART_ROLES or "hidden" in own
         if not apart and tag not in ("html", "body", "article", "main") and tag not in HEADINGS and any(names_apart(own.get(k) or "") for k in ("class", "id")):
-            named = (*named, self._elements)
+            self.around[self._elements] = named
+            named = self._elements
         self._open.append(Element(tag, region, apart, holder, named))
+        self._counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -136,11 +144,12 @@ class BlockReader(HTMLParser):
     def _close(self, tag: str) -> None:
         """Leave ``tag`` and what is still open inside it; a paragraph or an
         inline element only within the block that holds it."""
-        for at in range(len(self._open) - 1, 0, -1):
+        for at in range(len(self._open) - 1, 0, -1) if self._counts[tag] else ():
             name = self._open[at].tag
             if name == tag:
                 if tag not in INLINE:
                     self._end_block()
+                self._counts.subtract(element.tag for element in self._open[at:])
                 del self._open[at:]
                 return
             if (tag == "p" or tag in INLINE) and name not in INLINE:
@@ -162,18 +171,21 @@ def smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
     return np.convolve(values, kernel)[reach : reach + len(values)] / weights
 
 
-def _without_named(blocks: list[Block]) -> list[Block]:
+def _without_named(blocks: list[Block], around: dict[int, int]) -> list[Block]:
     """The blocks outside elements that are apart by name.  Such an element
     counts as content if it holds most of the text and no article is outside."""
     sizes: Counter[int] = Counter()
     articles: Counter[int] = Counter()
     for block in blocks:
-        for element in block.named:
-            sizes[element] += len(block.text)
-            articles[element] += block.region > 0
-    total, all_articles = sum(len(b.text) for b in blocks), sum(b.region > 0 for b in blocks)
-    content = {e for e, size in sizes.items() if 2 * size > total and articles[e] == all_articles}
-    return [b for b in blocks if content.issuperset(b.named)]
+        sizes[block.named] += len(block.text)
+        articles[block.named] += block.region > 0
+    for element in sorted(around, reverse=True):  # inner elements have larger numbers
+        sizes[around[element]] += sizes[element]
+        articles[around[element]] += articles[element]
+    content = {0: True}
+    for element in sorted(around):
+        content[element] = content[around[element]] and 2 * sizes[element] > sizes[0] and articles[element] == articles[0]
+    return [b for b in blocks if content[b.named]]
 
 
 def main_text(html: str | None) -> str:
@@ -182,7 +194,7 @@ def main_text(html: str | None) -> str:
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
-    blocks = _without_named(reader.blocks)
+    blocks = _without_named(reader.blocks, reader.around)
     if not blocks:
         return ""
     ratios = np.array([len(b.text) / max(1, b.tags) for b in blocks], dtype=float)

@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -358,3 +359,11 @@ def test_pieces_decode_to_the_same_texts(odd, none):
     out = sentencepiece_nbest.decode(coded, model).toPandas()
     assert sorted(out.text) == sorted(t or "" for _, t, *_ in ODD)
     assert sentencepiece_nbest.encode(none, model).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<li class=menu>x", "<div class=menu>x", "<table><tr><td>x", "<![foo[ x ]]>", "</p>"])
+def test_pages_with_many_unclosed_elements(part):
+    start = time.process_time()
+    html_text.main_text(part * 8_000 + "</i></div>" * 8_000)
+    assert time.process_time() - start < 1
+    assert html_text.main_text("<article><p>Some text.<![foo[ x ]]> More.</p></article>") == "Some text. More."
