@@ -7,17 +7,12 @@ Contact fields that these operations read are the seven text columns below.
 from __future__ import annotations
 
 import math
-import zlib
-
-import numpy as np
-import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from leadspark.functions.text import csv_field, ts_text
+from leadspark.operators.close_pairs import close_pairs
 from leadspark.operators.ordering import chunked_positions, page_of
 
 CONTACT_FIELDS = ("name", "email", "phone", "company", "job_title", "location", "domain")
@@ -319,79 +314,6 @@ def contacts_csv_import(spark, path: str, mapping=IMPORT_MAPPING) -> DataFrame:
 
 # ---- fuzzy duplicates ---------------------------------------------------------
 
-# MinHash banding: BANDS bands of ROWS hashes over field-tagged 3-grams.  A
-# pair whose gram sets have Jaccard similarity J shares a band with
-# probability 1 - (1 - J^ROWS)^BANDS (J = 0.5 -> 0.98, J = 0.6 -> 1.00 with
-# these settings); every candidate is then verified exactly.
-BANDS, ROWS = 32, 3
-_PRIME = (1 << 31) - 1
-
-
-def _hash_params(n: int, seed: int = 20250101):
-    rng = np.random.default_rng(seed)
-    return rng.integers(1, _PRIME, n, dtype=np.int64), rng.integers(0, _PRIME, n, dtype=np.int64)
-
-
-def _gram_set(values, tags) -> set[int]:
-    out = set()
-    for tag, v in zip(tags, values):
-        v = (v or "").lower()
-        grams = [v[i:i + 3] for i in range(len(v) - 2)] if len(v) >= 3 else ([v] if v else [])
-        for g in grams:
-            out.add(zlib.crc32(f"{tag}\x01{g}".encode()) % _PRIME)
-    return out
-
-
-def _band_buckets(cols: list[pd.Series], bands: int, rows: int) -> pd.Series:
-    """Band bucket ids for a batch of rows, vectorised over the batch: the
-    gram hashes of all rows are laid end to end, every hash function is
-    applied at once, and ``minimum.reduceat`` takes each row's minimum."""
-    a, b = _hash_params(bands * rows)
-    hashes, starts, empty = [], [], []
-    for values in zip(*cols):
-        g = _gram_set(values, range(len(values)))
-        empty.append(not g)
-        if g:
-            starts.append(len(hashes))
-            hashes.extend(g)
-    out = pd.Series([None] * len(empty), dtype=object)
-    if not hashes:
-        return out
-    h = np.asarray(hashes, dtype=np.int64)
-    idx = np.asarray(starts)
-    # Hash functions in blocks of 8 keep the working matrix small (about
-    # 8 x grams-in-batch values) however many functions there are.
-    mins = np.vstack([
-        np.minimum.reduceat((np.outer(a[k:k + 8], h) + b[k:k + 8, None]) % _PRIME, idx, axis=1)
-        for k in range(0, len(a), 8)
-    ])
-    sig = mins.T.reshape(len(starts), bands, rows).astype(np.uint64)
-    weights = np.array([pow(1_000_003, k, 1 << 64) for k in range(rows)], dtype=np.uint64)
-    buckets = (sig * weights).sum(axis=2, dtype=np.uint64).view(np.int64)
-    filled = [i for i, e in enumerate(empty) if not e]
-    out.iloc[filled] = list(buckets.tolist())
-    return out
-
-
-def minhash_bands(df: DataFrame, fields, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(workspace_id, contact_id, band, bucket) rows: one per band; contacts
-    with all fields empty have none (they cannot qualify)."""
-
-    @pandas_udf(T.ArrayType(T.LongType()))
-    def buckets(*cols: pd.Series) -> pd.Series:
-        return _band_buckets(list(cols), bands, rows)
-
-    d = df.select("workspace_id", "contact_id", buckets(*[F.col(f) for f in fields]).alias("b")).where(F.col("b").isNotNull())
-    return d.select("workspace_id", "contact_id", F.posexplode("b").alias("band", "bucket"))
-
-
-def field_similarity(a: Column, b: Column) -> Column:
-    """1 - Levenshtein(lower a, lower b) / max(len a, len b); 0 when both are empty."""
-    a2, b2 = F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))
-    longest = F.greatest(F.length(a2), F.length(b2))
-    return F.when(longest == 0, F.lit(0.0)).otherwise(F.lit(1.0) - F.levenshtein(F.lower(a2), F.lower(b2)) / longest)
-
-
 def dedup_fuzzy(contacts: DataFrame, fields=("name", "email"), threshold: float = 0.8, ws: str | None = None) -> DataFrame:
     """Pairs of contacts of one workspace whose mean field similarity is at
     least ``threshold``; record_a is the later-created one."""
@@ -404,20 +326,12 @@ def dedup_fuzzy(contacts: DataFrame, fields=("name", "email"), threshold: float
     need = math.ceil(threshold * len(fields) - 1e-9)
     filled = sum((F.when(F.length(F.col(f)) > 0, 1).otherwise(0) for f in fields), F.lit(0))
     c = c.where(filled >= need)
-    bands = minhash_bands(c, fields)
-    a, b = bands.alias("a"), bands.alias("b")
-    cand = a.join(b, ["workspace_id", "band", "bucket"]).where(F.col("a.contact_id") < F.col("b.contact_id"))
-    cand = cand.select("workspace_id", F.col("a.contact_id").alias("x"), F.col("b.contact_id").alias("y")).distinct()
-    left = c.select(*[F.col(col).alias(f"x_{col}") for col in c.columns])
-    right = c.select(*[F.col(col).alias(f"y_{col}") for col in c.columns])
-    j = cand.join(left, cand.x == left.x_contact_id).join(right, cand.y == right.y_contact_id)
-    score = sum((field_similarity(F.col(f"x_{f}"), F.col(f"y_{f}")) for f in fields), F.lit(0.0)) / len(fields)
-    j = j.select("workspace_id", "x", "y", "x_created_at", "y_created_at", score.alias("score")).where(F.col("score") >= threshold)
-    x_newer = (F.col("x_created_at") > F.col("y_created_at")) | ((F.col("x_created_at") == F.col("y_created_at")) & (F.col("x") < F.col("y")))
-    return j.select(
+    pairs = close_pairs(c, "workspace_id", "contact_id", list(fields), threshold)
+    a_newer = (F.col("a.created_at") > F.col("b.created_at")) | ((F.col("a.created_at") == F.col("b.created_at")) & (F.col("a.contact_id") < F.col("b.contact_id")))
+    return pairs.select(
         "workspace_id",
-        F.when(x_newer, F.col("x")).otherwise(F.col("y")).alias("record_a"),
-        F.when(x_newer, F.col("y")).otherwise(F.col("x")).alias("record_b"),
+        F.when(a_newer, F.col("a.contact_id")).otherwise(F.col("b.contact_id")).alias("record_a"),
+        F.when(a_newer, F.col("b.contact_id")).otherwise(F.col("a.contact_id")).alias("record_b"),
         (F.floor(F.col("score") * 100 + 0.5) / 100).alias("similarity"),
     )
 

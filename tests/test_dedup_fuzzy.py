@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from datetime import datetime, timezone
 
+import pytest
+
 from leadspark.operators.contacts import dedup_fuzzy
 from tests.helpers import sf_dir
 
@@ -79,3 +82,26 @@ def test_fuzzy_on_made_up_rows(spark):
     got, want = _check(spark, df)
     assert ("c3", "c1") in got and ("c1", "c2") in got
     assert ("c4", "c5") not in want
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9])
+def test_edits_spread_over_the_text(spark, threshold):
+    # Made-up people, each with a copy whose letters were changed, dropped or doubled all over.
+    rng = random.Random(4)
+    t = datetime(2025, 3, 1, tzinfo=timezone.utc)
+
+    def edited(text, share):
+        chars = list(text)
+        for at in sorted(rng.sample(range(len(chars)), int(len(chars) * share)), reverse=True):
+            chars[at] = rng.choice(["", rng.choice("aeinrst"), chars[at] * 2])
+        return "".join(chars)
+
+    rows = []
+    for n in range(150):
+        first, last = ("".join(rng.choices("aeioubdfgklmnprstvz", k=rng.randint(3, 8))).title() for _ in range(2))
+        name, email = f"{first} {last}", f"{first}.{last}@{rng.choice(['mail', 'post', 'inbox'])}.example".lower()
+        share = rng.uniform(0, 1 - threshold)
+        rows += [(f"a{n:03}", "w", name, email, t), (f"b{n:03}", "w", edited(name, share), edited(email, share), t)]
+    df = spark.createDataFrame(rows, "contact_id string, workspace_id string, name string, email string, created_at timestamp")
+    _, want = _check(spark, df, threshold=threshold)
+    assert len(want) > 100
