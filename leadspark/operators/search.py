@@ -2,24 +2,19 @@
 
 Documents are rebuilt from the three sources; postings hold, per document,
 text field and index term, the term frequency and the field length.  A query
-is a small frame of query tokens joined to the postings of one workspace, so
-the work of a search is proportional to the postings of its terms, and the
-BM25 statistics (document frequency, mean field length) come from
-aggregations over the same postings.
+reads the postings of its terms in one workspace; stored postings are sorted
+by both, so the work of a search is proportional to what matches.
 """
 
 from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from leadspark.functions.jsonfields import is_json_object
-from leadspark.functions.terms import MAX_GRAM, MIN_GRAM, fold, query_tokens, tokens
+from leadspark.functions.terms import MAX_GRAM, MIN_GRAM, TOKEN, fold, query_tokens, tokens
 from leadspark.operators.ordering import page_of
 
 TEXT_FIELDS = ("name", "email", "company", "job_title", "location")
@@ -32,6 +27,8 @@ DOC_COLUMNS = (
     "created_at", "updated_at",
 )
 K1, B = 1.2, 0.75
+#: Tokens in a field of common length.
+TYPICAL_LENGTH = 3
 MAX_WINDOW = 10_000
 MAX_PAGE_SIZE = 100
 
@@ -115,43 +112,35 @@ def postings(docs: DataFrame) -> DataFrame:
     )
 
 
-def write_index(docs: DataFrame, posts: DataFrame, path: str) -> None:
-    """Write documents and postings partitioned by workspace, replacing the
-    previous build of the written workspaces only."""
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workspace_id").parquet(f"{path}/documents"))
-    (posts.repartition("workspace_id", "term").sortWithinPartitions("term").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("workspace_id").parquet(f"{path}/postings"))
-
-
 # ---- queries ----------------------------------------------------------------
 
-def query_frame(spark, q: str) -> DataFrame:
-    """Distinct lower-cased query tokens (a frame of a few rows), tokenised
-    by the same expression as the index."""
+def query_terms(spark, q: str) -> list[str]:
+    """The distinct lower-cased tokens of a query, by the same expression as
+    the index."""
     one = spark.createDataFrame([(q or "",)], "q string")
-    return one.select(F.explode(F.array_distinct(query_tokens(F.col("q")))).alias("term"))
+    return one.select(F.array_distinct(query_tokens(F.col("q")))).first()[0]
 
 
 def _scope(posts: DataFrame, ws: str, fields=TEXT_FIELDS) -> DataFrame:
     return posts.where((F.col("workspace_id") == ws) & F.col("field").isin(*fields))
 
 
-def bm25_scores(posts: DataFrame, docs_in_ws: int, qterms: DataFrame, ws: str, fields=TEXT_FIELDS) -> DataFrame:
-    """Per document: best field score, where a field scores the BM25 sum of
-    the query terms it contains (k1 = 1.2, b = 0.75)."""
-    p = _scope(posts, ws, fields)
-    # Query terms are a handful of rows: bounded, safe to broadcast.
-    hits = p.join(F.broadcast(qterms), "term", "inner")
-    # (record, field, term) is unique in the postings, so a plain count is
-    # the document frequency.
-    df = hits.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    avgdl = p.select("record_id", "field", "field_length").distinct().groupBy("field").agg(F.avg("field_length").alias("avgdl"))
-    n = F.lit(float(docs_in_ws))
-    idf = F.log(F.lit(1.0) + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("field_length") / F.col("avgdl")))
-    s = hits.join(df, ["field", "term"]).join(avgdl, "field").select("record_id", "field", (idf * norm).alias("s"))
-    per_field = s.groupBy("record_id", "field").agg(F.sum("s").alias("s"))
-    return per_field.groupBy("record_id").agg(F.max("s").alias("score"))
+def _hits(posts: DataFrame, ws: str, terms: list[str], fields=TEXT_FIELDS) -> DataFrame:
+    """The postings of some terms.  Terms are constants here, so a stored
+    index is read only where they stand."""
+    return _scope(posts, ws, fields).where(F.col("term").isin(*terms) if terms else F.lit(False))
+
+
+def relevance(posts: DataFrame, docs_in_ws: int, terms: list[str], ws: str) -> DataFrame:
+    """Per document, the sum over its query terms of the best BM25 value that
+    a term has in one of the text fields (k1 = 1.2, b = 0.75)."""
+    hits = _hits(posts, ws, terms)
+    rarity = hits.groupBy("term").agg(F.count_distinct("record_id").alias("df"))
+    idf = F.log(F.lit(1.0) + (F.lit(float(docs_in_ws)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("field_length") / TYPICAL_LENGTH))
+    best = hits.groupBy("record_id", "term").agg(F.max(norm).alias("norm"))
+    # One row for each query term.
+    return best.join(F.broadcast(rarity), "term").groupBy("record_id").agg(F.sum(idf * F.col("norm")).alias("score"))
 
 
 def _docs_of(docs: DataFrame, ws: str) -> DataFrame:
@@ -164,37 +153,37 @@ def full_text_search(docs: DataFrame, posts: DataFrame, ws: str, q: str) -> Data
     if not (q or "").strip():
         return d.select("record_id", "document_type", "name", F.lit(1.0).alias("score"))
     n = d.count()
-    scores = bm25_scores(posts, n, query_frame(docs.sparkSession, q), ws)
+    scores = relevance(posts, n, query_terms(docs.sparkSession, q), ws)
     return d.join(scores, "record_id", "inner").select("record_id", "document_type", "name", "score")
 
 
 def _matching_ids(docs: DataFrame, posts: DataFrame, ws: str, q: str) -> DataFrame:
     if not (q or "").strip():
         return _docs_of(docs, ws).select("record_id")
-    qt = query_frame(docs.sparkSession, q)
-    return _scope(posts, ws).join(F.broadcast(qt), "term", "inner").select("record_id").distinct()
+    return _hits(posts, ws, query_terms(docs.sparkSession, q)).select("record_id").distinct()
+
 
+def _swaps(text: Column) -> Column:
+    """A text with each pair of neighbouring letters swapped once; the text
+    itself, if it has none."""
+    n = F.length(text)
+    swapped = F.transform(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.lit(1)), F.substring(text, i, F.lit(1)), F.substring(text, i + 2, n)),
+    )
+    return F.when(n > 1, swapped).otherwise(F.array(text))
 
-@pandas_udf(T.IntegerType())
-def osa_distance(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Optimal string alignment distance (insert, delete, substitute, swap
-    of adjacent characters), over code points."""
 
-    def one(s: str, t: str) -> int:
-        n, m = len(s), len(t)
-        prev2, prev = None, list(range(m + 1))
-        for i in range(1, n + 1):
-            cur = [i] + [0] * m
-            for j in range(1, m + 1):
-                cost = 0 if s[i - 1] == t[j - 1] else 1
-                v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
-                if i > 1 and j > 1 and s[i - 1] == t[j - 2] and s[i - 2] == t[j - 1]:
-                    v = min(v, prev2[j - 2] + 1)
-                cur[j] = v
-            prev2, prev = prev, cur
-        return prev[m]
+def edit_distance(a: Column, b: Column) -> Column:
+    """The fewest insertions, deletions, substitutions and swaps of
+    neighbours between two texts, exact up to two.
 
-    return pd.Series([one(x, y) for x, y in zip(a, b)], dtype="int32")
+    With one swap the other edit comes after it (``a`` is swapped) or before
+    it (``b`` is); two swaps leave texts that are one swap from both."""
+    after = F.array_min(F.transform(_swaps(a), lambda x: F.levenshtein(x, b)))
+    before = F.array_min(F.transform(_swaps(b), lambda x: F.levenshtein(a, x)))
+    both = F.when(F.arrays_overlap(_swaps(a), _swaps(b)), 2)
+    return F.least(F.levenshtein(a, b), after + 1, before + 1, both)
 
 
 def allowed_edits(fuzziness, length: Column) -> Column:
@@ -207,18 +196,18 @@ def allowed_edits(fuzziness, length: Column) -> Column:
 def fuzzy_search(docs: DataFrame, posts: DataFrame, ws: str, q: str, fuzziness="AUTO") -> DataFrame:
     """Documents with an index term within the allowed edits of a query token.
 
-    Candidate terms come from the workspace vocabulary through an equi-join
-    on term length (|len(term) - len(token)| <= k), a cheap Levenshtein bound
-    (<= 2k, as a swap costs two there), then the exact swap-aware distance.
+    The workspace's terms of about a token's length are compared with it by
+    Spark's Levenshtein distance first (a swap costs two there), the few that
+    are left by the exact distance.
     """
     spark = docs.sparkSession
-    qt = query_frame(spark, q).select(F.col("term").alias("qtok"))
+    qt = spark.createDataFrame([(t,) for t in query_terms(spark, q)], "qtok string")
     qt = qt.withColumn("k", allowed_edits(fuzziness, F.length("qtok")))
     qt = qt.select("qtok", "k", F.explode(F.sequence(F.length("qtok") - F.col("k"), F.length("qtok") + F.col("k"))).alias("len"))
     p = _scope(posts, ws)
     vocab = p.select("term").distinct().withColumn("len", F.length("term"))
     cand = vocab.join(F.broadcast(qt), "len", "inner").where(F.levenshtein("term", "qtok") <= 2 * F.col("k"))
-    cand = cand.withColumn("d", osa_distance(F.col("term"), F.col("qtok"))).where(F.col("d") <= F.col("k"))
+    cand = cand.withColumn("d", edit_distance(F.col("term"), F.col("qtok"))).where(F.col("d") <= F.col("k"))
     best = cand.groupBy("term").agg(F.min("d").alias("d"))
     hits = p.join(best, "term", "inner").groupBy("record_id").agg(F.min("d").cast("int").alias("min_edits"))
     return _docs_of(docs, ws).join(hits, "record_id", "inner").select("record_id", "document_type", "min_edits")
@@ -246,8 +235,7 @@ def field_query_search(docs: DataFrame, posts: DataFrame, ws: str, q: str) -> Da
     if field == "domain":
         m = d.where(F.col("domain") == F.lit(value))
     else:
-        qt = query_frame(docs.sparkSession, value)
-        ids = _scope(posts, ws, (field,)).join(F.broadcast(qt), "term", "inner").select("record_id").distinct()
+        ids = _hits(posts, ws, query_terms(docs.sparkSession, value), (field,)).select("record_id").distinct()
         m = d.join(ids, "record_id", "left_semi")
     return m.select("record_id", "document_type", F.lit(field).alias("matched_field"))
 
@@ -284,16 +272,9 @@ def search_facets(docs: DataFrame, posts: DataFrame, ws: str, q: str, filters: d
     if bad:
         raise ValueError(f"unknown facets {bad}")
     m = matching_documents(docs, posts, ws, q, filters)
-    parts = []
-    for f in facets:
-        if f == "tags":
-            v = m.select("record_id", F.explode(F.array_distinct("tags")).alias("value"))
-        else:
-            v = m.select("record_id", F.col(f).alias("value"))
-        parts.append(v.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("count")).withColumn("facet", F.lit(f)))
-    allf = parts[0]
-    for p in parts[1:]:
-        allf = allf.unionByName(p)
+    values = [F.struct(F.lit(f).alias("facet"), (F.array_distinct(f) if f == "tags" else F.array(f)).alias("values")) for f in facets]
+    each = m.select(F.inline(F.array(*values))).select("facet", F.explode("values").alias("value")).where(F.col("value").isNotNull())
+    allf = each.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("facet").orderBy(F.desc("count"), F.asc("value"))
     return allf.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top).select("facet", "value", "count", "rank")
 
@@ -312,32 +293,40 @@ def search_result_page(docs, posts, ws, q, filters, page=1, page_size=20, sort_f
     return p.select("record_id", "position", "total", F.ceil(F.col("total") / page_size).cast("long").alias("total_pages"))
 
 
-def search_highlight(docs, posts, ws, q, page_size: int = 20, fragment: int = 150) -> DataFrame:
-    """For the top page of hits by score: each text field with matched terms
-    wrapped in <mark>, and a fragment of about ``fragment`` characters around
-    the first mark."""
+def highlighted(text: Column, terms: list[str], around: int) -> Column:
+    """The first word of a text that begins with a query term, and up to
+    ``around`` words and separators on both sides, every such word in <mark>;
+    null without one.  Words are compared as the index does, so "jose" marks
+    "José"."""
+    pieces = F.regexp_extract_all(text, F.lit(rf"{TOKEN}|[^\p{{L}}\p{{N}}]+"), 0)
+
+    def found(piece: Column) -> Column:
+        plain = fold(F.lower(piece))
+        return F.exists(F.array(*map(F.lit, terms)), lambda term: (F.length(term) >= MIN_GRAM) & (F.length(term) <= MAX_GRAM) & plain.startswith(term))
+
+    marked = F.transform(pieces, lambda p: F.struct(found(p).alias("hit"), F.when(found(p), F.concat(F.lit("<mark>"), p, F.lit("</mark>"))).otherwise(p).alias("text")))
+    first = F.array_position(F.transform(marked, lambda p: p["hit"]), F.lit(True)).cast("int")
+    start = F.greatest(first - around, F.lit(1))
+    return F.when(first > 0, F.array_join(F.transform(F.slice(marked, start, first - start + 1 + around), lambda p: p["text"]), ""))
+
+
+def search_highlight(docs, posts, ws, q, page_size: int = 20, around: int = 12) -> DataFrame:
+    """For the top page of hits by score: each text field with a matched word,
+    as a fragment with its matched words in <mark>."""
     hits = full_text_search(docs, posts, ws, q).orderBy(F.desc("score"), F.asc("record_id")).limit(page_size)
     d = _docs_of(docs, ws).join(hits.select("record_id", "score"), "record_id")
-    toks = sorted({t.lower() for t in re.findall(r"[^\W_]+", q or "")}, key=len, reverse=True)
-    if not toks:
+    terms = query_terms(docs.sparkSession, q)
+    if not terms:
         return d.select("record_id", "score", _null("map<string,string>").alias("highlights"))
-    pattern = r"(?iu)(?<![\p{L}\p{N}])(" + "|".join(re.escape(t) for t in toks) + ")"
-    entries = []
-    for f in TEXT_FIELDS:
-        marked = F.regexp_replace(F.col(f), pattern, "<mark>$1</mark>")
-        start = F.greatest(F.lit(1), F.instr(marked, "<mark>") - F.lit(fragment // 3))
-        frag = F.substring(marked, start, fragment)
-        entries.append(F.when(F.col(f).rlike(pattern), F.struct(F.lit(f).alias("k"), frag.alias("v"))))
-    hl = F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
-    return d.select("record_id", "score", hl.alias("highlights"))
+    entries = F.array(*[F.struct(F.lit(f).alias("k"), highlighted(F.col(f), terms, around).alias("v")) for f in TEXT_FIELDS])
+    return d.select("record_id", "score", F.map_from_entries(F.filter(entries, lambda e: e["v"].isNotNull())).alias("highlights"))
 
 
 def search_suggest(docs: DataFrame, posts: DataFrame, ws: str, prefix: str, top: int = 10) -> DataFrame:
     """The ten most frequent name, company and title values among documents matching a prefix."""
     if not 2 <= len(prefix) <= 100:
         raise ValueError("prefix of 2 to 100 characters")
-    qt = query_frame(docs.sparkSession, prefix)
-    ids = _scope(posts, ws, SUGGEST_FIELDS).join(F.broadcast(qt), "term", "inner").select("record_id").distinct()
+    ids = _hits(posts, ws, query_terms(docs.sparkSession, prefix), SUGGEST_FIELDS).select("record_id").distinct()
     m = _docs_of(docs, ws).join(ids, "record_id", "left_semi")
     vals = m.select(F.explode(F.array(*[F.trim(F.col(f)) for f in SUGGEST_FIELDS])).alias("v")).where(F.length("v") > 0)
     g = vals.groupBy(F.lower("v").alias("key")).agg(F.count(F.lit(1)).alias("count"), F.min("v").alias("suggestion"))

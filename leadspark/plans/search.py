@@ -9,13 +9,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadspark.operators import search as SE
 from leadspark.plans.params import UTC, busiest
 from leadspark.session import configure, work_dir
-from leadspark.sources.sinks import write_table
-from leadspark.sources.tables import read_table
+from leadspark.sources.tables import read_table, table_state
+from leadspark.streaming import search_index as SI
 
 QUERY = "data manager"
 FUZZY_QUERY = "analsyt managr"
@@ -25,53 +24,46 @@ FACETS = ("document_type", "provider_slug", "enrichment_status", "scrape_target_
 FILTERS = {"created_at": {"gte": datetime(2025, 2, 1, tzinfo=UTC)}}
 
 
-def _index(spark: SparkSession, folder: str):
-    """The whole index: documents and postings of every workspace."""
-    configure(spark)
-    contacts = read_table(spark, folder, "contacts")
-    docs = SE.search_documents(contacts, read_table(spark, folder, "enrichment_records"), read_table(spark, folder, "scrape_tasks"))
-    return docs, SE.postings(docs), busiest(contacts)
+SOURCES = ("contacts", "enrichment_records", "scrape_tasks")
+#: Folder of the index that this application stored for a state of the tables.
+_STORED: dict[tuple, str] = {}
 
 
-def _workspace_index(spark: SparkSession, folder: str):
-    """The index of the queried workspace only.  Every search statistic
-    (document count, document frequencies, mean field lengths) is per
-    workspace, so the sources are filtered at the scan and no other
-    workspace's postings are built."""
+def _stored_index(spark: SparkSession, folder: str) -> str:
+    """Folder of the stored index of the tables.  It is built when an
+    application first asks for it, and again when a table has changed."""
     configure(spark)
-    contacts = read_table(spark, folder, "contacts")
-    ws = busiest(contacts)
+    state = tuple(table_state(spark, folder, name) for name in SOURCES)
+    key = (spark.sparkContext.applicationId, folder, state)
+    if key not in _STORED:
+        out = work_dir(spark, "search-index")
+        SI.build_index(spark, folder, out)
+        _STORED[key] = out
+    return _STORED[key]
 
-    def mine(name: str) -> DataFrame:
-        return read_table(spark, folder, name).where(F.col("workspace_id") == ws)
 
-    docs = SE.search_documents(mine("contacts"), mine("enrichment_records"), mine("scrape_tasks"))
-    # Written once under the shared checkpoint folder and read back: the
-    # search steps use documents and postings several times, and the
-    # written tables cut the lineage.
-    out = work_dir(spark, "search-workspace")
-    write_table(docs, f"{out}/documents")
-    docs = spark.read.parquet(f"{out}/documents")
-    write_table(SE.postings(docs), f"{out}/postings")
-    return docs, spark.read.parquet(f"{out}/postings"), ws
+def _workspace_index(spark: SparkSession, folder: str):
+    """The stored documents and postings of the busiest contacts workspace."""
+    out = _stored_index(spark, folder)
+    ws = busiest(read_table(spark, folder, "contacts"))
+    return *SI.open_index(spark, out, ws), ws
 
 
 def search_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Search documents of every workspace."""
-    docs, _, _ = _index(spark, folder)
-    return docs.select(*SE.DOC_COLUMNS)
+    """Build the index of all workspaces anew, store its documents and
+    postings for the searches, and return the documents."""
+    _STORED.pop(next((k for k in _STORED if k[:2] == (spark.sparkContext.applicationId, folder)), None), None)
+    return SI.current_documents(spark, _stored_index(spark, folder))
 
 
 def search_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Term postings of every workspace's documents."""
-    _, posts, _ = _index(spark, folder)
-    return posts
+    return SI.current_postings(spark, _stored_index(spark, folder))
 
 
 def index_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per workspace and type."""
-    docs, _, _ = _index(spark, folder)
-    return SE.index_inventory(docs)
+    return SE.index_inventory(SI.current_documents(spark, _stored_index(spark, folder)))
 
 
 def full_text_search(spark: SparkSession, folder: str) -> DataFrame:

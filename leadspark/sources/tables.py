@@ -41,3 +41,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def table_schema(spark: SparkSession, folder: str, name: str):
     """The stored schema of a table (used to declare streaming sources)."""
     return spark.read.parquet(table_path(folder, name)).schema
+
+
+def table_state(spark: SparkSession, folder: str, name: str) -> tuple[int, int]:
+    """Size and last change of a table's file or folder: another pair means
+    that the table has changed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime()

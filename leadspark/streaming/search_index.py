@@ -91,9 +91,23 @@ def build_index(spark: SparkSession, folder: str, out: str) -> None:
 
 def write_version(documents: DataFrame, postings: DataFrame, out: str) -> None:
     """Write documents and postings under their batch id, replacing what an
-    earlier run of the same batch wrote."""
-    for df, name in ((documents, "documents"), (postings, "postings")):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
+    earlier run of the same batch wrote.  Both are sorted by workspace, and
+    postings by term, so that a query reads only the parts that it needs."""
+    for df, name, order in ((documents, "documents", ["workspace_id"]), (postings, "postings", ["workspace_id", "term"])):
+        df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
+
+
+def open_index(spark: SparkSession, out: str, ws: str) -> tuple[DataFrame, DataFrame]:
+    """The current documents and postings of one workspace, read from the
+    stored index.  Of the full build only the workspace's part is read; later
+    versions count wherever they are, as a deleted document has no workspace."""
+    v = spark.read.parquet(f"{out}/documents")
+    v = v.where((F.col("workspace_id") == ws) | (F.col("batch_id") > FULL_BUILD))
+    latest = v.groupBy("channel", "record_id").agg(F.max(F.struct("_seq", "batch_id")).alias("v")).select("channel", "record_id", "v.*")
+    docs = v.where((F.col("workspace_id") == ws) & ~F.col("_deleted")).join(latest, ["channel", "record_id", "_seq", "batch_id"], "left_semi")
+    posts = spark.read.parquet(f"{out}/postings").where(F.col("workspace_id") == ws)
+    live = posts.join(docs.select("record_id", "batch_id"), ["record_id", "batch_id"], "left_semi")
+    return docs.select(*SE.DOC_COLUMNS), live.select("workspace_id", "record_id", "field", "term", "tf", "field_length")
 
 
 def current_postings(spark: SparkSession, out: str) -> DataFrame:

@@ -3,25 +3,36 @@ distance, and highlight marks on the hits."""
 
 from __future__ import annotations
 
+import random
 import re
 import unicodedata
 
+from pyspark.sql import functions as F
+
 from leadspark.operators import search as SE
+from leadspark.plans.params import busiest
+from leadspark.session import work_dir
+from leadspark.streaming import search_index as SI
 from tests.helpers import sf_dir
 
 
-def osa(s: str, t: str) -> int:
-    d = [[0] * (len(t) + 1) for _ in range(len(s) + 1)]
-    for i in range(len(s) + 1):
-        d[i][0] = i
-    for j in range(len(t) + 1):
-        d[0][j] = j
+def distance(s: str, t: str) -> int:
+    """Damerau-Levenshtein distance; swapped letters may be edited further."""
+    last: dict[str, int] = {}
+    far = len(s) + len(t)
+    d = {(i, -1): far for i in range(-1, len(s) + 1)} | {(-1, j): far for j in range(-1, len(t) + 1)}
+    d |= {(i, 0): i for i in range(len(s) + 1)} | {(0, j): j for j in range(len(t) + 1)}
     for i in range(1, len(s) + 1):
+        match = 0
         for j in range(1, len(t) + 1):
-            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + (s[i - 1] != t[j - 1]))
-            if i > 1 and j > 1 and s[i - 1] == t[j - 2] and s[i - 2] == t[j - 1]:
-                d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
-    return d[-1][-1]
+            row, column = last.get(t[j - 1], 0), match
+            same = s[i - 1] == t[j - 1]
+            if same:
+                match = j
+            swapped = d[row - 1, column - 1] + (i - row - 1) + 1 + (j - column - 1) if row and column else far
+            d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (not same), swapped)
+        last[s[i - 1]] = i
+    return d[len(s), len(t)]
 
 
 def fold(tok: str) -> str:
@@ -58,7 +69,7 @@ def test_fuzzy_matches_term_scan(spark):
             k = 0 if len(tok) < 3 else 1 if len(tok) <= 5 else 2
             for term in terms:
                 if abs(len(term) - len(tok)) <= k:
-                    d = osa(term, tok)
+                    d = distance(term, tok)
                     if d <= k and (best is None or d < best):
                         best = d
         if best is not None:
@@ -66,6 +77,57 @@ def test_fuzzy_matches_term_scan(spark):
     assert got == want and len(want) > 0
 
 
+def test_edit_distance_is_exact_up_to_two(spark):
+    rng = random.Random(6)
+    pairs = [("ca", "abc"), ("abc", "ca"), ("", ""), ("a", ""), ("ab", "ba"), ("abcd", "badc")]
+    pairs += [tuple("".join(rng.choices("abc", k=rng.randint(0, 6))) for _ in range(2)) for _ in range(3_000)]
+    df = spark.createDataFrame(pairs, "s string, t string")
+    for r in df.select("s", "t", SE.edit_distance(F.col("s"), F.col("t")).alias("d")).collect():
+        want = distance(r.s, r.t)
+        assert r.d == want if want <= 2 else r.d > 2, r
+
+
+def _documents(spark, rows):
+    docs = spark.createDataFrame(rows, "record_id string, name string, company string")
+    none = [F.lit(None).cast("string").alias(c) for c in ("email", "job_title", "location")]
+    return docs.select("*", F.lit("w").alias("workspace_id"), F.lit("contact").alias("document_type"), *none)
+
+
+def test_score_grows_with_every_matched_term(spark):
+    # Made-up documents: both terms in different fields, one term, none.
+    docs = _documents(spark, [("both", "Ana", "Mill"), ("one", "Ana", "Park"), ("none", "Zoe", "Park")])
+    got = {r.record_id: r.score for r in SE.full_text_search(docs, SE.postings(docs), "w", "ana mill").collect()}
+    assert got.keys() == {"both", "one"} and got["both"] > got["one"] > 0
+
+
+def test_highlight_marks_whole_words(spark):
+    # Made-up names, the last one long.
+    docs = _documents(spark, [("a", "José Díaz", "The Joseph-Mill"), ("b", "x " * 200 + "Josef, Jose " + "y " * 200, None)])
+    got = {r.record_id: r.highlights for r in SE.search_highlight(docs, SE.postings(docs), "w", "jose", around=4).collect()}
+    assert got == {
+        "a": {"name": "<mark>José</mark> Díaz", "company": "The <mark>Joseph</mark>-Mill"},
+        "b": {"name": "x x <mark>Josef</mark>, <mark>Jose</mark> y"},
+    }
+
+
+def test_stored_index_follows_the_change_feed(spark):
+    """Searches of the stored index equal searches of an index built anew from
+    the documents that are left."""
+    folder = sf_dir("sf0.01")
+    ws = busiest(spark.read.parquet(f"{folder}/contacts.parquet"))
+    out = work_dir(spark, "followed-index")
+    SI.build_index(spark, folder, out)
+    before = SI.open_index(spark, out, ws)[0].count()
+    SI.start_search_index(spark, folder, out)
+    docs, posts = SI.open_index(spark, out, ws)
+    left = SI.current_documents(spark, out).where(F.col("workspace_id") == ws)
+    assert sorted(r[0] for r in docs.select("record_id").collect()) == sorted(r[0] for r in left.select("record_id").collect())
+    assert 0 < docs.count() < before
+    for q in ("ma", "co an"):
+        stored, anew = (sorted(map(tuple, SE.full_text_search(d, p, ws, q).select("record_id", F.round("score", 6)).collect())) for d, p in ((docs, posts), (left, SE.postings(left))))
+        assert stored == anew and stored
+
+
 def test_highlight_marks_hits(spark):
     docs, posts, ws = _index(spark)
     rows = SE.search_highlight(docs, posts, ws, "manager").collect()
