@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from leadspark.functions.text import csv_field, ts_text
 from leadspark.operators.close_pairs import close_pairs
 from leadspark.operators.ordering import chunked_positions, page_of
+from leadspark.sources.sinks import stored
+from leadspark.sources.versions import VersionedTable
 
 CONTACT_FIELDS = ("name", "email", "phone", "company", "job_title", "location", "domain")
 DEFAULT_EXPORT_COLUMNS = ("contact_id", "name", "email", "phone", "company", "job_title", "location", "domain", "tags")
@@ -100,6 +102,35 @@ def bulk_delete(contacts: DataFrame, ws: str, ids: DataFrame) -> tuple[DataFrame
     return remaining, targets
 
 
+def merge_contacts(table: VersionedTable, activity: VersionedTable, fields, strategy: str, ws: str | None = None) -> DataFrame:
+    """Merge exact duplicates in the stored table and record one activity row
+    per survivor; returns the decisions of :func:`dedup_merge`."""
+    decisions = stored(dedup_merge(table.current(), fields, strategy, ws), "merge-decisions")
+    table.change("contact_id", gone=decisions.where("action = 'merged'"))
+    activity.change("record_id", rows=merge_activity(decisions))
+    return decisions
+
+
+def delete_contacts(table: VersionedTable, activity: VersionedTable, ws: str, ids: DataFrame) -> int:
+    """Delete contacts of a workspace from the stored table, record one
+    activity row for each, and return how many there were."""
+    _, targets = bulk_delete(table.current(), ws, ids)
+    targets = stored(targets.select("contact_id").distinct(), "deleted-contacts")
+    activity.change("record_id", rows=targets.select(F.col("contact_id").alias("record_id"), F.lit("bulk_delete").alias("action"), F.array().cast("array<string>").alias("merged_ids")))
+    return table.change("contact_id", gone=targets).removed
+
+
+def write_cell_edits(table: VersionedTable, edits: DataFrame, deleted: DataFrame, added: DataFrame) -> DataFrame:
+    """Apply an edit log to the stored table, writing changed rows only;
+    returns the rows of :func:`apply_cell_edits`.  Columns that the log
+    doesn't name keep their values; added rows have null there."""
+    now = table.current()
+    result = stored(apply_cell_edits(now, edits, deleted, added), "edited-contacts")
+    others = now.select("contact_id", *[c for c in now.columns if c != "contact_id" and c not in CONTACT_FIELDS])
+    table.change("contact_id", gone=deleted, rows=result.where("changed").drop("changed").join(others, "contact_id", "left"))
+    return result
+
+
 def contacts_grid_view(contacts: DataFrame, ws: str, filters, sort_col: str, direction: str, page: int, page_size: int) -> DataFrame:
     """A saved view: case-insensitive contains filters, sort with null
     placement (first ascending, last descending), one page."""

@@ -16,6 +16,7 @@ from leadspark.plans.params import busiest
 from leadspark.session import configure, work_dir
 from leadspark.sources.sinks import stored
 from leadspark.sources.tables import read_table
+from leadspark.sources.versions import VersionedTable
 
 DEDUP_FIELDS = ("name", "email")
 IMPORT_COLUMNS = ("contact_id", "name", "email", "company", "job_title")
@@ -31,19 +32,31 @@ def dedup_scan_exact(spark: SparkSession, folder: str) -> DataFrame:
     return C.dedup_scan_exact(_contacts(spark, folder), DEDUP_FIELDS)
 
 
+ACTIVITY = "record_id string, action string, merged_ids array<string>"
+
+
+def _changeable(spark: SparkSession, folder: str) -> tuple[VersionedTable, VersionedTable]:
+    """The contacts as a table that can be changed, and an activity table.
+    The files of ``folder`` are its first version and stay as they are."""
+    home = work_dir(spark, "contacts-versions")
+    return VersionedTable(_contacts(spark, folder), f"{home}/contacts"), VersionedTable(spark.createDataFrame([], ACTIVITY), f"{home}/activity")
+
+
 def dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge (name, email) groups keeping the most complete contact."""
-    return C.dedup_merge(_contacts(spark, folder), DEDUP_FIELDS, "keep_most_complete")
+    """Merge (name, email) groups in the contacts table, keeping the most
+    complete contact."""
+    return C.merge_contacts(*_changeable(spark, folder), DEDUP_FIELDS, "keep_most_complete")
 
 
 def bulk_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete, in the busiest workspace, the ids that a keep-newest merge of
-    (name, email) duplicates would remove in any workspace (ids of other
-    workspaces must delete nothing)."""
-    c = _contacts(spark, folder)
+    """Delete from the contacts table, in the busiest workspace, the ids that a
+    keep-newest merge of (name, email) duplicates would remove in any workspace
+    (ids of other workspaces must delete nothing)."""
+    table, activity = _changeable(spark, folder)
+    c = table.current()
     ids = C.dedup_merge(c, DEDUP_FIELDS, "keep_newest").where(F.col("action") == "merged").select("contact_id")
-    remaining, _ = C.bulk_delete(c, busiest(c), ids)
-    return remaining.select("contact_id", "workspace_id")
+    C.delete_contacts(table, activity, busiest(c), ids)
+    return table.current().select("contact_id", "workspace_id")
 
 
 def contacts_grid_view(spark: SparkSession, folder: str) -> DataFrame:
