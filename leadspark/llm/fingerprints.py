@@ -99,6 +99,23 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
+#: How often runs of neighbouring keys are cut again.
+CUTS = 2
+
+
+def _cut_again(placed: DataFrame, most: int) -> DataFrame:
+    """Runs of more than ``most`` rows cut into ranges of equal width between
+    their own smallest and largest place."""
+    spans = placed.groupBy("_run").agg(F.min("_place").alias("_low"), F.max("_place").alias("_high"), F.count("*").alias("_rows"))
+    width = F.floor((F.col("_high") - F.col("_low")) / F.ceil(F.col("_rows") / most)) + 1
+    # One row for each run; the new numbers go on from those of the runs before.
+    parts = F.floor((F.col("_high") - F.col("_low")) / width) + 1
+    before = F.coalesce(F.sum(parts).over(Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    spans = spans.select("_run", "_low", width.alias("_width"), before.alias("_before"))
+    place = F.col("_before") + F.floor((F.col("_place") - F.col("_low")) / F.col("_width"))
+    return placed.join(F.broadcast(spans), "_run").withColumn("_run", place.cast("long")).drop("_low", "_width", "_before")
+
+
 def with_next(rows: DataFrame, key: str, tie: str, columns: list[str], derive=lambda df: df) -> DataFrame:
     """Each row of ``rows`` with ``next_<column>`` of the row after it in
     descending ``key`` order (null keys last, equal keys by ``tie``); the last
@@ -106,13 +123,16 @@ def with_next(rows: DataFrame, key: str, tie: str, columns: list[str], derive=la
     before they are put in order.
 
     The key range is cut into runs, about as many as the square root of the
-    rows.  Each run is ordered by itself, with a copy of the next run's first
-    row at its end."""
+    rows, and runs with many rows are cut again within their own range, so
+    keys far from the others leave no run with most rows.  Each run is ordered
+    by itself, with a copy of the next run's first row at its end."""
     low, high, count = rows.agg(F.min(key), F.max(key), F.count("*")).first()
     low, high = (0, 0) if low is None else (low - 1, high)
     width = (high - low) // max(1, math.isqrt(count)) + 1
     place = F.coalesce(F.col(key), F.lit(low).cast("long"))
     placed = rows.withColumn("_place", place).withColumn("_run", F.floor((place - F.lit(low).cast("long")) / F.lit(width)).cast("long"))
+    for _ in range(CUTS):
+        placed = _cut_again(placed, math.isqrt(count) + 1)
     tops = placed.groupBy("_run").agg(F.max("_place").alias("_place"))
     after = F.coalesce(F.lag("_run").over(Window.orderBy("_run")), F.max("_run").over(Window.partitionBy()))
     follows = tops.select(F.col("_run").alias("_for"), after.alias("_run"))

@@ -367,3 +367,15 @@ def test_pages_with_many_unclosed_elements(part):
     html_text.main_text(part * 8_000 + "</i></div>" * 8_000)
     assert time.process_time() - start < 1
     assert html_text.main_text("<article><p>Some text.<![foo[ x ]]> More.</p></article>") == "Some text. More."
+
+
+def test_far_off_ids_leave_no_run_with_most_rows(spark):
+    ids = [*range(1, 3_000), 10**15, 10**15 + 7, -(10**12)]
+    rows = prepare(spark).createDataFrame([(i, str(i)) for i in ids], "id long, text string")
+    runs = rows.select(F.col("id").alias("_place"), F.lit(0).cast("long").alias("_run"))
+    for _ in range(1 + fingerprints.CUTS):
+        runs = fingerprints._cut_again(runs, 55)
+    assert runs.groupBy("_run").count().agg(F.max("count")).first()[0] < 300
+    ordered = sorted(ids, reverse=True)
+    found = {r.id: r.next_text for r in fingerprints.with_next(rows, "id", "text", ["text"]).collect()}
+    assert found == {a: str(b) for a, b in zip(ordered, ordered[1:] + ordered[:1], strict=True)}
