@@ -70,7 +70,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         value = tempfile.mkdtemp(prefix="leadspark-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, value)
