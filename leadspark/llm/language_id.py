@@ -17,14 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from leadspark.llm.common import hashed_sample
-
 DIMENSIONS = 512
 #: 0: no letter; 1-26: a-z; 27-31: all other letters, by code point.
 SYMBOLS = 32
 UNKNOWN = "und"
-#: Labelled texts that the prototypes are built from, about.
-TRAINING_ROWS = 20_000
 #: Texts are compared with those of about their length: up to twice as long.
 LENGTHS = 16
 #: This share of a language's own texts is less like it than is asked for.
@@ -68,27 +64,25 @@ def text_vector(text: str | None) -> np.ndarray | None:
     return vector / max(float(np.linalg.norm(vector)), 1e-9)
 
 
-def _known(docs: DataFrame, rows: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """About ``rows`` rows whose language is known, as id, lang and text."""
-    known = docs.where(F.col(lang_col).isNotNull())
-    return hashed_sample(known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), "id", rows)
+def _known(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """The rows whose language is known, as lang and text."""
+    return docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
 
 
-def train(docs: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
-    """Prototype per language from about ``rows`` rows of ``docs`` whose
-    language is known; empty if there are none."""
-    sample = _known(docs, rows, id_col, text_col, lang_col)
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
+    """Prototype per language from all rows of ``docs`` whose language is
+    known; empty if there are none."""
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            sums: dict[str, np.ndarray] = {}
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 if (vector := text_vector(text)) is not None:
-                    sums[lang] = sums.get(lang, 0) + vector
-            for lang, vector in sums.items():
-                yield pd.DataFrame({"lang": lang, "at": np.arange(DIMENSIONS, dtype=np.int32), "value": vector.astype(float)})
+                    sums[lang] = sums.get(lang, 0) + vector.astype(float)
+        for lang, vector in sums.items():
+            yield pd.DataFrame({"lang": lang, "at": np.arange(DIMENSIONS, dtype=np.int32), "value": vector})
 
-    summed = sample.mapInPandas(bundle, "lang string, at int, value double").groupBy("lang", "at").agg(F.sum("value").alias("value"))
+    summed = _known(docs, text_col, lang_col).mapInPandas(bundle, "lang string, at int, value double").groupBy("lang", "at").agg(F.sum("value").alias("value"))
     prototypes: dict[str, list[float]] = {}
     for lang, values in summed.orderBy("lang", "at").toPandas().groupby("lang"):
         vector = values["value"].to_numpy()
@@ -123,13 +117,15 @@ def _length(text: Column) -> Column:
     return F.least(F.floor(F.log2(F.greatest(F.char_length(text), F.lit(1)))), F.lit(LENGTHS - 1)).cast("int")
 
 
-def least_scores(docs: DataFrame, prototypes: dict[str, list[float]], rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
+def least_scores(docs: DataFrame, prototypes: dict[str, list[float]], text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
     """Per language and length, the score that all but UNLIKE_SHARE of its own
-    texts reach.  Lengths without texts take the score of the next shorter
-    ones, or 0."""
-    sample = _known(docs, rows, id_col, text_col, lang_col)
-    scored = sample.select("lang", _length(F.col("text")).alias("length"), predict(F.col("text"), prototypes).alias("found")).where("found.lang = lang")
-    least = {(r["lang"], r["length"]): r["score"] for r in scored.groupBy("lang", "length").agg(F.percentile("found.score", F.lit(UNLIKE_SHARE)).alias("score")).collect()}
+    texts in ``docs`` reach.  Lengths without texts take the score of the next
+    shorter ones, or 0."""
+    known = _known(docs, text_col, lang_col)
+    scored = known.select("lang", _length(F.col("text")).alias("length"), predict(F.col("text"), prototypes).alias("found")).where("found.lang = lang")
+    # Scores to four decimals: few different ones to count, however many texts.
+    score = F.floor(F.col("found.score") * 10_000) / 10_000
+    least = {(r["lang"], r["length"]): r["score"] for r in scored.groupBy("lang", "length").agg(F.percentile(score, F.lit(UNLIKE_SHARE)).alias("score")).collect()}
     scores: dict[str, list[float]] = {}
     for lang in prototypes:
         scores[lang] = []

@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from leadspark.llm.common import WORDS, Memo, hashed_sample
+from leadspark.llm.common import WORDS, Memo, hashed_sample, written
 
 PASSAGE = 64
 SHAPES = 120
 FEATURES = SHAPES + 4
 HIDDEN = 24
-#: Labelled documents that the model is fitted on, about.
-TRAINING_ROWS = 6_000
+#: Labelled documents that the model's first state is fitted on, about.
+FIRST_ROWS = 6_000
+#: Times that all labelled documents then improve it.
+ROUNDS = 4
 
 _CLASSES = ((re.compile(r"[^\W\d_]"), lambda m: "A" if m[0].isupper() else "a"), (re.compile(r"\d"), lambda m: "0"), (re.compile(r"(.)\1+", re.S), lambda m: m[1] + "+" if not m[1].isalnum() else m[1]))
 
@@ -83,12 +85,16 @@ def _forward(model: dict[str, np.ndarray], x: np.ndarray, starts: np.ndarray) ->
     return {"of": of, "h": h, "value": value, "gate": gate, "a": a, "z": z, "p": p}
 
 
-def fit(bags: list[np.ndarray], labels: np.ndarray, steps: int = 250, rate: float = 0.02) -> dict[str, np.ndarray]:
-    """Attention model for bags of passage features, by gradient descent
-    (Adam) on the documents' log loss."""
+def _random_model() -> dict[str, np.ndarray]:
     rng = np.random.default_rng(3)
     shape = {"encode": (FEATURES, HIDDEN), "encode_bias": (HIDDEN,), "value": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN), "attend": (HIDDEN,), "out": (HIDDEN,), "out_bias": ()}
-    model = {k: (rng.normal(0, 0.3, s) if s and "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in shape.items()}
+    return {k: (rng.normal(0, 0.3, s) if s and "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in shape.items()}
+
+
+def fit(bags: list[np.ndarray], labels: np.ndarray, steps: int = 250, rate: float = 0.02, start: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
+    """Attention model for bags of passage features, by gradient descent
+    (Adam) on the documents' log loss, from ``start`` or random weights."""
+    model = dict(start or _random_model())
     moment, square = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
     x, starts = np.concatenate(bags), np.r_[0, np.cumsum([len(b) for b in bags])[:-1]]
     for step in range(1, steps + 1):
@@ -115,25 +121,55 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, steps: int = 250, rate: floa
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> dict[str, np.ndarray]:
+def _bags(column: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(b, dtype=np.float16).reshape(-1, FEATURES).astype(np.float32) for b in column]
+
+
+def improved(model: dict[str, np.ndarray], data: DataFrame) -> dict[str, np.ndarray]:
+    """``model`` after all labelled documents of ``data`` (``y`` and ``bag``)
+    took part in its descent: each task goes through its own documents, and
+    the tasks' models are averaged by their number of documents."""
+
+    def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, documents = model, 0
+        for batch in batches:
+            if len(batch):
+                own = fit(_bags(batch["bag"]), batch["y"].to_numpy(), steps=3, rate=0.001, start=own)
+                documents += len(batch)
+        if documents:
+            weights = np.concatenate([np.ravel(own[k]) for k in model]).astype(float)
+            yield pd.DataFrame({"at": np.arange(len(weights), dtype=np.int32), "value": weights * documents, "documents": documents})
+
+    sums = data.select("y", "bag").mapInPandas(descend, "at int, value double, documents long").groupBy("at")
+    # One row for each weight of the model.
+    mean = sums.agg((F.sum("value") / F.sum("documents")).alias("value")).orderBy("at").toPandas()["value"].to_numpy(dtype=np.float32)
+    ends = np.cumsum([np.size(v) for v in model.values()])
+    return {k: part.reshape(np.shape(v)) for (k, v), part in zip(model.items(), np.split(mean, ends[:-1]), strict=True)}
+
+
+def train(docs: DataFrame, labels: DataFrame, first_rows: int = FIRST_ROWS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> dict[str, np.ndarray]:
     """The model for ``docs`` with the labels (0 or 1) in ``labels``, fitted
-    on about ``rows`` labelled documents.  Rows of ``labels`` that repeat an
-    id count by majority; without labels every text scores 0.5."""
+    on all labelled documents: about ``first_rows`` give its first state, and
+    if there are more, all of them improve it.  Rows of ``labels`` that repeat
+    an id count by majority; without labels every text scores 0.5."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("id")).agg((F.avg(label_col) >= 0.5).cast("int").alias("y"))
-    sample = F.broadcast(hashed_sample(known, "id", rows))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = word_codes()
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "y": batch["y"], "bag": [passages(t, codes).astype(np.float16).tobytes() for t in batch["text"]]})
 
-    rows_ = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
-    data = rows_.mapInPandas(encode, "id long, y int, bag binary").toPandas().sort_values(["id", "bag"])
-    if not len(data):
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
+    data = written(rows.mapInPandas(encode, "id long, y int, bag binary"), "quality-passages")
+    first = hashed_sample(data, "id", first_rows).toPandas().sort_values(["id", "bag"])
+    if not len(first):
         return fit([np.zeros((1, FEATURES), dtype=np.float32)], np.array([0.5]), steps=0)
-    bags = [np.frombuffer(b, dtype=np.float16).reshape(-1, FEATURES).astype(np.float32) for b in data["bag"]]
-    return fit(bags, data["y"].to_numpy())
+    model = fit(_bags(first["bag"]), first["y"].to_numpy())
+    if data.count() > len(first):
+        for _ in range(ROUNDS):
+            model = improved(model, data)
+    return model
 
 
 def score(text: Column, model: dict[str, np.ndarray]) -> Column:

@@ -179,6 +179,35 @@ def test_languages_of_held_out_texts(spark, odd, none):
     assert language_id.train(none) == {}
 
 
+def test_languages_are_learned_from_all_texts(spark):
+    # Made-up texts: one language has nearly all of them, thirty others one each.
+    every = prepare(spark).range(24_000).select(F.lit("the rest and the other").alias("text"), F.col("id").alias("doc_id"))
+    data = every.withColumn("lang", F.when(F.col("doc_id") % 800 == 0, F.concat(F.lit("l"), F.col("doc_id").cast("string"))).otherwise("aa"))
+    data = data.withColumn("text", F.when(F.col("lang") != "aa", F.concat("text", F.lit(" "), F.translate("lang", "l0123456789", "zqxjkvwyhbf"))).otherwise(F.col("text")))
+    prototypes = language_id.train(data)
+    assert len(prototypes) == 31
+    least = language_id.least_scores(data, prototypes)
+    assert all(scores[-1] > 0.9 for scores in least.values())
+
+
+def test_all_labelled_texts_improve_the_quality_model(spark):
+    # Made-up texts: junk repeats a sign or a word.
+    rng = random.Random(14)
+    rows = [(i, words(rng, "the an in on re st ou ba", 40) if i % 2 else rng.choice(["$$ || ", "buy "]) * 30, i % 2) for i in range(600)]
+    data = prepare(spark).createDataFrame(rows, "doc_id long, text string, quality int")
+
+    def loss(model):
+        p = data.select("quality", quality.score(F.col("text"), model).alias("p")).toPandas()
+        return -np.log(np.clip(np.where(p.quality == 1, p.p, 1 - p.p), 1e-9, 1)).mean()
+
+    bags = [quality.passages(text, quality.word_codes()) for _, text, _ in rows]
+    first = quality.fit(bags[:2], np.array([1, 0]), steps=5)
+    encoded = spark.createDataFrame([(y, bytearray(b.astype(np.float16).tobytes())) for (_, _, y), b in zip(rows, bags, strict=True)], "y int, bag binary")
+    better = quality.improved(first, encoded)
+    assert loss(better) < loss(first)
+    assert loss(quality.train(data, data, first_rows=50)) < 0.1
+
+
 def test_texts_in_a_language_never_learned_go(spark):
     rng = random.Random(14)
     kinds = {"aa": "the an ing on re st", "bb": "sch ung der ein keit", None: "ción que los as mente"}
