@@ -110,6 +110,18 @@ def test_highlight_marks_whole_words(spark):
     }
 
 
+def test_a_word_is_stored_once_for_all_its_terms(spark):
+    # Made-up documents: words with the same beginning, a repeated one, a long one and one of a letter.
+    docs = _documents(spark, [("a", "Manager Mango manager x", "Donaudampfschifffahrt")])
+    posts = SE.postings(docs)
+    assert {(r.field, r.word, r.tf, r.field_length) for r in posts.collect()} == {
+        ("name", "manager", 2, 4), ("name", "mango", 1, 4), ("company", "donaudampfschif", 1, 1),
+    }
+    terms = {(r.field, r.term): r.tf for r in SE.term_postings(posts).collect()}
+    assert len(terms) == 6 + 4 - 2 + 14
+    assert terms["name", "ma"] == terms["name", "man"] == 3 and terms["name", "mang"] == 1 and terms["name", "mana"] == 2
+
+
 def test_stored_index_follows_the_change_feed(spark):
     """Searches of the stored index equal searches of an index built anew from
     the documents that are left."""
