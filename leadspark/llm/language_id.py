@@ -13,10 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from leadspark.llm.common import written
+
 DIMENSIONS = 512
 #: 0: no letter; 1-26: a-z; 27-31: all other letters, by code point.
 SYMBOLS = 32
@@ -117,15 +119,33 @@ def _length(text: Column) -> Column:
     return F.least(F.floor(F.log2(F.greatest(F.char_length(text), F.lit(1)))), F.lit(LENGTHS - 1)).cast("int")
 
 
+def percentiles(rows: DataFrame, group: list[str], value: str, share: float) -> DataFrame:
+    """(group, ``least``): the exact percentile of values from 0 to 1 in each
+    group, between two values in proportion.  Values are counted in narrow bins
+    first; only those of the bins around the percentile are put in order."""
+    binned = rows.withColumn("bin", F.floor(F.col(value) * 10_000))
+    counts = binned.groupBy(*group, "bin").agg(F.count(F.lit(1)).alias("n"))
+    upto, total = F.sum("n").over(Window.partitionBy(*group).orderBy("bin")), F.sum("n").over(Window.partitionBy(*group))
+    bins = counts.select(*group, "bin", "n", (upto - F.col("n")).alias("before"), ((total - 1) * share).alias("at"))
+    bins = bins.where((F.col("before") <= F.ceil("at")) & (F.col("before") + F.col("n") > F.floor("at"))).drop("n")
+    near = binned.join(bins, [*group, "bin"]).groupBy(*group, "bin", "before", "at", value).agg(F.count(F.lit(1)).alias("n"))
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy(*group, "bin").orderBy(value))
+    near = near.withColumn("reached", reached)
+    ends = near.groupBy(*group, "at").agg(*[F.min(F.when(F.col("reached") > end("at"), F.col(value))).alias(name) for name, end in (("low", F.floor), ("high", F.ceil))])
+    part = F.col("at") - F.floor("at")
+    least = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise((1 - part) * F.col("low") + part * F.col("high"))
+    return ends.select(*group, least.alias("least"))
+
+
 def least_scores(docs: DataFrame, prototypes: dict[str, list[float]], text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
     """Per language and length, the score that all but UNLIKE_SHARE of its own
     texts in ``docs`` reach.  Lengths without texts take the score of the next
     shorter ones, or 0."""
     known = _known(docs, text_col, lang_col)
     scored = known.select("lang", _length(F.col("text")).alias("length"), predict(F.col("text"), prototypes).alias("found")).where("found.lang = lang")
-    # Scores to four decimals: few different ones to count, however many texts.
-    score = F.floor(F.col("found.score") * 10_000) / 10_000
-    least = {(r["lang"], r["length"]): r["score"] for r in scored.groupBy("lang", "length").agg(F.percentile(score, F.lit(UNLIKE_SHARE)).alias("score")).collect()}
+    scored = written(scored.select("lang", "length", F.col("found.score").alias("score")), "language-scores")
+    # One row for each language and length.
+    least = {(r["lang"], r["length"]): r["least"] for r in percentiles(scored, ["lang", "length"], "score", UNLIKE_SHARE).collect()}
     scores: dict[str, list[float]] = {}
     for lang in prototypes:
         scores[lang] = []

@@ -190,6 +190,17 @@ def test_languages_are_learned_from_all_texts(spark):
     assert all(scores[-1] > 0.9 for scores in least.values())
 
 
+def test_percentiles_are_exact(spark):
+    rng = random.Random(15)
+    rows = [(g, rng.choice([rng.random(), rng.random() / 50, 0.25])) for g, n in (("a", 2_000), ("b", 101), ("c", 2), ("d", 1)) for _ in range(n)]
+    rows += [("e", 0.5)] * 300
+    df = spark.createDataFrame(rows, "g string, v double")
+    for share in (0.01, 0.5):
+        want = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", F.lit(share)).alias("p")).collect()}
+        got = {r.g: r.least for r in language_id.percentiles(df, ["g"], "v", share).collect()}
+        assert got == pytest.approx(want, abs=1e-12)
+
+
 def test_all_labelled_texts_improve_the_quality_model(spark):
     # Made-up texts: junk repeats a sign or a word.
     rng = random.Random(14)
