@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from leadspark.operators.close_pairs import close_pairs
 from leadspark.operators.contacts import dedup_fuzzy
 from tests.helpers import sf_dir
 
@@ -105,3 +106,18 @@ def test_edits_spread_over_the_text(spark, threshold):
     df = spark.createDataFrame(rows, "contact_id string, workspace_id string, name string, email string, created_at timestamp")
     _, want = _check(spark, df, threshold=threshold)
     assert len(want) > 100
+
+
+def test_many_blocks_and_common_endings(spark):
+    # Made-up people of one company: all mail addresses end alike, and a block holds a few people only.
+    rng = random.Random(5)
+    t = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    rows = []
+    for n in range(160):
+        name = "".join(rng.choices(["mar", "zen", "lo", "vi", "bel", "tri"], k=4))
+        rows.append((f"c{n:03}", "w", f"{name[:6]} {name[6:]}", f"{name}@marvoinc.example.com", t))
+    df = spark.createDataFrame(rows, "contact_id string, workspace_id string, name string, email string, created_at timestamp")
+    found = close_pairs(df, "workspace_id", "contact_id", ["name", "email"], 0.8, block=30).select("a.contact_id", "b.contact_id").collect()
+    want = brute([r.asDict() for r in df.collect()], ("name", "email"), 0.8)
+    assert len(found) == len(want) > 50
+    assert {tuple(r) for r in found} == {tuple(sorted(pair)) for pair in want}
