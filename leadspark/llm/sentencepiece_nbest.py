@@ -129,11 +129,14 @@ class Pieces:
         coded = char.encode("utf-8", "surrogatepass")
         return b"".join(_packed(self.bytes.get(b, self.unknown)) for b in coded), self.byte_score * len(coded)
 
-    def _choices(self, part: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
+    def _choices(self, part: str) -> tuple[float, bytes, float, tuple[float | bytes, ...]]:
         """The best segmentation of a part (score, ids), what the second
-        choice loses against it, and all choices."""
-        found = tuple(self.search(part, self.n_best))  # tuples of plain values cost the garbage collector nothing
-        return (*found[0], found[0][0] - found[1][0], found) if len(found) > 1 else (*found[0], math.inf, ())
+        choice loses against it, and the second's ids, followed by what each
+        further choice loses and its ids.  Many parts are remembered, so each
+        value is kept once and in few objects."""
+        (score, ids), *others = self.search(part, self.n_best)
+        further = tuple(value for other, other_ids in others for value in (score - other, other_ids))
+        return score, ids, further[0] if further else math.inf, further[1:]
 
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a whole text as (score, ids).  Beside the
@@ -142,16 +145,17 @@ class Pieces:
         parts = list(map(self.memo.__getitem__, self.cuts.findall(f" {text}"))) if text else []
         scores, ids, losses, found = zip(*parts, strict=True) if parts else ((), (), (), ())
         score = math.fsum(scores)
-        choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+        choices: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
         if self.n_best > 1:
             for i in heapq.nsmallest(self.n_best - 1, range(len(parts)), key=losses.__getitem__):
-                more = [(lost + scores[i] - other[0], chosen | {i: n}) for lost, chosen in choices for n, other in enumerate(found[i]) if n]
+                each = (losses[i], *found[i]) if found[i] else ()
+                more = [(lost + each[n], chosen | {i: each[n + 1]}) for lost, chosen in choices for n in range(0, len(each), 2)]
                 choices = sorted(choices + more, key=lambda c: c[0])[: self.n_best]
         results = []
         for lost, chosen in choices:
             changed = list(ids)
-            for i, n in chosen.items():
-                changed[i] = found[i][n][1]
+            for i, other_ids in chosen.items():
+                changed[i] = other_ids
             results.append((score - lost, np.frombuffer(b"".join(changed), dtype="<i4")))
         return results
 
