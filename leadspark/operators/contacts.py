@@ -352,8 +352,7 @@ def dedup_fuzzy(contacts: DataFrame, fields=("name", "email"), threshold: float
     c = _scope(contacts, ws).select("workspace_id", "contact_id", "created_at", *fields)
     # A field empty in either record adds 0, so a record needs at least
     # ceil(threshold * fields) non-empty fields to reach the threshold with
-    # anyone; the others are dropped before blocking (exact, and it keeps
-    # records sharing one common value and nothing else out of the buckets).
+    # anyone; the others are dropped before any comparison.
     need = math.ceil(threshold * len(fields) - 1e-9)
     filled = sum((F.when(F.length(F.col(f)) > 0, 1).otherwise(0) for f in fields), F.lit(0))
     c = c.where(filled >= need)

@@ -393,6 +393,13 @@ def test_piece_segmentations_are_the_best_ones():
         assert len({ids.tobytes() for _, ids in got}) == len(want) and {pieces.decode(ids) for _, ids in got} == {text}
 
 
+def test_remembered_choices_hold_each_value_once():
+    pieces = sentencepiece_nbest.Pieces(vocabulary("piece_bpe_32k.model"), 2)
+    (_, first), (_, second) = pieces.search(" house", 2)
+    _, ids, _, further = pieces.memo[" house"]
+    assert (ids, further) == (first, (second,))
+
+
 def test_pieces_decode_to_the_same_texts(odd, none):
     model = vocabulary("piece_bpe_32k.model")
     coded = sentencepiece_nbest.encode(odd, model)
