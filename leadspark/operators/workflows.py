@@ -13,6 +13,8 @@ from leadspark.sources.sinks import stored
 
 NODE_TYPES = ("data_source", "enrichment_step", "filter", "output")
 TIME_FIELDS = ("created_at", "updated_at")
+#: Parts into which the contact groups of each workspace are dealt.
+SLICES = 32
 
 
 def workflow_versions(documents: DataFrame) -> DataFrame:
@@ -97,6 +99,11 @@ def passes(node: Column) -> Column:
     return F.coalesce(met, F.lit(False))
 
 
+def rule(node: Column) -> Column:
+    """What a filter node asks of a contact, whichever workflow it is in."""
+    return F.struct(*[node[k].alias(k) for k in ("field", "operator", "value")])
+
+
 def reached_nodes(nodes, edges, passed) -> list[str]:
     """The node ids that a contact gets through, entering at every data source
     and following the edges, when it passes the filters in ``passed``."""
@@ -122,9 +129,10 @@ def run_workflows(versions: DataFrame, contacts: DataFrame) -> tuple[DataFrame,
     field or operator, which fails the workflow) and the contacts that reach
     each output node (workflow_id, node_id, contact_id).
 
-    Filters are tested on the contacts' own rows.  What a contact reaches
-    depends only on which filters it passes, so the graphs are walked once for
-    each set of passed filters, not for each contact."""
+    A contact is tested once for each different rule of its workspace's
+    filters.  Contacts that meet the same rules get equally far in every
+    workflow, so workflows are run for groups of them, and graphs are walked
+    once for each set of passed filters; only the outputs name each contact."""
     graphs = latest_graphs(versions).withColumn("nodes", first_nodes(F.col("nodes")))
     def known(n: Column) -> Column:
         return F.coalesce(n["field"].isin(*FILTER_FIELDS) & n["operator"].isin(*TEXT_OPS), F.lit(False))
@@ -132,11 +140,26 @@ def run_workflows(versions: DataFrame, contacts: DataFrame) -> tuple[DataFrame,
     graphs = graphs.withColumn("filters", F.filter("nodes", lambda n: n["type"] == "filter"))
     graphs = stored(graphs.withColumn("runs", F.forall("filters", known)), "workflow-graphs")
     able = graphs.where("runs")
-    c = contacts.select("workspace_id", "contact_id", *FILTER_FIELDS)
-    met = F.transform(F.filter("filters", passes), lambda n: n["node_id"])
-    tested = c.join(able.select("workflow_id", "workspace_id", "filters"), "workspace_id").select("workflow_id", "contact_id", met.alias("passed"))
-    tested = stored(tested, "workflow-contacts")
-    kinds = tested.groupBy("workflow_id", "passed").agg(F.count(F.lit(1)).alias("n"))
+    # Workflows without filters keep their workspace here, with a rule that none meets.
+    rules = able.select("workspace_id", F.explode_outer("filters").alias("n")).groupBy("workspace_id").agg(
+        F.sort_array(F.collect_set(rule(F.col("n")))).alias("rules")
+    )
+    met = F.filter(F.transform("rules", lambda r, i: F.when(passes(r), i)), lambda i: i.isNotNull())
+    tested = contacts.select("workspace_id", "contact_id", *FILTER_FIELDS).join(rules, "workspace_id")
+    tested = stored(tested.select("workspace_id", "contact_id", met.alias("met")), "workflow-contacts")
+    groups = tested.groupBy("workspace_id", "met").agg(F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.withColumn("group_id", F.monotonically_increasing_id()), "workflow-groups")
+
+    numbered = F.transform("filters", lambda n: F.struct(n["node_id"].alias("node_id"), (F.array_position("rules", rule(n)) - 1).cast("int").alias("rule")))
+    steps = able.join(rules, "workspace_id").select("workflow_id", "workspace_id", numbered.alias("filters"))
+    passed = F.transform(F.filter("filters", lambda n: F.array_contains("met", n["rule"])), lambda n: n["node_id"])
+    # A large workspace's groups and workflows are few bytes but many pairs, so they meet slice by slice.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = ("workspace_id", "slice")
+    steps = steps.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))).repartition(tasks, *place)
+    sliced = groups.withColumn("slice", (F.col("group_id") % SLICES).cast("int")).repartition(tasks, *place)
+    runs = stored(sliced.join(steps, [*place]).select("workflow_id", "group_id", "n", passed.alias("passed")), "workflow-runs")
+    kinds = runs.groupBy("workflow_id", "passed").agg(F.sum("n").alias("n"))
 
     def walk(batches):
         for b in batches:
@@ -153,5 +176,7 @@ def run_workflows(versions: DataFrame, contacts: DataFrame) -> tuple[DataFrame,
     )
     ends = nodes.where(F.col("type") == "output").select("workflow_id", "node_id")
     reached = kinds.select("workflow_id", "passed", F.explode("reached").alias("node_id")).join(ends, ["workflow_id", "node_id"], "left_semi")
-    outputs = tested.join(reached, ["workflow_id", "passed"]).select("workflow_id", "node_id", "contact_id")
+    ended = runs.join(reached, ["workflow_id", "passed"]).select("group_id", "workflow_id", "node_id")
+    members = tested.join(groups, ["workspace_id", "met"]).select("group_id", "contact_id")
+    outputs = ended.join(members, "group_id").select("workflow_id", "node_id", "contact_id")
     return report, outputs

@@ -11,6 +11,7 @@ from leadspark.functions.jsonfields import is_json_object
 from leadspark.operators import activity as A
 from leadspark.operators import records as R
 from leadspark.operators import sanitize as S
+from leadspark.operators import workflows
 from leadspark.operators.workflows import run_workflows, workflow_versions
 from leadspark.streaming.sources import run_available, stream_table
 
@@ -105,6 +106,34 @@ def test_unknown_filters_are_reported(spark):
     assert outputs.count() == 3
 
 
+def test_workflows_share_the_tests_of_their_contacts(spark, monkeypatch):
+    node = "struct<node_id:string,type:string,field:string,operator:string,value:string>"
+    start, only_a, end = ("n1", "data_source", None, None, None), ("n2", "filter", "name", "equals", "A"), ("n3", "output", None, None, None)
+    rows = [(f"w{i}", "ws", f"v{i}", 1, None, [start, only_a, end], [("n1", "n2"), ("n2", "n3")]) for i in range(20)]
+    rows.append(("open", "other", "v", 1, None, [start, end], [("n1", "n3")]))
+    documents = spark.createDataFrame(rows, f"document_id string, workspace_id string, version_id string, version int, restored_version int, nodes array<{node}>, edges array<struct<source:string,target:string>>")
+    text = ("email", "phone", "company", "job_title", "location", "domain")
+    contacts = spark.range(60).select(
+        F.when(F.col("id") < 50, "ws").otherwise("other").alias("workspace_id"), F.col("id").cast("string").alias("contact_id"), F.when(F.col("id") % 5 == 0, "A").alias("name"),
+        *[F.lit("x").alias(f) for f in text], F.lit(START).alias("created_at"), F.lit(START).alias("updated_at"),
+    )
+    sizes, store = {}, workflows.stored
+
+    def counted(df, name):
+        out = store(df, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(workflows, "stored", counted)
+    report, outputs = run_workflows(workflow_versions(documents), contacts)
+    assert {(r.workflow_id, r.contacts) for r in report.where("node_id = 'n3'").collect()} == {(f"w{i}", 10) for i in range(20)} | {("open", 10)}
+    want = {(f"w{i}", "n3", str(c)) for i in range(20) for c in range(0, 50, 5)} | {("open", "n3", str(c)) for c in range(50, 60)}
+    got = [tuple(r) for r in outputs.collect()]
+    assert set(got) == want and len(got) == len(want)
+    # A row for each contact, not for each contact in each workflow.
+    assert max(sizes.values()) == 60
+
+
 def test_counts_read_no_payloads(spark, tmp_path):
     records = spark.createDataFrame([("r", "w", START, "{}", "{}")], "record_id string, workspace_id string, updated_at timestamp, input_data string, output_data string")
     records.write.parquet(str(tmp_path / "records"))
