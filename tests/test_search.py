@@ -146,3 +146,16 @@ def test_highlight_marks_hits(spark):
     assert rows
     for r in rows:
         assert any("<mark>" in v.lower() for v in r.highlights.values())
+
+
+def test_terms_are_counted_by_grouping_words(spark):
+    rows = [("w", "a", "name", "mara", 2, 4), ("w", "a", "name", "marlo", 1, 4), ("w", "a", "name", "bo", 1, 4), ("w", "b", "name", "mara", 1, 1)]
+    posts = spark.createDataFrame(rows, "workspace_id string, record_id string, field string, word string, tf int, field_length int")
+    terms = SE.term_postings(posts)
+    assert sorted((r.record_id, r.term, r.tf, r.field_length) for r in terms.collect()) == [
+        ("a", "bo", 1, 4), ("a", "ma", 3, 4), ("a", "mar", 3, 4), ("a", "mara", 2, 4), ("a", "marl", 1, 4), ("a", "marlo", 1, 4),
+        ("b", "ma", 1, 1), ("b", "mar", 1, 1), ("b", "mara", 1, 1),
+    ]
+    # The plan is written from the result down: terms are made last and not grouped.
+    plan = terms._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
