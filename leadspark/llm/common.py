@@ -16,6 +16,9 @@ from leadspark.session import configure, work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD)
 
+#: Bits that mark which ids a table has (8 MB).
+MARKS = 1 << 26
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings for jobs over long texts: Arrow batches of few rows,
@@ -49,6 +52,17 @@ def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 7) -> DataFram
     return df.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(steps)) < int(steps * rows / total))
 
 
+def likely_in(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is also in ``ids``, and a few others, as
+    ids are only told apart by a hash; none without a key.  Every worker gets the
+    MARKS bits, however many ids there are, and ``df`` is not shuffled."""
+    mark = F.pmod(F.xxhash64(F.col(key)), F.lit(MARKS))
+    bucket, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark).cast("int")
+    marks = ids.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return df.where(F.col(key).isNotNull()).join(F.broadcast(marks), (bucket == F.col("_bucket")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+
+
 class Memo(dict):
     """Results of ``compute`` by text.  When there are ``limit`` of them the
     older half is forgotten, and those of very long texts are never kept, so

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from leadspark.llm.common import WORDS, Memo, hashed_sample, written
+from leadspark.llm.common import WORDS, Memo, hashed_sample, likely_in, written
 
 PASSAGE = 64
 SHAPES = 120
@@ -158,10 +158,11 @@ def train(docs: DataFrame, labels: DataFrame, first_rows: int = FIRST_ROWS, id_c
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = word_codes()
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "y": batch["y"], "bag": [passages(t, codes).astype(np.float16).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "bag": [passages(t, codes).astype(np.float16).tobytes() for t in batch["text"]]})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
-    data = written(rows.mapInPandas(encode, "id long, y int, bag binary"), "quality-passages")
+    # Labels are joined to the codes of passages, a tenth of the texts' size.
+    texts = likely_in(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), known, "id")
+    data = written(texts.mapInPandas(encode, "id long, bag binary").join(known, "id").select("id", "y", "bag"), "quality-passages")
     first = hashed_sample(data, "id", first_rows).toPandas().sort_values(["id", "bag"])
     if not len(first):
         return fit([np.zeros((1, FEATURES), dtype=np.float32)], np.array([0.5]), steps=0)

@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import time
 import zlib
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leadspark.llm import fingerprints, html_text, language_id, mixing, quality, sentencepiece_nbest, simhash, token_files, toxicity, vp_tree
-from leadspark.llm.common import prepare
+from leadspark.llm.common import likely_in, prepare, written
 from leadspark.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, score string, fingerprint string"
@@ -219,6 +220,37 @@ def test_all_labelled_texts_improve_the_quality_model(spark):
     assert loss(quality.train(data, data, first_rows=50)) < 0.1
 
 
+def test_learning_quality_shuffles_no_texts(spark, monkeypatch, capsys):
+    data = prepare(spark).createDataFrame([(i, f"text {i}", i % 2) for i in range(40)], "doc_id long, text string, quality int")
+    tables = []
+    monkeypatch.setattr(quality, "written", lambda df, name: tables.append(df) or written(df, name))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.train(data.select("doc_id", "text"), data.where("doc_id < 30").select("doc_id", "quality"))
+        capsys.readouterr()
+        tables[0].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    shuffled = re.findall(r"^\(\d+\) Exchange.*\nInput.*", capsys.readouterr().out, re.M)
+    assert any("bag#" in s for s in shuffled)
+    assert not any("text#" in s for s in shuffled)
+    assert sorted((r.id, r.y) for r in tables[0].collect()) == [(i, i % 2) for i in range(30)]
+
+
+def test_rows_of_known_ids_are_kept_and_most_others_go(spark):
+    ids = spark.range(-3_000, 3_000).select((F.col("id") * 7_919).alias("id"))
+    rows = spark.range(-3_000, 9_000).select((F.col("id") * 7_919).alias("id"), F.lit("x").alias("text"))
+    rows = rows.union(rows)
+    kept = likely_in(rows, ids, "id")
+    assert kept.columns == ["id", "text"]
+    assert kept.join(ids, "id").count() == 12_000
+    assert kept.count() < 12_100
+    assert likely_in(rows, ids.limit(0), "id").count() == 0
+    without = spark.createDataFrame([(None,)], "id long")
+    assert likely_in(without, without, "id").count() == 0
+
+
 def test_texts_in_a_language_never_learned_go(spark):
     rng = random.Random(14)
     kinds = {"aa": "the an ing on re st", "bb": "sch ung der ein keit", None: "ción que los as mente"}
