@@ -140,6 +140,33 @@ def test_stored_index_follows_the_change_feed(spark):
         assert stored == anew and stored
 
 
+def test_documents_are_computed_once_to_be_stored(spark):
+    # Made-up contacts: a repeated one, one without texts, and ones without a workspace or an id.
+    rows = [("a", "w", "Ana Mill ana"), ("a", "w", "Ana Mill ana"), ("b", "w", None), ("c", None, "Zoe Park"), (None, "v", "Bo Ana")]
+    contacts = spark.createDataFrame(rows, "contact_id string, workspace_id string, name string")
+    texts = [F.lit(None).cast("string").alias(c) for c in ("email", "company", "job_title", "location", "phone", "domain")]
+    times = [F.lit(None).cast("timestamp").alias(c) for c in ("created_at", "updated_at")]
+    docs = SE.contact_documents(contacts.select("*", *texts, F.lit(None).cast("array<string>").alias("tags"), *times))
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(name):
+        computed.add(1)
+        return name
+
+    versions = docs.withColumn("name", seen.asNondeterministic()("name")).select(
+        F.lit("contacts").alias("channel"), F.lit(0).cast("long").alias("_seq"), F.lit(False).alias("_deleted"), *SE.DOC_COLUMNS
+    )
+    out = work_dir(spark, "stored-once")
+    SI.write_version(versions, 0, out)
+    assert computed.value == len(rows)
+    kept = spark.read.parquet(f"{out}/documents").select("record_id", "workspace_id", "name")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, contacts.select(F.col("contact_id").alias("record_id"), "workspace_id", "name").collect()))
+    posts = spark.read.parquet(f"{out}/postings").select("workspace_id", "record_id", "word", "tf", "field_length").collect()
+    assert {tuple(r) for r in posts} == {("w", "a", "ana", 4, 3), ("w", "a", "mill", 2, 3), (None, "c", "zoe", 1, 2), (None, "c", "park", 1, 2), ("v", None, "bo", 1, 2), ("v", None, "ana", 1, 2)}
+    assert len(posts) == 6
+
+
 def test_highlight_marks_hits(spark):
     docs, posts, ws = _index(spark)
     rows = SE.search_highlight(docs, posts, ws, "manager").collect()
