enrichment_job_settlement: share the stored attempts between winners and events

Symptom: A settlement shuffled about seven times as many bytes as its tables hold.
Evidence: The event table picked the first attempts from the raw records again, though they were already stored, and did so twice because its ranges are sampled; the winners grouped the same attempts by record and by field and then joined the two.
Fix: Events are made from the stored attempts, and the winners group attempts once per record, from which each requested field takes its own.
Effect: at 1 GB of input CPU 867 -> 876 s, shuffle 2.82 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.05 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 2742 -> 2718 s, shuffle 17.65 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 7.78 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 806 -> 837 s, shuffle 2.75 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -204,18 +204,17 @@ def attempt_accounting(records: DataFrame, providers: DataFrame) -> DataFrame:
 def waterfall_pick(records: DataFrame, jobs: DataFrame, providers: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
     """Winner per processed record and requested field.
 
-    After idempotency deduplication a (record, field) has at most one attempt
-    per provider, so collecting its attempts is bounded by the catalogue.
+    After idempotency deduplication a record has at most one attempt per field
+    and provider, so collecting its attempts is bounded by the catalogue.  They
+    are grouped once per record, and each requested field picks its own.
     """
     a = attempts if attempts is not None else scored_attempts(records)
-    per_field = a.groupBy("job_id", "record_index", "field").agg(
-        F.collect_list(F.struct("provider_slug", "complete", "credits_consumed")).alias("tries")
+    processed = a.groupBy("job_id", "record_index").agg(
+        F.collect_list(F.struct("field", "provider_slug", "complete", "credits_consumed")).alias("tries")
     )
-    processed = a.select("job_id", "record_index").distinct()
     fmap = field_provider_map(jobs, providers).select("job_id", "field", "providers")
-    base = processed.join(fmap, "job_id", "inner")
-    j = base.join(per_field, ["job_id", "record_index", "field"], "left")
-    tries = F.coalesce(F.col("tries"), F.array().cast(per_field.schema["tries"].dataType))
+    j = processed.join(fmap, "job_id", "inner")
+    tries = F.filter("tries", lambda t: (t["field"] == F.col("field")) & F.col("record_index").isNotNull())
     positioned = F.transform(
         tries,
         lambda t: F.struct(
@@ -385,5 +384,5 @@ def settle(spark, records: DataFrame, jobs: DataFrame, providers: DataFrame, wor
         F.coalesce(F.col("credits_charged"), F.lit(0)).cast("long").alias("credits_charged"),
     )
     write_table(table, f"{out}/jobs")
-    write_event_table(enrichment_events(records, jobs), f"{out}/events", mode="overwrite")
+    write_event_table(enrichment_events(records, jobs, attempts=attempts), f"{out}/events", mode="overwrite")
     return spark.read.parquet(f"{out}/jobs")

@@ -41,9 +41,10 @@ def first_attempts(records: DataFrame) -> DataFrame:
     return first_per_key(records, "idempotency_key", ["created_at", "record_id"])
 
 
-def enrichment_events(records: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Denormalised enrichment events (attempt joined to its job)."""
-    attempts = first_attempts(records)
+def enrichment_events(records: DataFrame, jobs: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
+    """Denormalised enrichment events (attempt joined to its job).  ``attempts``
+    are the first attempts of ``records``, where a caller already has them."""
+    attempts = attempts if attempts is not None else first_attempts(records)
     j = jobs.select("job_id", F.col("created_at").alias("job_created_at"))
     return attempts.join(j, "job_id", "inner").select(
         F.col("record_id").alias("event_id"),
