@@ -22,6 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ GENERATOR = 0b101011100011
 #: key is split into blocks and each pair of blocks is a task's group.
 BLOCK = 4096
 SHORT_RUN = 8
+#: Keyed fingerprints, 20 bytes each, that are compared in one go.
+GATHERED = 1 << 13
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -132,6 +135,20 @@ def forest(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return edges
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pd.DataFrame]:
+    """The rows of many small batches, in their order, as frames of at least
+    ``rows`` rows; the last one may have fewer."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held).to_pandas()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).to_pandas()
+
+
 def _edges_of_sorted(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
     """Edges within each run of equal (key, part) over rows that arrive
     sorted by them; the last run of a batch waits for the next batch."""
@@ -183,6 +200,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             at, keys = segment_keys(values.view(np.uint64))
             yield pd.DataFrame({"print": values[at], "key": keys.astype(np.int32)})
 
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sessions for long texts pass few rows at a time, far too few for rows as small as these.
+        for edges in _edges_of_sorted(gathered(batches, GATHERED), max_bits):
+            yield pa.RecordBatch.from_pandas(edges, preserve_index=False)
+
     keys = written(prints.select("print").mapInPandas(keyed, "print long, key int"), "simhash-keys")
     parts = keys.withColumn("part", F.lit(0).cast("long"))
     hot = written(keys.groupBy("key").count().where(F.col("count") > BLOCK), "simhash-hot-keys")
@@ -196,7 +218,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return (
         parts.repartition("key", "part")
         .sortWithinPartitions("key", "part", "print")
-        .mapInPandas(lambda batches: _edges_of_sorted(batches, max_bits), "a long, b long")
+        .mapInArrow(linked, "a long, b long")
         .distinct()
     )
 

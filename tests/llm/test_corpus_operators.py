@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -348,6 +349,38 @@ def test_segment_keys_miss_no_three_bit_difference():
     assert {i for i, _ in keys[0] & keys[1]} == set(range(2000))
 
 
+def test_small_batches_are_compared_together():
+    rng = np.random.default_rng(9)
+    prints = rng.integers(0, 64, 3000)
+    keyed = pd.DataFrame({"print": prints, "key": np.sort(rng.integers(0, 400, 3000)).astype(np.int32), "part": np.zeros(3000, dtype=np.int64)})
+    table = pa.Table.from_pandas(keyed, preserve_index=False)
+    small = [table.schema.empty_table().to_batches(), *(table.slice(i, 7).to_batches() for i in range(0, 3000, 7))]
+    frames = list(simhash.gathered(itertools.chain(*small), 1000))
+    assert [len(f) for f in frames] == [1001, 1001, 998]
+    assert pd.concat(frames, ignore_index=True).equals(keyed)
+    assert list(simhash.gathered(iter([]), 1000)) == []
+    one_by_one, together = (pd.concat(simhash._edges_of_sorted(iter(x), 1)) for x in ([keyed[i : i + 1] for i in range(3000)], frames))
+    assert sorted(map(tuple, one_by_one.to_numpy())) == sorted(map(tuple, together.to_numpy())) and len(together)
+
+
+def test_links_are_found_in_few_calls(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    edges = simhash._edges_of_sorted
+
+    def counted(frames, max_bits):
+        def each():
+            for frame in frames:
+                calls.add(1)
+                yield frame
+
+        return edges(each(), max_bits)
+
+    monkeypatch.setattr(simhash, "_edges_of_sorted", counted)
+    df = prepare(spark).range(3000).select(F.xxhash64("id").alias("print"))
+    simhash.fingerprint_links(df).count()
+    assert 0 < calls.value <= 60
+
+
 def test_hot_keys_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 4)
     values = [i for i in range(1 << 6)]
